@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saaslens.functions import event_month, lower_quantile
+from saaslens.functions.sqltext import avg2_sql, fold_sql, size_sql
 from saaslens.sources.tables import EVENT_COLUMNS, read_table
 
 # Default KPI filter: the tenant, service, event type and month of the layout study.
@@ -252,10 +253,10 @@ def run_retention_by_partition(spark: SparkSession, data_dir: str, **params) ->
 _MONTH_SQL = ("(year(event_timestamp AT TIME ZONE 'UTC') * 100"
               " + month(event_timestamp AT TIME ZONE 'UTC'))::INTEGER")
 
-TENANT_KPI_BLOCK_SQL = """
+TENANT_KPI_BLOCK_SQL = f"""
 SELECT count(*)::BIGINT AS requests,
        count(*) FILTER (WHERE status_code >= 400)::BIGINT AS errors,
-       round(avg(duration_ms), 2)::DOUBLE AS avg_duration_ms,
+       {avg2_sql('duration_ms')} AS avg_duration_ms,
        quantile_disc(duration_ms, 0.95)::BIGINT AS p95_duration_ms
 FROM saas_events
 WHERE tenant_id = 101 AND service_name = 'api' AND event_type = 'api_request'
@@ -267,7 +268,7 @@ TENANT_KPI_MONTHLY_SQL = f"""
 SELECT tenant_id, service_name, event_type, {_MONTH_SQL} AS event_month,
        count(*)::BIGINT AS requests,
        count(*) FILTER (WHERE status_code >= 400)::BIGINT AS errors,
-       round(avg(duration_ms), 2)::DOUBLE AS avg_duration_ms,
+       {avg2_sql('duration_ms')} AS avg_duration_ms,
        quantile_disc(duration_ms, 0.95)::BIGINT AS p95_duration_ms
 FROM saas_events
 GROUP BY ALL

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from saaslens.functions import collapse_ws, lower_quantile, readable_size
 from saaslens.operators import distinct_rows, pick_per_key, ranked_top_k
+from saaslens.functions.sqltext import avg2_sql, fold_sql, size_sql
 from saaslens.sources.tables import read_table
 
 FINISH = "QueryFinish"
@@ -315,19 +316,8 @@ def run_stage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the same results in SQL
 
-def _size_sql(column: str) -> str:
-    parts = []
-    for power, unit in reversed(list(enumerate(["B", "KiB", "MiB", "GiB", "TiB"]))):
-        if power == 0:
-            parts.append(f"ELSE printf('%.2f B', round({column}::DOUBLE, 2)) END")
-        else:
-            scale = float(1024 ** power)
-            parts.append(f"WHEN {column} >= {scale} THEN printf('%.2f {unit}', round({column} / {scale}, 2))")
-    return "CASE " + " ".join(parts)
 
 
-def _fold_sql(column: str, n: int) -> str:
-    return f"left(regexp_replace({column}, '[ \\t\\n]+', ' ', 'g'), {n})"
 
 
 _CLOCK = "(SELECT max(event_time) FROM query_log)"
@@ -338,8 +328,8 @@ EXPENSIVE_QUERIES_SQL = f"""
 SELECT * FROM (
   SELECT row_number() OVER (ORDER BY query_duration_ms DESC, event_time_microseconds DESC, host, query_id)::INTEGER AS rank,
          host, event_time, "user", query_id, query_duration_ms, read_rows,
-         {_size_sql('read_bytes')} AS read_bytes_text, {_size_sql('memory_usage')} AS memory_text,
-         {_fold_sql('query', 180)} AS query_short
+         {size_sql('read_bytes')} AS read_bytes_text, {size_sql('memory_usage')} AS memory_text,
+         {fold_sql('query', 180)} AS query_short
   FROM query_log WHERE type = 'QueryFinish' AND {_LAST_2H} AND {_NOT_SELF})
 WHERE rank <= 15
 """
@@ -348,8 +338,8 @@ DASHBOARD_EXPENSIVE_QUERIES_SQL = f"""
 SELECT * FROM (
   SELECT row_number() OVER (ORDER BY query_duration_ms DESC, event_time_microseconds DESC, host, query_id)::INTEGER AS rank,
          host, query_id, query_duration_ms, read_rows,
-         {_size_sql('read_bytes')} AS read_bytes_text, {_size_sql('memory_usage')} AS memory_text,
-         {_fold_sql('query', 160)} AS query_short
+         {size_sql('read_bytes')} AS read_bytes_text, {size_sql('memory_usage')} AS memory_text,
+         {fold_sql('query', 160)} AS query_short
   FROM query_log WHERE type = 'QueryFinish' AND {_LAST_2H} AND "user" <> 'dashboard_reader')
 WHERE rank <= 10
 """
@@ -358,14 +348,14 @@ QUERY_FAILURES_SQL = f"""
 SELECT * FROM (
   SELECT row_number() OVER (ORDER BY event_time_microseconds DESC, host, query_id)::INTEGER AS rank,
          host, event_time, "user", type, exception_code, left(exception, 240) AS exception_short,
-         {_fold_sql('query', 160)} AS query_short
+         {fold_sql('query', 160)} AS query_short
   FROM query_log
   WHERE type IN ('ExceptionBeforeStart', 'ExceptionWhileProcessing') AND {_LAST_2H} AND {_NOT_SELF})
 WHERE rank <= 20
 """
 
 QUERY_SUMMARY_BY_HOST_SQL = f"""
-SELECT host, count(*)::BIGINT AS completed_queries, round(avg(query_duration_ms), 2)::DOUBLE AS avg_duration_ms,
+SELECT host, count(*)::BIGINT AS completed_queries, {avg2_sql('query_duration_ms')} AS avg_duration_ms,
        quantile_disc(query_duration_ms, 0.95)::BIGINT AS p95_duration_ms, max(query_duration_ms) AS max_duration_ms,
        sum(read_rows)::BIGINT AS rows_read, sum(read_bytes)::BIGINT AS bytes_read, max(memory_usage) AS max_query_memory
 FROM query_log WHERE type = 'QueryFinish' AND {_LAST_2H} AND {_NOT_SELF}
@@ -417,17 +407,17 @@ RECENT_QUERIES_SQL = f"""
 SELECT * FROM (
   SELECT row_number() OVER (ORDER BY event_time_microseconds DESC, host, query_id, query_duration_ms DESC)::INTEGER AS rank,
          host, event_time_microseconds, query_id, "user", query_duration_ms, read_rows, read_bytes, memory_usage,
-         {_fold_sql('query', 160)} AS query_short
+         {fold_sql('query', 160)} AS query_short
   FROM query_log WHERE type = 'QueryFinish')
 WHERE rank <= 20
 """
 
-QUERY_RUN_SUMMARY_SQL = """
+QUERY_RUN_SUMMARY_SQL = f"""
 WITH runs AS (SELECT DISTINCT * FROM query_log WHERE type = 'QueryFinish')
-SELECT query_id, count(*)::BIGINT AS runs, round(avg(query_duration_ms), 2)::DOUBLE AS avg_duration_ms,
+SELECT query_id, count(*)::BIGINT AS runs, {avg2_sql('query_duration_ms')} AS avg_duration_ms,
        quantile_disc(query_duration_ms, 0.5)::BIGINT AS median_duration_ms,
        min(query_duration_ms) AS min_duration_ms, max(query_duration_ms) AS max_duration_ms,
-       round(avg(read_rows), 2)::DOUBLE AS avg_read_rows,
+       {avg2_sql('read_rows')} AS avg_read_rows,
        quantile_disc(read_rows, 0.5)::BIGINT AS median_read_rows,
        quantile_disc(coalesce(profile_events['SelectedMarks'], 0), 0.5)::BIGINT AS median_selected_marks,
        quantile_disc(memory_usage, 0.5)::BIGINT AS median_memory
