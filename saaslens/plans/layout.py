@@ -12,6 +12,7 @@ from saaslens.functions import event_month, lower_quantile
 from saaslens.functions.sqltext import avg2_sql
 from saaslens.operators import multiset_difference
 from saaslens.plans.events import KPI_END, KPI_EVENT_TYPE, KPI_SERVICE, KPI_START, KPI_TENANT, kpi_filter
+from saaslens.session import ensure_checkpoint_dir, new_work_path
 from saaslens.sources import files
 from saaslens.sources.tables import EVENT_COLUMNS, read_table
 
@@ -175,6 +176,7 @@ def layout_pruning_study(events: DataFrame, granule_rows: int = GRANULE_ROWS, te
     prefixes and the test is prefix(min) < high and prefix(max) >= low.
     """
     spark = events.sparkSession
+    ensure_checkpoint_dir(spark)
     n = _num_partitions(spark, partitions)
     fixed = {"tenant_id": F.lit(tenant).cast("bigint"), "service_name": F.lit(service),
              "event_type": F.lit(event_type)}
@@ -261,6 +263,12 @@ def run_layout_pruning_study(spark: SparkSession, data_dir: str, **params) -> Da
     return layout_pruning_study(read_table(spark, data_dir, "saas_events"), **params)
 
 
+def run_rewrite_event_layout(spark: SparkSession, data_dir: str, sort_key=TENANT_ORDER) -> DataFrame:
+    """Rewrite the event table of ``data_dir`` into a new month-partitioned table in the shared folder."""
+    return rewrite_event_layout(spark, read_table(spark, data_dir, "saas_events"),
+                                new_work_path(spark, "event-layout"), sort_key)
+
+
 # ---------------------------------------------------------------- the same results in SQL
 
 _MONTH = ("(year(event_timestamp AT TIME ZONE 'UTC') * 100"

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from saaslens.session import ensure_checkpoint_dir
 from saaslens.sources.messages import (
     INGESTED_COLUMNS,
     MESSAGE_KEY,
@@ -98,6 +99,7 @@ def append_missing_events(spark: SparkSession, messages: DataFrame, table_path:
     DataFrame keeps naming exactly the rows appended even after the table has grown; a rerun
     finds their ids present and appends nothing.
     """
+    ensure_checkpoint_dir(spark)
     existing = spark.read.parquet(table_path)
     missing = load_missing_events(messages, existing).checkpoint(eager=True)
     (missing.withColumn("event_month", F.year("event_timestamp") * 100 + F.month("event_timestamp"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from saaslens.operators import pick_per_key
 from saaslens.plans import consumers, events, queries, replicas, storage
-from saaslens.sources import files
+from saaslens.session import ensure_checkpoint_dir
 from saaslens.sources.tables import EVENT_COLUMNS, read_table
 
 # Telemetry tables that carry a host column.
@@ -158,6 +158,7 @@ def smoke_events(spark: SparkSession) -> DataFrame:
 def smoke_event_load(spark: SparkSession, table_path: str) -> DataFrame:
     """Load the smoke events into the month-partitioned event table at ``table_path`` unless their
     ids are already present, then report for each smoke id how many copies are visible."""
+    ensure_checkpoint_dir(spark)
     smoke = smoke_events(spark)
     ids = [r[0] for r in SMOKE_EVENTS]
     existing = spark.read.parquet(table_path).where(F.col("event_id").isin(ids)).select("event_id")
@@ -210,9 +211,6 @@ def run_diagnostics_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics_bundle(_tables(spark, data_dir, HOST_TABLES + ["offset_samples"]))
 
 
-def run_triage_classify(spark: SparkSession, data_dir: str) -> DataFrame:
-    return queries.triage_classify(read_table(spark, data_dir, "query_log"))
-
 
 # ---------------------------------------------------------------- the same results in SQL
 

@@ -45,18 +45,31 @@ def pin_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and intermediate tables.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure the session has a checkpoint folder and return it.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). It must be set on a
-    cluster: intermediate data never goes to a machine-local folder.
+    The folder comes from ``spark.checkpoint.dir`` (or one already set on the context). Only a
+    local-mode session, where the one machine is the whole cluster, gets a fresh scratch folder
+    when none is set; on a cluster an unset folder is an error, because intermediate data must
+    never go to a machine-local disk.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
+    if path:
+        return path.rstrip("/")
+    path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
-    return path.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that checkpoint or write need a shared folder")
+        import tempfile
+        path = tempfile.mkdtemp(prefix="saaslens-")
+    sc.setCheckpointDir(path)
+    return (sc.getCheckpointDir() or path).rstrip("/")
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and intermediate tables (see ``ensure_checkpoint_dir``)."""
+    return ensure_checkpoint_dir(spark)
 
 
 def new_work_path(spark: SparkSession, label: str) -> str:
