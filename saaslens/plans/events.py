@@ -97,16 +97,20 @@ def event_volume_buckets(events: DataFrame, start=DASHBOARD_FROM, end=DASHBOARD_
                 .agg(F.count(F.lit(1)).alias("events"), F.count_if(_is_error()).alias("errors")))
 
 
-def approx_distinct_profile(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact row count and HyperLogLog++ estimates of distinct event ids, users and tenants.
+def approx_distinct_profile(events: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Exact row count and HyperLogLog estimates of distinct event ids, users and tenants.
 
-    ``rsd`` 0.01 keeps the estimates well inside 5 % while each sketch stays a few KB per task.
+    Each estimate merges one mergeable HLL sketch per task (2^``lg_k`` buckets, a few KB held as one
+    binary buffer); ``lg_k`` 14 gives about 0.8 % standard error, far inside a 5 % bound.
     """
+    def estimate(c):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k)).cast("bigint")
+
     return events.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("event_id", rsd).alias("approx_event_ids"),
-        F.approx_count_distinct("user_id", rsd).alias("approx_users"),
-        F.approx_count_distinct("tenant_id", rsd).alias("approx_tenants"))
+        estimate("event_id").alias("approx_event_ids"),
+        estimate("user_id").alias("approx_users"),
+        estimate("tenant_id").alias("approx_tenants"))
 
 
 def approx_latency_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -52,22 +52,16 @@ def _kind(variant: Column, field: str) -> Column:
     return F.schema_of_variant(F.variant_get(variant, f"$.{field}", "variant"))
 
 
-def validate_messages(messages: DataFrame) -> DataFrame:
-    """Add ``violations`` (sorted rule codes), ``valid`` and the parsed event columns.
-
-    Parsed columns are only meaningful on valid rows: ``event_id`` lower-cased, integers typed,
-    ``event_timestamp`` a UTC instant truncated to milliseconds, strings verbatim, and
-    ``event_month``.
-    """
-    v = F.try_parse_json(F.col("value"))
-    df = messages.withColumn("__v", v).withColumn("__t", F.from_json(F.col("value"), _TEXT_SCHEMA))
-    is_object = F.coalesce(F.schema_of_variant(F.col("__v")).startswith("OBJECT"), F.lit(False))
+def _check(parsed: Column) -> Column:
+    """All rules and parsed fields of one message from its two parses, as one struct."""
+    v, t = parsed["v"], parsed["t"]
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
     def text(f):
-        return F.col(f"__t.{f}")
+        return t[f]
 
     def is_string(f):
-        return F.coalesce(_kind(F.col("__v"), f) == "STRING", F.lit(False))
+        return F.coalesce(_kind(v, f) == "STRING", F.lit(False))
 
     missing = F.lit(False)
     for f in EVENT_COLUMNS:
@@ -94,21 +88,44 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     rule_list = F.array_compact(F.array(*[F.when(checks[r], F.lit(r)) for r in RULES if r != "not_json"]))
     violations = F.when(is_object, rule_list).otherwise(F.array(F.lit("not_json")))
 
-    parsed = [F.lower(id_text).alias("event_id")]
+    fields = [violations.alias("violations"), F.lower(id_text).alias("event_id")]
     for f in EVENT_COLUMNS[1:]:
         if f in INTEGER_TYPES:
-            parsed.append(text(f).try_cast(INTEGER_TYPES[f]).alias(f))
+            fields.append(text(f).try_cast(INTEGER_TYPES[f]).alias(f))
         elif f == "event_timestamp":
-            parsed.append(F.date_trunc("millisecond", parsed_ts).alias(f))
+            fields.append(F.date_trunc("millisecond", parsed_ts).alias(f))
         else:
-            parsed.append(text(f).alias(f))
-    out = df.select(*messages.columns, violations.alias("violations"), *parsed)
+            fields.append(text(f).alias(f))
+    return F.struct(*fields)
+
+
+def validate_messages(messages: DataFrame) -> DataFrame:
+    """Add ``violations`` (sorted rule codes), ``valid`` and the parsed event columns.
+
+    Parsed columns are only meaningful on valid rows: ``event_id`` lower-cased, integers typed,
+    ``event_timestamp`` a UTC instant truncated to milliseconds, strings verbatim, and
+    ``event_month``.
+
+    Each value is parsed twice, once into a variant (to tell the JSON kind of every field) and once
+    into text fields (to keep every token's literal text). Both parses are bound once per row as
+    the element of a one-element array that a ``transform`` lambda reads, so every rule reuses them
+    and a filter pushed down onto the checks carries a single copy of the work.
+    """
+    parses = F.array(F.struct(F.try_parse_json(F.col("value")).alias("v"),
+                              F.from_json(F.col("value"), _TEXT_SCHEMA).alias("t")))
+    checked = messages.select(*messages.columns, F.transform(parses, _check)[0].alias("__c"))
+    out = checked.select(*messages.columns, "__c.*")
     return (out.withColumn("valid", F.size("violations") == 0)
                .withColumn("event_month", event_month("event_timestamp")))
 
 
 def unique_messages(messages: DataFrame) -> DataFrame:
-    """One row per message key; redelivered copies are identical rows, so any copy stands for all."""
+    """One row per message identity with the number of times it was delivered.
+
+    Redelivered copies are identical rows, so any copy stands for all. Keeping the value as an
+    aggregate output (not a grouping key) also keeps later filters on the checks above the
+    shuffle, so validation runs spread over the shuffle partitions.
+    """
     others = [c for c in messages.columns if c not in MESSAGE_KEY]
     return (messages.groupBy(*MESSAGE_KEY)
                     .agg(*[F.any_value(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies")))

@@ -23,3 +23,34 @@ def test_matches_sql(spark, job, sql, folder):
     import os
     data_dir = os.path.join(data_root(), folder)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_distinct_within_tolerance(spark, folder):
+    import os
+    from tests.conftest import data_root
+    d = os.path.join(data_root(), folder)
+    got = ev.run_approx_distinct_profile(spark, d).first()
+    exact = duck(d).execute("SELECT count(*), count(DISTINCT event_id), count(DISTINCT user_id), "
+                            "count(DISTINCT tenant_id) FROM saas_events").fetchall()[0]
+    assert got.rows == exact[0]
+    for est, want in zip((got.approx_event_ids, got.approx_users, got.approx_tenants), exact[1:]):
+        assert abs(est - want) <= 0.05 * want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_quantiles_within_rank_tolerance(spark, folder):
+    import os
+    from tests.conftest import data_root
+    d = os.path.join(data_root(), folder)
+    con = duck(d)
+    for r in ev.run_approx_latency_quantiles(spark, d).collect():
+        durations = [x[0] for x in con.execute(
+            "SELECT duration_ms FROM saas_events WHERE service_name IS NOT DISTINCT FROM ? "
+            "AND event_type IS NOT DISTINCT FROM ? ORDER BY duration_ms", [r.service_name, r.event_type]).fetchall()]
+        n = len(durations)
+        assert r.events == n
+        slack = max(1, 0.01 * n)
+        for q, est in ((0.5, r.p50_ms), (0.95, r.p95_ms), (0.99, r.p99_ms)):
+            ranks = [i + 1 for i, x in enumerate(durations) if x == est]
+            assert ranks and any(abs(k - q * n) <= slack for k in ranks), (r, q, est)
