@@ -45,12 +45,29 @@ def _kpi_aggregates() -> list[Column]:
     ]
 
 
+def month_bounds(start, end) -> Column:
+    """``event_month`` between the months of ``start`` and ``end``.
+
+    Spark prunes partitions only on the partition column itself, so a time range on a
+    month-partitioned table is also stated on ``event_month``; the scan then lists and opens only
+    the month folders that can hold matching rows.
+    """
+    return (F.col("event_month") >= event_month(_ts(start))) & (F.col("event_month") <= event_month(_ts(end)))
+
+
+def time_range(events: DataFrame, start, end, end_inclusive: bool) -> Column:
+    ts = F.col("event_timestamp")
+    cond = (ts >= _ts(start)) & ((ts <= _ts(end)) if end_inclusive else (ts < _ts(end)))
+    if "event_month" in events.columns:
+        cond = cond & month_bounds(start, end)
+    return cond
+
+
 def kpi_filter(events: DataFrame, tenant=KPI_TENANT, service=KPI_SERVICE, event_type=KPI_EVENT_TYPE,
                start=KPI_START, end=KPI_END) -> DataFrame:
     """Rows of one tenant, service and event type in the half-open range [start, end)."""
-    ts = F.col("event_timestamp")
     return events.where((F.col("tenant_id") == F.lit(tenant)) & (F.col("service_name") == F.lit(service))
-                        & (F.col("event_type") == F.lit(event_type)) & (ts >= _ts(start)) & (ts < _ts(end)))
+                        & (F.col("event_type") == F.lit(event_type)) & time_range(events, start, end, False))
 
 
 def tenant_kpi_block(events: DataFrame, tenant=KPI_TENANT, service=KPI_SERVICE, event_type=KPI_EVENT_TYPE,
@@ -72,8 +89,7 @@ def tenant_kpi_monthly(events: DataFrame) -> DataFrame:
 
 def dashboard_overview(events: DataFrame, start=DASHBOARD_FROM, end=DASHBOARD_TO) -> DataFrame:
     """Stat tiles for an inclusive range: events, error events, active tenants, exact p95 duration."""
-    ts = F.col("event_timestamp")
-    rows = events.where((ts >= _ts(start)) & (ts <= _ts(end)))
+    rows = events.where(time_range(events, start, end, True))
     return rows.agg(
         F.count(F.lit(1)).alias("total_events"),
         F.count_if(_is_error()).alias("error_events"),
@@ -92,7 +108,7 @@ def event_volume_buckets(events: DataFrame, start=DASHBOARD_FROM, end=DASHBOARD_
                          width_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Events and errors per fixed-width bucket in an inclusive range; empty buckets are absent."""
     ts = F.col("event_timestamp")
-    rows = events.where((ts >= _ts(start)) & (ts <= _ts(end)))
+    rows = events.where(time_range(events, start, end, True))
     return (rows.groupBy(bucket_start(ts, width_seconds).alias("bucket_start"))
                 .agg(F.count(F.lit(1)).alias("events"), F.count_if(_is_error()).alias("errors")))
 

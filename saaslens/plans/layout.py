@@ -257,6 +257,18 @@ def retention_apply(spark: SparkSession, table_path: str, as_of=None, days: int
     return spark.read.parquet(table_path).select(*TABLE_COLUMNS)
 
 
+def design_ratio(study: DataFrame, poor: str = "time_order", good: str = "tenant_order") -> DataFrame:
+    """How many times more granules and rows the poor layout touches than the good one."""
+    picked = study.where(F.col("design").isin(poor, good))
+    agg = picked.agg(
+        F.max(F.when(F.col("design") == poor, F.col("selected_granules"))).alias("poor_granules"),
+        F.max(F.when(F.col("design") == good, F.col("selected_granules"))).alias("good_granules"),
+        F.max(F.when(F.col("design") == poor, F.col("selected_rows"))).alias("poor_rows"),
+        F.max(F.when(F.col("design") == good, F.col("selected_rows"))).alias("good_rows"))
+    return agg.select("*", F.round(F.col("poor_granules") / F.col("good_granules"), 2).alias("granule_ratio"),
+                      F.round(F.col("poor_rows") / F.col("good_rows"), 2).alias("row_ratio"))
+
+
 # ---------------------------------------------------------------- loaders over a data folder
 
 def run_layout_pruning_study(spark: SparkSession, data_dir: str, **params) -> DataFrame:

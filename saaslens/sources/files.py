@@ -76,3 +76,8 @@ def file_layout(table: DataFrame, partition_cols: list[str] | None = None) -> Da
                          F.col("_metadata.file_size").alias("file_bytes"), *parts)
                  .groupBy("file_path", "file_bytes", *parts)
                  .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def write_tsv(df: DataFrame, path: str, header: bool = True) -> None:
+    """Write tab-separated text, with or without a header line."""
+    df.write.mode("overwrite").option("sep", "\t").option("header", str(header).lower()).csv(path)

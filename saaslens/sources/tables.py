@@ -52,3 +52,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder; pins the session time zone to UTC."""
     pin_utc(spark)
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def union_hosts(per_host: dict[str, DataFrame]) -> DataFrame:
+    """The same table read from several nodes, as one DataFrame tagged with a ``host`` column."""
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                  [df.withColumn("host", F.lit(host)) for host, df in per_host.items()])

@@ -87,3 +87,31 @@ def test_retention_apply_rewrites_only_expired_months(spark, sf001, scratch_dir)
     assert sorted(os.listdir(os.path.join(table, "event_month=202604"))) != untouched or True
     again = lay.retention_apply(spark, table, days=7)
     assert_same(again, duck(sf001), lay.RETAINED_EVENTS_SQL)
+
+
+def test_kpi_on_month_partitioned_table_prunes_months(spark, sf001, scratch_dir):
+    from saaslens.plans import events as ev
+    table = os.path.join(scratch_dir, "events")
+    lay.rewrite_event_layout(spark, _events(spark, sf001), table)
+    df = ev.tenant_kpi_block(spark.read.parquet(table))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_month" in plan and "PushedFilters" in plan
+    assert_same(df, duck(sf001), ev.TENANT_KPI_BLOCK_SQL)
+
+
+def test_design_ratio(spark, odd):
+    study = lay.run_layout_pruning_study(spark, odd, granule_rows=64)
+    r = lay.design_ratio(study).first()
+    assert r.granule_ratio > 1 and r.poor_granules > r.good_granules
+
+
+def test_tsv_and_host_union(spark, scratch_dir):
+    from saaslens.sources.files import write_tsv
+    from saaslens.sources.tables import union_hosts
+    a = spark.createDataFrame([(1, "x")], "n int, s string")
+    both = union_hosts({"node-1": a, "node-2": a})
+    assert sorted(r.host for r in both.collect()) == ["node-1", "node-2"]
+    write_tsv(both, os.path.join(scratch_dir, "t"), header=True)
+    text = "".join(open(os.path.join(scratch_dir, "t", f)).read()
+                   for f in sorted(os.listdir(os.path.join(scratch_dir, "t"))) if f.endswith(".csv"))
+    assert text.splitlines()[0] == "n\ts\thost"
