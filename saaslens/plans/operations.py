@@ -185,6 +185,26 @@ def mutation_status(mutations: DataFrame) -> DataFrame:
                          "latest_fail_reason")
 
 
+def queued_mutations(queue: DataFrame) -> DataFrame:
+    """A mutation listing rebuilt from the replication queue, for clusters whose own mutation
+    listing is not collected.
+
+    Every queued ``MUTATE_PART`` task is a part some replica still has to rewrite, so per table:
+    ``parts_to_do`` counts distinct (host, part) tasks (repeated queue rows count once),
+    ``create_time`` is the newest task, ``latest_fail_reason`` the error of the newest failed task
+    ('' when none failed) and ``is_done`` is 0, since only unfinished work stays queued. The
+    mutation text itself is not in the queue; ``command`` names the task type.
+    """
+    tasks = queue.where(F.col("type") == "MUTATE_PART")
+    failed = F.when(F.col("last_exception") != "", F.struct("create_time", "last_exception"))
+    return tasks.groupBy("database", "table").agg(
+        F.lit("MUTATE_PART").alias("command"),
+        F.lit(0).alias("is_done"),
+        F.countDistinct("host", "new_part_name").alias("parts_to_do"),
+        F.max("create_time").alias("create_time"),
+        F.coalesce(F.max(failed)["last_exception"], F.lit("")).alias("latest_fail_reason"))
+
+
 # ---------------------------------------------------------------- loaders over a data folder
 
 def _tables(spark: SparkSession, data_dir: str, names) -> dict[str, DataFrame]:
@@ -211,8 +231,21 @@ def run_diagnostics_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics_bundle(_tables(spark, data_dir, HOST_TABLES + ["offset_samples"]))
 
 
+def run_mutation_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mutation_status(queued_mutations(read_table(spark, data_dir, "replication_queue")))
+
 
 # ---------------------------------------------------------------- the same results in SQL
 
 CLUSTER_NODES_SQL = "SELECT host, list_sort(list(DISTINCT source)) AS sources FROM (" + " UNION ALL ".join(
     f"SELECT DISTINCT host, '{n}' AS source FROM {n}" for n in HOST_TABLES) + ") WHERE host IS NOT NULL GROUP BY host"
+
+MUTATION_STATUS_SQL = """
+SELECT database, "table", max(create_time) AS create_time, 'MUTATE_PART' AS command, 0 AS is_done,
+       count(DISTINCT (host, new_part_name)) AS parts_to_do,
+       coalesce((list(last_exception ORDER BY create_time DESC, last_exception DESC)
+                 FILTER (WHERE last_exception <> ''))[1], '') AS latest_fail_reason
+FROM replication_queue
+WHERE type = 'MUTATE_PART'
+GROUP BY database, "table"
+"""

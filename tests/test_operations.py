@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from saaslens.plans import operations as ops
 from saaslens.plans.layout import rewrite_event_layout
@@ -58,3 +59,25 @@ def test_mutation_status_latest(spark):
         .withColumnRenamed("ts", "create_time")
     got = {r.table: r for r in ops.mutation_status(m).collect()}
     assert got["t"].command == "MODIFY TTL" and got["t"].parts_to_do == 3 and got["u"].is_done == 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_mutation_status_from_queue(spark, folder):
+    d = os.path.join(data_root(), folder)
+    assert_same(ops.run_mutation_status(spark, d), duck(d), ops.MUTATION_STATUS_SQL)
+
+
+def test_queued_mutations_counts_tasks_once(spark):
+    q = spark.createDataFrame(
+        [("h1", "db", "t", "MUTATE_PART", "2026-01-01 00:00:00", "p_1_1_0", 2, "Checksum mismatch"),
+         ("h1", "db", "t", "MUTATE_PART", "2026-01-01 00:00:00", "p_1_1_0", 2, "Checksum mismatch"),
+         ("h2", "db", "t", "MUTATE_PART", "2026-01-03 00:00:00", "p_1_1_0", 0, ""),
+         ("h1", "db", "t", "MUTATE_PART", "2026-01-02 00:00:00", "p_2_2_0", 1, "Timeout"),
+         ("h1", "db", "t", "GET_PART", "2026-01-05 00:00:00", "p_3_3_0", 9, "Connection refused"),
+         ("h1", "db", "u", "MUTATE_PART", "2026-01-01 00:00:00", "p_4_4_0", 0, "")],
+        "host string, database string, table string, type string, create_time string, new_part_name string, "
+        "num_tries int, last_exception string").withColumn("create_time", F.col("create_time").cast("timestamp"))
+    got = {r.table: r for r in ops.mutation_status(ops.queued_mutations(q)).collect()}
+    assert got["t"].parts_to_do == 3 and got["t"].latest_fail_reason == "Timeout"
+    assert str(got["t"].create_time) == "2026-01-03 00:00:00"
+    assert got["u"].parts_to_do == 1 and got["u"].latest_fail_reason == "" and got["u"].is_done == 0
