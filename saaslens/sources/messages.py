@@ -108,13 +108,14 @@ def validate_messages(messages: DataFrame) -> DataFrame:
 
     Each value is parsed twice, once into a variant (to tell the JSON kind of every field) and once
     into text fields (to keep every token's literal text). Both parses are bound once per row as
-    the element of a one-element array that a ``transform`` lambda reads, so every rule reuses them
-    and a filter pushed down onto the checks carries a single copy of the work.
+    the element of a one-element array that a ``transform`` lambda reads, so every rule reuses them.
+    The checked struct leaves through ``inline`` (one output row per message): a later filter on
+    ``valid`` or ``violations`` stays above the generator instead of being pushed below it, where
+    it would repeat every check.
     """
     parses = F.array(F.struct(F.try_parse_json(F.col("value")).alias("v"),
                               F.from_json(F.col("value"), _TEXT_SCHEMA).alias("t")))
-    checked = messages.select(*messages.columns, F.transform(parses, _check)[0].alias("__c"))
-    out = checked.select(*messages.columns, "__c.*")
+    out = messages.select(*messages.columns, F.inline(F.transform(parses, _check)))
     return (out.withColumn("valid", F.size("violations") == 0)
                .withColumn("event_month", event_month("event_timestamp")))
 
