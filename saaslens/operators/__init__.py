@@ -2,8 +2,8 @@
 
 from saaslens.operators.distinct import distinct_rows
 from saaslens.operators.latest import pick_per_key
-from saaslens.operators.multiset import multiset_difference
+from saaslens.operators.multiset import difference_columns, multiset_counts, multiset_difference
 from saaslens.operators.runs import flagged_runs
 from saaslens.operators.topk import ranked_top_k
 
-__all__ = ["distinct_rows", "pick_per_key", "multiset_difference", "flagged_runs", "ranked_top_k"]
+__all__ = ["distinct_rows", "pick_per_key", "multiset_difference", "multiset_counts", "difference_columns", "flagged_runs", "ranked_top_k"]

@@ -13,13 +13,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def multiset_difference(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
+def multiset_counts(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every distinct row of either side with its number of copies on the left (``__l``) and on
+    the right (``__r``)."""
     cols = list(columns)
     tagged = (left.select(*cols).withColumn("__side", F.lit(1))
               .unionByName(right.select(*cols).withColumn("__side", F.lit(-1))))
-    counts = tagged.groupBy(*cols).agg(
-        F.sum(F.when(F.col("__side") == 1, 1).otherwise(0)).alias("__l"),
-        F.sum(F.when(F.col("__side") == -1, 1).otherwise(0)).alias("__r"))
-    return counts.agg(
+    return tagged.groupBy(*cols).agg(
+        F.sum(F.when(F.col("__side") == 1, 1).otherwise(0)).cast("bigint").alias("__l"),
+        F.sum(F.when(F.col("__side") == -1, 1).otherwise(0)).cast("bigint").alias("__r"))
+
+
+def difference_columns() -> list:
+    """Aggregates over :func:`multiset_counts`: rows without a partner on the other side."""
+    return [
         F.coalesce(F.sum(F.greatest(F.col("__l") - F.col("__r"), F.lit(0))), F.lit(0)).cast("bigint").alias("only_left"),
-        F.coalesce(F.sum(F.greatest(F.col("__r") - F.col("__l"), F.lit(0))), F.lit(0)).cast("bigint").alias("only_right"))
+        F.coalesce(F.sum(F.greatest(F.col("__r") - F.col("__l"), F.lit(0))), F.lit(0)).cast("bigint").alias("only_right")]
+
+
+def multiset_difference(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return multiset_counts(left, right, columns).agg(*difference_columns())

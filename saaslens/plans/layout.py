@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from saaslens.functions import event_month, lower_quantile
 from saaslens.functions.sqltext import avg2_sql
-from saaslens.operators import multiset_difference
+from saaslens.operators import difference_columns, multiset_counts, multiset_difference
 from saaslens.plans.events import KPI_END, KPI_EVENT_TYPE, KPI_SERVICE, KPI_START, KPI_TENANT, kpi_filter
 from saaslens.session import ensure_checkpoint_dir, new_work_path
 from saaslens.sources import files
@@ -64,11 +64,24 @@ def rewrite_event_layout(spark: SparkSession, events: DataFrame, table_path: str
     return spark.read.parquet(table_path).select(*TABLE_COLUMNS)
 
 
-def table_signature(df: DataFrame) -> Column:
-    """rows ':' sum(duration_ms) ':' error rows, as decimal integers."""
-    return F.concat_ws(":", F.count(F.lit(1)).cast("string"),
-                       F.coalesce(F.sum("duration_ms"), F.lit(0)).cast("string"),
-                       F.count_if(F.col("status_code") >= 400).cast("string"))
+def _weighted_signature(copies: str) -> Column:
+    """rows ':' sum(duration_ms) ':' error rows of one side, as decimal integers, from distinct
+    rows that carry their copy count."""
+    n = F.col(copies)
+    return F.concat_ws(":", F.coalesce(F.sum(n), F.lit(0)).cast("string"),
+                       F.coalesce(F.sum(n * F.col("duration_ms")), F.lit(0)).cast("string"),
+                       F.coalesce(F.sum(F.when(F.col("status_code") >= 400, n)), F.lit(0)).cast("string"))
+
+
+def compare_copies(before: DataFrame, after: DataFrame, columns=TABLE_COLUMNS) -> DataFrame:
+    """One row: the signature of each copy and the rows of each without a partner in the other.
+
+    Both come from a single grouping of the two copies by every column (one scan of each, one
+    shuffle): the signatures are sums over distinct rows weighted by their copy counts.
+    """
+    counts = multiset_counts(before, after, columns)
+    return counts.agg(_weighted_signature("__l").alias("signature_before"),
+                      _weighted_signature("__r").alias("signature_after"), *difference_columns())
 
 
 def compact_small_files(spark: SparkSession, table_path: str, files_per_partition: int = 1,
@@ -92,10 +105,9 @@ def compact_small_files(spark: SparkSession, table_path: str, files_per_partitio
            .write.mode("overwrite").partitionBy("event_month").parquet(staged))
     after = spark.read.parquet(staged).select(*TABLE_COLUMNS)
     files_after = len(files.data_files(after))
-    sig_before = before.agg(table_signature(before).alias("s")).first()["s"]
-    sig_after = after.agg(table_signature(after).alias("s")).first()["s"]
-    diff = multiset_difference(before, after, TABLE_COLUMNS).first()
-    equal = sig_before == sig_after and diff["only_left"] == 0 and diff["only_right"] == 0
+    check = compare_copies(before, after).first()
+    sig_before, sig_after = check["signature_before"], check["signature_after"]
+    equal = sig_before == sig_after and check["only_left"] == 0 and check["only_right"] == 0
     if equal:
         files.replace_table(spark, staged, table_path, run)
     else:

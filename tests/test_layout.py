@@ -115,3 +115,18 @@ def test_tsv_and_host_union(spark, scratch_dir):
     text = "".join(open(os.path.join(scratch_dir, "t", f)).read()
                    for f in sorted(os.listdir(os.path.join(scratch_dir, "t"))) if f.endswith(".csv"))
     assert text.splitlines()[0] == "n\ts\thost"
+
+
+def test_compare_copies_matches_direct_sums(spark, odd):
+    left = lay.with_month(_events(spark, odd))
+    ids = [r.event_id for r in left.select("event_id").distinct().orderBy("event_id").limit(3).collect()]
+    right = left.where(~F.col("event_id").isin(ids[:2])).unionByName(left.where(F.col("event_id") == ids[2]))
+    got = lay.compare_copies(left, right).first()
+    for side, df in (("signature_before", left), ("signature_after", right)):
+        r = df.agg(F.count(F.lit(1)), F.coalesce(F.sum("duration_ms"), F.lit(0)),
+                   F.count_if(F.col("status_code") >= 400)).first()
+        assert got[side] == f"{r[0]}:{r[1]}:{r[2]}"
+    only_left = left.exceptAll(right).count()
+    only_right = right.exceptAll(left).count()
+    assert (got.only_left, got.only_right) == (only_left, only_right)
+    assert only_left + only_right > 0
