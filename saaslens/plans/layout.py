@@ -205,8 +205,8 @@ def layout_pruning_study(events: DataFrame, granule_rows: int = GRANULE_ROWS, te
             prefix.append(c)
         low = F.struct(*[(fixed[c] if c != "event_timestamp" else lo_ts).alias(c) for c in prefix])
         high = F.struct(*[(fixed[c] if c != "event_timestamp" else hi_ts).alias(c) for c in prefix])
-        needed = sorted(set(prefix) | {"tenant_id", "service_name", "event_type", "event_timestamp",
-                                        "duration_ms", "status_code"})
+        needed = sorted(set(key) | {"tenant_id", "service_name", "event_type", "event_timestamp",
+                                     "duration_ms", "status_code"})
         narrow = with_month(events).select("event_month", *needed)
         numbered = _granules(narrow, key, granule_rows, n).select("event_month", "granule", *needed)
         stats = numbered.groupBy("event_month", "granule").agg(
