@@ -277,8 +277,11 @@ def design_ratio(study: DataFrame, poor: str = "time_order", good: str = "tenant
         F.max(F.when(F.col("design") == good, F.col("selected_granules"))).alias("good_granules"),
         F.max(F.when(F.col("design") == poor, F.col("selected_rows"))).alias("poor_rows"),
         F.max(F.when(F.col("design") == good, F.col("selected_rows"))).alias("good_rows"))
-    return agg.select("*", F.round(F.col("poor_granules") / F.col("good_granules"), 2).alias("granule_ratio"),
-                      F.round(F.col("poor_rows") / F.col("good_rows"), 2).alias("row_ratio"))
+    def ratio(a: str, b: str) -> Column:
+        return F.round(F.try_divide(F.col(a).cast("double"), F.col(b)), 2)
+
+    return agg.select("*", ratio("poor_granules", "good_granules").alias("granule_ratio"),
+                      ratio("poor_rows", "good_rows").alias("row_ratio"))
 
 
 # ---------------------------------------------------------------- loaders over a data folder
@@ -287,6 +290,10 @@ def run_layout_pruning_study(spark: SparkSession, data_dir: str, **params) -> Da
     return layout_pruning_study(read_table(spark, data_dir, "saas_events"), **params)
 
 
+def run_design_ratio(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    return design_ratio(run_layout_pruning_study(spark, data_dir, **params))
+
+
 def run_rewrite_event_layout(spark: SparkSession, data_dir: str, sort_key=TENANT_ORDER) -> DataFrame:
     """Rewrite the event table of ``data_dir`` into a new month-partitioned table in the shared folder."""
     return rewrite_event_layout(spark, read_table(spark, data_dir, "saas_events"),
@@ -345,3 +352,13 @@ SELECT design, granules, selected_granules, selected_rows, coalesce(requests, 0)
        coalesce(errors, 0)::BIGINT AS errors, avg_duration_ms, p95_duration_ms
 FROM cnt LEFT JOIN k USING (design)
 """.replace("{avg2}", avg2_sql("duration_ms"))
+
+DESIGN_RATIO_SQL = "WITH study AS (" + LAYOUT_PRUNING_STUDY_SQL + """)
+SELECT poor_granules, good_granules, poor_rows, good_rows,
+       round(poor_granules / good_granules, 2) AS granule_ratio, round(poor_rows / good_rows, 2) AS row_ratio
+FROM (SELECT max(selected_granules) FILTER (WHERE design = 'time_order') AS poor_granules,
+             max(selected_granules) FILTER (WHERE design = 'tenant_order') AS good_granules,
+             max(selected_rows) FILTER (WHERE design = 'time_order') AS poor_rows,
+             max(selected_rows) FILTER (WHERE design = 'tenant_order') AS good_rows
+      FROM study)
+"""

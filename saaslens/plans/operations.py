@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from saaslens.operators import pick_per_key
 from saaslens.plans import consumers, events, queries, replicas, storage
-from saaslens.session import ensure_checkpoint_dir
+from saaslens.session import ensure_checkpoint_dir, new_work_path
 from saaslens.sources.tables import EVENT_COLUMNS, read_table
 
 # Telemetry tables that carry a host column.
@@ -231,6 +231,15 @@ def run_diagnostics_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics_bundle(_tables(spark, data_dir, HOST_TABLES + ["offset_samples"]))
 
 
+def run_write_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the support snapshot into a fresh folder below the shared folder and report, from
+    the written files, how many rows each report holds."""
+    path = new_work_path(spark, "support-bundle")
+    write_bundle(run_diagnostics_bundle(spark, data_dir), path)
+    written = spark.read.schema("row string, report string").json(path)
+    return written.groupBy("report").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def run_mutation_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return mutation_status(queued_mutations(read_table(spark, data_dir, "replication_queue")))
 

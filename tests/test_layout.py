@@ -130,3 +130,14 @@ def test_compare_copies_matches_direct_sums(spark, odd):
     only_right = right.exceptAll(left).count()
     assert (got.only_left, got.only_right) == (only_left, only_right)
     assert only_left + only_right > 0
+
+
+def test_design_ratio_matches_sql(spark, odd):
+    assert_same(lay.run_design_ratio(spark, odd), duck(odd), lay.DESIGN_RATIO_SQL)
+
+
+def test_design_ratio_without_matching_granules(spark):
+    study = spark.createDataFrame([("time_order", 4, 1000), ("tenant_order", 0, 0)],
+                                  "design string, selected_granules bigint, selected_rows bigint")
+    r = lay.design_ratio(study).first()
+    assert r.granule_ratio is None and r.row_ratio is None and r.poor_granules == 4

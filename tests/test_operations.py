@@ -81,3 +81,9 @@ def test_queued_mutations_counts_tasks_once(spark):
     assert got["t"].parts_to_do == 3 and got["t"].latest_fail_reason == "Timeout"
     assert str(got["t"].create_time) == "2026-01-03 00:00:00"
     assert got["u"].parts_to_do == 1 and got["u"].latest_fail_reason == "" and got["u"].is_done == 0
+
+
+def test_written_bundle_round_trips(spark, odd):
+    written = {r.report: r.rows for r in ops.run_write_bundle(spark, odd).collect()}
+    expected = {r.report: r["count"] for r in ops.run_diagnostics_bundle(spark, odd).groupBy("report").count().collect()}
+    assert written == expected and len(written) >= 10
