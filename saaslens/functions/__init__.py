@@ -5,7 +5,8 @@ from saaslens.functions.columns import (
     event_month,
     is_uuid,
     lower_quantile,
+    newest_time,
     readable_size,
 )
 
-__all__ = ["collapse_ws", "event_month", "is_uuid", "lower_quantile", "readable_size"]
+__all__ = ["collapse_ws", "event_month", "is_uuid", "lower_quantile", "newest_time", "readable_size"]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Units of a human-readable byte size, powers of 1024.
@@ -51,3 +51,16 @@ def lower_quantile(name: str, q: float) -> Column:
     The result is cast back to an integral type.
     """
     return F.expr(f"percentile_disc({float(q)}) WITHIN GROUP (ORDER BY `{name}`)").cast("bigint")
+
+
+def newest_time(df: DataFrame, column: str) -> Column:
+    """The newest value of timestamp ``column`` as a literal (null when there is none).
+
+    It is computed once, as exact microseconds, before the report is planned: a window such as
+    "the last two hours before the newest record" then folds to constant bounds that reach the
+    Parquet scan as pushed filters, which a scalar subquery in the predicate cannot.
+    """
+    micros = df.agg(F.unix_micros(F.max(column)).alias("m")).first()["m"]
+    if micros is None:
+        return F.lit(None).cast("timestamp")
+    return F.timestamp_micros(F.lit(int(micros)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saaslens.functions import event_month, lower_quantile
+from saaslens.functions import event_month, lower_quantile, newest_time
 from saaslens.functions.sqltext import avg2_sql, fold_sql, size_sql
 from saaslens.sources.tables import EVENT_COLUMNS, read_table
 
@@ -188,8 +188,8 @@ def marker_visibility(events: DataFrame, marker_version: str = "probe") -> DataF
 
 
 def latest_event_time(events: DataFrame) -> Column:
-    """The newest event time as a scalar subquery (the default clock for retention reports)."""
-    return events.select(F.max("event_timestamp")).scalar()
+    """The newest event time (the default clock for retention reports)."""
+    return newest_time(events, "event_timestamp")
 
 
 def retention_assess(events: DataFrame, as_of=None, intended_days: int = 7, configured_days: int = 365) -> DataFrame:

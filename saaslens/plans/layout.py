@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from saaslens.functions import event_month, lower_quantile
+from saaslens.functions import event_month, lower_quantile, newest_time
 from saaslens.functions.sqltext import avg2_sql
 from saaslens.operators import difference_columns, multiset_counts, multiset_difference
 from saaslens.plans.events import KPI_END, KPI_EVENT_TYPE, KPI_SERVICE, KPI_START, KPI_TENANT, kpi_filter
@@ -245,7 +245,7 @@ def retention_apply(spark: SparkSession, table_path: str, as_of=None, days: int
     """
     table = spark.read.parquet(table_path)
     ts = F.col("event_timestamp")
-    clock = table.select(F.max(ts)).scalar() if as_of is None else F.lit(as_of).cast("timestamp")
+    clock = newest_time(table, "event_timestamp") if as_of is None else F.lit(as_of).cast("timestamp")
     cutoff = clock - F.make_dt_interval(days=F.lit(days))
     expired = F.coalesce(ts < cutoff, F.lit(False))
     months = (table.groupBy("event_month")

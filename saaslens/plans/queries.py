@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saaslens.functions import collapse_ws, lower_quantile, readable_size
+from saaslens.functions import collapse_ws, lower_quantile, newest_time, readable_size
 from saaslens.operators import distinct_rows, pick_per_key, ranked_top_k
 from saaslens.functions.sqltext import avg2_sql, fold_sql, size_sql
 from saaslens.sources.tables import read_table
@@ -31,7 +31,7 @@ def _ts(value) -> Column:
 
 
 def _clock(log: DataFrame, as_of, column: str = "event_time") -> Column:
-    return log.select(F.max(column)).scalar() if as_of is None else _ts(as_of)
+    return newest_time(log, column) if as_of is None else _ts(as_of)
 
 
 def _last_hours(log: DataFrame, as_of, hours: int = 2) -> Column:

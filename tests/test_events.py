@@ -1,5 +1,10 @@
+import datetime as dt
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
+from saaslens.functions import newest_time
 from saaslens.plans import events as ev
 from tests.compare import assert_same, duck
 
@@ -54,3 +59,17 @@ def test_approx_quantiles_within_rank_tolerance(spark, folder):
         for q, est in ((0.5, r.p50_ms), (0.95, r.p95_ms), (0.99, r.p99_ms)):
             ranks = [i + 1 for i, x in enumerate(durations) if x == est]
             assert ranks and any(abs(k - q * n) <= slack for k in ranks), (r, q, est)
+
+
+def test_newest_time_is_exact_and_pushed(spark, scratch_dir):
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 1, 12, 0, 0, 123456),), (None,),
+                                (dt.datetime(2026, 2, 1),)], "t timestamp")
+    got = df.select(newest_time(df, "t").alias("x")).first().x
+    assert got == dt.datetime(2026, 3, 1, 12, 0, 0, 123456)
+    empty = df.where("t is null")
+    assert empty.select(newest_time(empty, "t").alias("x")).first().x is None
+    path = os.path.join(scratch_dir, "t")
+    df.write.parquet(path)
+    table = spark.read.parquet(path)
+    plan = table.where(F.col("t") >= newest_time(table, "t"))._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(t," in plan
