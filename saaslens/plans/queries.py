@@ -2,7 +2,8 @@
 per-query costs, failure triage and recurring memory-limit failures.
 
 The clock of the "last two hours" reports is a parameter ``as_of``; by default it is the newest
-``event_time`` in the log, evaluated by Spark as a scalar subquery.
+``event_time`` in the log, computed once before the report is planned so the window's bounds
+are constants that reach the Parquet scan.
 """
 
 from __future__ import annotations
