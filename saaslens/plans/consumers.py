@@ -16,9 +16,10 @@ def _exception_count(c: str = "exceptions") -> Column:
     return F.when(F.col(c).isNull(), F.lit(0)).otherwise(F.size(c)).cast("int")
 
 
-def latest_consumer_state(status: DataFrame) -> DataFrame:
-    """The newest snapshot of each consumer."""
-    return pick_per_key(status, ["consumer_id"], [("snapshot_time", True)])
+def latest_consumer_state(status: DataFrame, columns=None) -> DataFrame:
+    """The newest snapshot of each consumer, with ``columns`` (default: all; the scan reads only
+    the columns asked for)."""
+    return pick_per_key(status, ["consumer_id"], [("snapshot_time", True)], columns)
 
 
 def consumer_report(status: DataFrame) -> DataFrame:
@@ -36,7 +37,8 @@ def consumer_report(status: DataFrame) -> DataFrame:
 
 def consumer_summary(status: DataFrame) -> DataFrame:
     """Per host over each consumer's latest state: consumers, active, messages, commits, exceptions."""
-    latest = latest_consumer_state(status)
+    latest = latest_consumer_state(status, ["host", "is_currently_used", "num_messages_read", "num_commits",
+                                            "exceptions", "last_poll_time", "last_commit_time"])
     return latest.groupBy("host").agg(
         F.count(F.lit(1)).alias("consumers"),
         F.sum("is_currently_used").cast("bigint").alias("active_consumers"),
@@ -49,7 +51,7 @@ def consumer_summary(status: DataFrame) -> DataFrame:
 
 def consumer_exceptions(status: DataFrame, k: int = 20) -> DataFrame:
     """The k newest exceptions over the consumers' latest states, one row per exception entry."""
-    latest = latest_consumer_state(status).select("host", "consumer_id", "exceptions")
+    latest = latest_consumer_state(status, ["host", "exceptions"])
     entries = latest.select("host", "consumer_id", F.explode("exceptions").alias("e")).select(
         "host", "consumer_id", F.col("e.time").alias("exception_time"), F.col("e.text").alias("exception_text"))
     order = [F.col("exception_time").desc_nulls_last(), F.col("consumer_id").asc(), F.col("exception_text").asc()]

@@ -14,14 +14,21 @@ from saaslens.sources.tables import read_table
 TABLE_KEY = ["host", "database", "table"]
 
 
-def latest_replica_state(status: DataFrame) -> DataFrame:
-    """The newest sample of each (host, database, table)."""
-    return pick_per_key(status, TABLE_KEY, [("snapshot_time", True)])
+def latest_replica_state(status: DataFrame, columns=None) -> DataFrame:
+    """The newest sample of each (host, database, table), with ``columns`` (default: all).
+
+    The latest row travels as one struct through the aggregation, so the scan reads only the
+    columns asked for; each report passes just the ones it uses.
+    """
+    return pick_per_key(status, TABLE_KEY, [("snapshot_time", True)], columns)
 
 
 def replica_health(status: DataFrame) -> DataFrame:
     """Latest state of each replicated table on each host, with queue, log gap and delay."""
-    latest = latest_replica_state(status)
+    latest = latest_replica_state(status, [
+        "snapshot_time", "replica_name", "is_leader", "is_readonly", "is_session_expired", "future_parts",
+        "parts_to_check", "queue_size", "inserts_in_queue", "merges_in_queue", "log_max_index", "log_pointer",
+        "absolute_delay", "active_replicas", "replica_path"])
     return latest.select(
         "host", "database", "table", "snapshot_time", "replica_name", "is_leader", "is_readonly",
         "is_session_expired", "future_parts", "parts_to_check", "queue_size", "inserts_in_queue",
@@ -31,7 +38,7 @@ def replica_health(status: DataFrame) -> DataFrame:
 
 def replica_summary(status: DataFrame) -> DataFrame:
     """Per host over each table's latest state: tables, read-only, expired sessions, queue, worst delay."""
-    latest = latest_replica_state(status)
+    latest = latest_replica_state(status, ["is_readonly", "is_session_expired", "queue_size", "absolute_delay"])
     return latest.groupBy("host").agg(
         F.count(F.lit(1)).alias("replicated_tables"),
         F.sum("is_readonly").cast("bigint").alias("readonly_tables"),
@@ -42,7 +49,7 @@ def replica_summary(status: DataFrame) -> DataFrame:
 
 def dashboard_replica_health(status: DataFrame) -> DataFrame:
     """Dashboard panel: per host total queue, worst delay and whether any table is read-only."""
-    latest = latest_replica_state(status)
+    latest = latest_replica_state(status, ["queue_size", "absolute_delay", "is_readonly"])
     return latest.groupBy("host").agg(
         F.sum("queue_size").cast("bigint").alias("replication_queue"),
         F.max("absolute_delay").alias("max_delay_seconds"),
@@ -52,7 +59,7 @@ def dashboard_replica_health(status: DataFrame) -> DataFrame:
 def replica_paths(status: DataFrame) -> DataFrame:
     """Replica name and coordination paths per host and table, flagging tables registered under
     more than one coordination path."""
-    latest = latest_replica_state(status).select(*TABLE_KEY, "replica_name", "zookeeper_path", "replica_path")
+    latest = latest_replica_state(status, ["replica_name", "zookeeper_path", "replica_path"])
     per_table = latest.groupBy("database", "table").agg(
         (F.countDistinct("zookeeper_path") > 1).alias("path_mismatch"))
     return latest.join(per_table, ["database", "table"], "left").select(
