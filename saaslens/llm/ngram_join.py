@@ -23,7 +23,11 @@ from saaslens.llm.components import connected_components, local_roots
 # Cells of the frequency sketch that orders the n-grams; four bytes each go to every task.
 SKETCH_CELLS = 1 << 20
 _SKETCH_CHUNK = 1 << 12
-BLOCK_DOCUMENTS = 1_000
+# N-grams in at most so many prefixes form pairs of groups; the sketch tells more frequent ones apart.
+PAIRED_HOLDERS = 48
+BLOCK_DOCUMENTS = 2_000
+# Up to so many candidate documents, their ids go to the tasks that read the texts.
+BROADCAST_DOCUMENTS = 2_000_000
 _COLUMNS = 4_096
 
 _LOWER = byte_map(True, lambda b: True)
@@ -85,8 +89,8 @@ def ngram_order(docs: DataFrame, n: int) -> np.ndarray:
     for row in chunks:
         counts[row["chunk"]] = np.frombuffer(row["counts"], np.int64)
     mean = counts.mean()
-    excess = counts.ravel() - mean - 5 * np.sqrt(mean)
-    return np.where(excess > 3, np.log2(np.maximum(excess, 2)), 0).astype(np.uint8)
+    excess = counts.ravel() - mean - 3 * np.sqrt(mean)
+    return np.where(excess > 1, 1 + np.log2(np.maximum(excess, 1)), 0).astype(np.uint8)
 
 
 def _profiles(n: int, percent: int, shared_order):
@@ -115,31 +119,50 @@ def _sets(n: int):
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """Sizes of all pairwise intersections, by products of 0/1 matrices over the shared n-grams."""
+    """Sizes of all pairwise intersections (the diagonal stays empty).
+
+    N-grams of few sets are counted pair by pair, the others by products of 0/1 matrices.
+    """
     owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = counts[codes] > 1
-    place = np.cumsum(counts > 1) - 1
-    owners, codes = owners[shared], place[codes[shared]]
     order = np.argsort(codes, kind="stable")
     owners, codes = owners[order], codes[order]
     total = np.zeros((len(sets), len(sets)), np.float32)
+
+    few = (counts[codes] > 1) & (counts[codes] <= PAIRED_HOLDERS)
+    few_owners, few_codes = owners[few], codes[few]
+    for step in range(1, PAIRED_HOLDERS):
+        same = np.flatnonzero(few_codes[step:] == few_codes[:-step])
+        if not len(same):
+            break
+        np.add.at(total, (few_owners[same], few_owners[same + step]), 1)
+    total += total.T
+
+    many = counts[codes] > PAIRED_HOLDERS
+    owners, codes = owners[many], (np.cumsum(counts > PAIRED_HOLDERS) - 1)[codes[many]]
     for first in range(0, int(codes[-1]) + 1 if len(codes) else 0, _COLUMNS):
         low, high = np.searchsorted(codes, [first, first + _COLUMNS])
-        table = np.zeros((len(sets), _COLUMNS), np.float32)
+        table = np.zeros((len(sets), int(codes[high - 1]) - first + 1), np.float32)
         table[owners[low:high], codes[low:high] - first] = 1
         total += table @ table.T
+    np.fill_diagonal(total, 0)
     return total
 
 
+def similar_pairs(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs whose intersection is at least ``percent`` of their union."""
+    common, sizes = overlaps(sets), np.array([len(s) for s in sets], np.int64)
+    left, right = np.nonzero(common * 100 >= percent * np.maximum(sizes[:, None], sizes[None, :]).astype(np.float32))
+    both = common[left, right].astype(np.int64)
+    close = 100 * both >= percent * (sizes[left] + sizes[right] - both)
+    return left[close], right[close]
+
+
 def _verify(percent: int):
     """Compare the members of two blocks of a family, and link each to the first of its component."""
     def verify(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("doc_id", ignore_index=True)
-        common = overlaps(rows["grams"].tolist()).astype(np.int64)
-        sizes = rows["grams"].map(len).to_numpy()
-        left, right = np.nonzero(100 * common >= percent * (sizes[:, None] + sizes[None, :] - common))
-        roots = local_roots(len(rows), left, right)
+        roots = local_roots(len(rows), *similar_pairs(rows["grams"].tolist(), percent))
         linked = np.flatnonzero(roots != np.arange(len(rows)))
         ids = rows["doc_id"].to_numpy(np.int64)
         return pd.DataFrame({"a": ids[linked], "b": ids[roots[linked]]})
@@ -147,16 +170,34 @@ def _verify(percent: int):
 
 
 def _families(groups: DataFrame, percent: int) -> DataFrame:
-    """Connect groups of (group_id, n_shingles, prefix) that share a prefix n-gram and fit in size.
+    """Edges between groups of (group_id, n_shingles, prefix) that may hold similar documents.
 
-    The groups of one n-gram are sorted by size; a gap that breaks the size condition separates them.
+    For n-grams in few prefixes, group pairs are counted: the common n-grams found, plus what can still
+    follow the last of them, must reach the overlap that the threshold needs. N-grams in more prefixes
+    come from large families; their groups are sorted by size, and all between two gaps that break the
+    size condition are connected without forming pairs.
     """
-    lists = groups.select("group_id", "n_shingles", F.explode("prefix").alias("gram"))
+    lists = groups.select("group_id", "n_shingles", F.posexplode("prefix").alias("place", "gram"))
+    shared = settle(lists.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("gram"))).where("holders > 1"),
+                    "ngram-shared")
+
+    few = shared.where(F.col("holders") <= PAIRED_HOLDERS).drop("holders")
+    other = few.select("gram", *[F.col(c).alias(f"{c}_2") for c in ("group_id", "n_shingles", "place")])
+    pairs = (few.join(other, "gram")
+             .where("n_shingles < n_shingles_2 or n_shingles = n_shingles_2 and group_id < group_id_2")
+             .where(F.col("n_shingles") * 100 >= F.col("n_shingles_2") * percent)
+             .groupBy(F.col("group_id").alias("a"), F.col("group_id_2").alias("b"), "n_shingles", "n_shingles_2")
+             .agg(F.count(F.lit(1)).alias("common"), F.max("place").alias("last"), F.max("place_2").alias("last_2")))
+    reachable = F.col("common") + F.least(F.col("n_shingles") - F.col("last"), F.col("n_shingles_2") - F.col("last_2")) - 1
+    likely = pairs.where(reachable * (100 + percent) >= (F.col("n_shingles") + F.col("n_shingles_2")) * percent)
+
     by_size = Window.partitionBy("gram").orderBy("n_shingles", "group_id")
     fits = F.lag("n_shingles").over(by_size) * 100 >= F.col("n_shingles") * percent
-    starts = lists.select("gram", "group_id", "n_shingles", F.when(fits, None).otherwise(F.col("group_id")).alias("start"))
+    starts = (shared.where(F.col("holders") > PAIRED_HOLDERS)
+              .select("gram", "group_id", "n_shingles", F.when(fits, None).otherwise(F.col("group_id")).alias("start")))
     run = F.last("start", ignorenulls=True).over(by_size.rowsBetween(Window.unboundedPreceding, 0))
-    return starts.select(F.col("group_id").alias("a"), run.alias("b")).where("a != b")
+    chained = starts.select(F.col("group_id").alias("a"), run.alias("b")).where("a != b").distinct()
+    return likely.select("a", "b").unionByName(chained)
 
 
 def join_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -191,7 +232,10 @@ def join_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     placed = members.join(sizes, "family").withColumn("block", block)
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                         lambda other: F.struct(F.least("block", other).alias("low"), F.greatest("block", other).alias("high")))
-    links = (docs.join(placed, "doc_id").dropDuplicates(["doc_id"])
+    placed = settle(placed, "ngram-families")
+    if placed.count() <= BROADCAST_DOCUMENTS:
+        placed = F.broadcast(placed)
+    links = (docs.join(placed, "doc_id")
              .select("doc_id", "text", "family", pairs.alias("pairs"))
              .mapInPandas(_sets(n), "doc_id long, family long, pairs array<struct<low: int, high: int>>, grams array<long>")
              .select("doc_id", "family", "grams", F.inline("pairs"))
