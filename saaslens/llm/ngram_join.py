@@ -24,11 +24,12 @@ from saaslens.llm.components import connected_components, local_roots
 SKETCH_CELLS = 1 << 20
 _SKETCH_CHUNK = 1 << 12
 # N-grams in at most so many prefixes form pairs of groups; the sketch tells more frequent ones apart.
-PAIRED_HOLDERS = 48
-BLOCK_DOCUMENTS = 2_000
+PAIRED_HOLDERS = 128
+BLOCK_DOCUMENTS = 1_000
 # Up to so many candidate documents, their ids go to the tasks that read the texts.
 BROADCAST_DOCUMENTS = 2_000_000
 _COLUMNS = 4_096
+_SPARSE_HOLDERS = 48
 
 _LOWER = byte_map(True, lambda b: True)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -129,17 +130,17 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     owners, codes = owners[order], codes[order]
     total = np.zeros((len(sets), len(sets)), np.float32)
 
-    few = (counts[codes] > 1) & (counts[codes] <= PAIRED_HOLDERS)
+    few = (counts[codes] > 1) & (counts[codes] <= _SPARSE_HOLDERS)
     few_owners, few_codes = owners[few], codes[few]
-    for step in range(1, PAIRED_HOLDERS):
+    for step in range(1, _SPARSE_HOLDERS):
         same = np.flatnonzero(few_codes[step:] == few_codes[:-step])
         if not len(same):
             break
         np.add.at(total, (few_owners[same], few_owners[same + step]), 1)
     total += total.T
 
-    many = counts[codes] > PAIRED_HOLDERS
-    owners, codes = owners[many], (np.cumsum(counts > PAIRED_HOLDERS) - 1)[codes[many]]
+    many = counts[codes] > _SPARSE_HOLDERS
+    owners, codes = owners[many], (np.cumsum(counts > _SPARSE_HOLDERS) - 1)[codes[many]]
     for first in range(0, int(codes[-1]) + 1 if len(codes) else 0, _COLUMNS):
         low, high = np.searchsorted(codes, [first, first + _COLUMNS])
         table = np.zeros((len(sets), int(codes[high - 1]) - first + 1), np.float32)
