@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 SIZE_UNITS = ["B", "KiB", "MiB", "GiB", "TiB"]
 
 # Canonical UUID text: 8-4-4-4-12 hexadecimal digits, any letter case.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 
 def _col(c) -> Column:

@@ -23,6 +23,10 @@ DESIGNS = {"tenant_order": TENANT_ORDER, "time_order": TIME_ORDER}
 GRANULE_ROWS = 8192
 
 TABLE_COLUMNS = EVENT_COLUMNS + ["event_month"]
+# The event table as written: known even when no data file is left.
+TABLE_SCHEMA = ("event_id string, tenant_id bigint, user_id bigint, event_type string, service_name string, "
+                "region string, status_code int, duration_ms bigint, deployment_version string, "
+                "event_timestamp timestamp, payload string, event_month int")
 
 
 def with_month(events: DataFrame) -> DataFrame:
@@ -243,7 +247,7 @@ def retention_apply(spark: SparkSession, table_path: str, as_of=None, days: int
     swapped in. Rows on the boundary and rows without a time are kept. A rerun finds nothing
     expired and changes nothing. ``as_of`` defaults to the newest event time in the table.
     """
-    table = spark.read.parquet(table_path)
+    table = spark.read.schema(TABLE_SCHEMA).parquet(table_path)
     ts = F.col("event_timestamp")
     clock = newest_time(table, "event_timestamp") if as_of is None else F.lit(as_of).cast("timestamp")
     cutoff = clock - F.make_dt_interval(days=F.lit(days))
@@ -266,7 +270,7 @@ def retention_apply(spark: SparkSession, table_path: str, as_of=None, days: int
             if r["expired"] < r["rows"]:
                 files.rename(spark, f"{staged}/{name}", f"{table_path.rstrip('/')}/{name}")
         files.remove_own(spark, staged)
-    return spark.read.parquet(table_path).select(*TABLE_COLUMNS)
+    return spark.read.schema(TABLE_SCHEMA).parquet(table_path).select(*TABLE_COLUMNS)
 
 
 def design_ratio(study: DataFrame, poor: str = "time_order", good: str = "tenant_order") -> DataFrame:

@@ -114,7 +114,7 @@ def running_queries(log: DataFrame, as_of=None) -> DataFrame:
                      .where(F.col("__last_end").isNull() | (F.col("__last_end") < t)))
     elapsed = (F.unix_micros(clock) - F.unix_micros(t)) / F.lit(1_000_000.0)
     return running.select("host", "query_id", "user", t.alias("started"), elapsed.alias("elapsed_s"),
-                          collapse_ws("query", 180).alias("query_short"))
+                          collapse_ws("query", 180).alias("query_short")).orderBy(F.desc("elapsed_s"), "host", "query_id")
 
 
 def query_metrics_by_id(log: DataFrame) -> DataFrame:

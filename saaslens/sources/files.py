@@ -60,7 +60,12 @@ def replace_table(spark: SparkSession, new_path: str, table_path: str, run: str)
     if exists(spark, table_path):
         moved = backup_path(table_path, run)
         rename(spark, table_path, moved)
-    rename(spark, new_path, table_path)
+    try:
+        rename(spark, new_path, table_path)
+    except Exception:
+        if moved:
+            rename(spark, moved, table_path)
+        raise
     return moved
 
 

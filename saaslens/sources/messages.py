@@ -42,9 +42,11 @@ TEXT_FIELDS = ["event_type", "service_name", "region", "deployment_version", "pa
 # Rule codes, in sorted order.
 RULES = ["bad_timestamp", "bad_type", "bad_uuid", "missing_field", "not_json", "out_of_range"]
 
-INTEGER_TEXT = r"^-?[0-9]+$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?|T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?Z)$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?|T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?Z)\z"
 
+# Put behind a value inside a list, this shows whether anything else follows the value's first object.
+_END = "end of value"
 _TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in EVENT_COLUMNS])
 
 
@@ -55,7 +57,8 @@ def _kind(variant: Column, field: str) -> Column:
 def _check(parsed: Column) -> Column:
     """All rules and parsed fields of one message from its two parses, as one struct."""
     v, t = parsed["v"], parsed["t"]
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    alone = (F.size(parsed["all"]) == 2) & (parsed["all"][1] == _END)
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & alone, F.lit(False))
 
     def text(f):
         return t[f]
@@ -106,14 +109,18 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     ``event_timestamp`` a UTC instant truncated to milliseconds, strings verbatim, and
     ``event_month``.
 
-    Each value is parsed twice, once into a variant (to tell the JSON kind of every field) and once
-    into text fields (to keep every token's literal text). Both parses are bound once per row as
+    Each value is parsed into a variant (to tell the JSON kind of every field), into text fields (to
+    keep every token's literal text) and as part of a list (to see text behind the object). The parses are bound once per row as
     the element of a one-element array that a ``transform`` lambda reads, so every rule reuses them.
     The checked struct leaves through ``inline`` (one output row per message): a later filter on
     ``valid`` or ``violations`` stays above the generator instead of being pushed below it, where
     it would repeat every check.
     """
+    # A field that a message repeats counts once, with its last value.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    listed = F.concat(F.lit("["), F.col("value"), F.lit(f', "{_END}"]'))
     parses = F.array(F.struct(F.try_parse_json(F.col("value")).alias("v"),
+                              F.from_json(listed, "array<string>").alias("all"),
                               F.from_json(F.col("value"), _TEXT_SCHEMA).alias("t")))
     out = messages.select(*messages.columns, F.inline(F.transform(parses, _check)))
     return (out.withColumn("valid", F.size("violations") == 0)

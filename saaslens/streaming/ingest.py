@@ -42,10 +42,10 @@ def _offset_floor(batch: DataFrame) -> Column | None:
         & (F.col("kafka_offset") >= r["m"]) for r in floors])
 
 
-def _not_written(spark: SparkSession, rows: DataFrame, path: str, floor: Column | None) -> DataFrame:
+def _not_written(spark: SparkSession, rows: DataFrame, path: str, schema: str, floor: Column | None) -> DataFrame:
     if floor is None or not files.exists(spark, path):
         return rows
-    written = spark.read.parquet(path).where(floor).select(*MESSAGE_KEY)
+    written = _read(spark, path, schema).where(floor).select(*MESSAGE_KEY)
     return rows.join(written, MESSAGE_KEY, "left_anti")
 
 
@@ -58,10 +58,10 @@ def ingest_batch(batch: DataFrame, events_path: str, quarantine_path: str | None
         floor = _offset_floor(checked)
         if blocked_path is not None:
             checked = _apply_strict(spark, checked, blocked_path)
-        good = _not_written(spark, valid_events(checked), events_path, floor)
+        good = _not_written(spark, valid_events(checked), events_path, INGESTED_SCHEMA, floor)
         good.write.mode("append").partitionBy("event_month").parquet(events_path)
         if quarantine_path is not None:
-            bad = _not_written(spark, rejected_messages(checked), quarantine_path, floor)
+            bad = _not_written(spark, rejected_messages(checked), quarantine_path, QUARANTINE_SCHEMA, floor)
             bad.write.mode("append").parquet(quarantine_path)
     finally:
         checked.unpersist()
@@ -71,7 +71,7 @@ def _apply_strict(spark: SparkSession, checked: DataFrame, blocked_path: str) ->
     first_bad = (checked.where(~F.col("valid")).groupBy("topic", "kafka_partition")
                         .agg(F.min("kafka_offset").alias("blocked_offset")))
     if files.exists(spark, blocked_path):
-        known = spark.read.parquet(blocked_path)
+        known = _read(spark, blocked_path, BLOCKED_SCHEMA)
         new = first_bad.join(known.select("topic", "kafka_partition"), ["topic", "kafka_partition"], "left_anti")
         blocks = known.unionByName(new)
     else:
@@ -101,6 +101,7 @@ INGESTED_SCHEMA = ("event_id string, tenant_id bigint, user_id bigint, event_typ
                    "region string, status_code int, duration_ms bigint, deployment_version string, "
                    "event_timestamp timestamp, payload string, topic string, kafka_partition int, "
                    "kafka_offset bigint, event_month int")
+BLOCKED_SCHEMA = "topic string, kafka_partition int, blocked_offset bigint"
 QUARANTINE_SCHEMA = ("topic string, kafka_partition int, kafka_offset bigint, violations array<string>, "
                      "raw_value string, broker_time timestamp")
 

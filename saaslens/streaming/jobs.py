@@ -35,12 +35,13 @@ def run_stream_quarantine_events(spark: SparkSession, data_dir: str) -> DataFram
     return read_quarantine(spark, paths["quarantine"])
 
 
-def run_stream_error_windows(spark: SparkSession, data_dir: str, allowed_lateness: str = "30 days") -> DataFrame:
+def run_stream_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_path(spark, "stream-windows")
-    query = start_error_windows(file_message_stream(spark, data_dir), f"{work}/updates", f"{work}/_checkpoint",
-                                allowed_lateness, available_now=True)
+    query = start_error_windows(file_message_stream(spark, data_dir), f"{work}/events", f"{work}/updates",
+                                f"{work}/_checkpoint", available_now=True)
     query.awaitTermination()
-    return final_windows(spark, f"{work}/updates")
+    final_windows(spark, f"{work}/updates").write.parquet(f"{work}/windows")
+    return spark.read.parquet(f"{work}/windows")
 
 
 # ---------------------------------------------------------------- the same results in SQL

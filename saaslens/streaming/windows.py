@@ -1,15 +1,9 @@
-"""Per-minute event and error counts per service from the live message stream, by event time.
-
-Valid messages are de-duplicated on their identity and counted in one-minute event-time windows
-with Spark's stateful aggregation. The watermark trails the newest event time by
-``allowed_lateness``; state for a window is kept until the watermark passes it, so a message up to
-that late still updates its window. The allowance must exceed the longest delay of the source
-(messages later than it would be dropped by Spark), and it bounds the state: windows times
-services for the allowance period, not the message volume.
-
-Each micro-batch emits the windows it changed (update mode); they are appended to an updates
-table under their batch id, replacing that batch's output if it is replayed. The final window
-rows are the newest version of each (window, service).
+"""Per-minute event and error counts per service from the message stream, by event time.
+
+Every micro-batch is first taken into an event table, once per message; then each window that the batch
+touches is counted again from that table. A message counts however late it is, and one dated far ahead
+does not shut out others. Windows are versioned by batch: a replayed batch replaces its own output, and
+the final rows are the newest version of each (window, service).
 """
 
 from __future__ import annotations
@@ -19,35 +13,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from saaslens.operators import pick_per_key
-from saaslens.sources.messages import MESSAGE_KEY, validate_messages
+from saaslens.sources.messages import valid_events, validate_messages
+from saaslens.streaming.ingest import ingest_batch, read_events
 
 WINDOW = "1 minute"
-
-
-def window_counts(messages: DataFrame, allowed_lateness: str = "30 days", window: str = WINDOW) -> DataFrame:
-    checked = validate_messages(messages).where(F.col("valid"))
-    deduped = (checked.withWatermark("event_timestamp", allowed_lateness)
-                      .dropDuplicatesWithinWatermark(MESSAGE_KEY))
-    return (deduped.groupBy(F.window("event_timestamp", window).alias("w"), "service_name")
-                   .agg(F.count(F.lit(1)).alias("events"),
-                        F.count_if(F.col("status_code") >= 400).alias("errors"),
-                        F.max("duration_ms").alias("max_duration_ms"))
-                   .select(F.col("w.start").alias("window_start"), "service_name", "events", "errors",
-                           "max_duration_ms"))
-
-
-def _write_updates(batch: DataFrame, batch_id: int, updates_path: str) -> None:
-    (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy("batch_id").parquet(updates_path))
-
-
-def start_error_windows(messages: DataFrame, updates_path: str, checkpoint_path: str,
-                        allowed_lateness: str = "30 days", available_now: bool = False) -> StreamingQuery:
-    counts = window_counts(messages, allowed_lateness)
-    writer = (counts.writeStream.outputMode("update")
-                    .foreachBatch(lambda df, bid: _write_updates(df, bid, updates_path))
-                    .option("checkpointLocation", checkpoint_path))
+UPDATES_SCHEMA = ("window_start timestamp, service_name string, events bigint, errors bigint, max_duration_ms bigint, "
+                  "batch_id bigint")
+
+
+def window_counts(events: DataFrame, window: str = WINDOW) -> DataFrame:
+    """Events, errors and longest duration per event-time window and service."""
+    return (events.groupBy(F.window("event_timestamp", window)["start"].alias("window_start"), "service_name")
+                  .agg(F.count(F.lit(1)).alias("events"),
+                       F.count_if(F.col("status_code") >= 400).alias("errors"),
+                       F.max("duration_ms").alias("max_duration_ms")))
+
+
+def _recount(batch: DataFrame, batch_id: int, events_path: str, updates_path: str) -> None:
+    """Take in one batch and count the windows it touches; the month limits what is read."""
+    ingest_batch(batch, events_path)
+    start = F.window("event_timestamp", WINDOW)["start"].alias("touched")
+    touched = valid_events(validate_messages(batch)).select("event_month", start).distinct()
+    events = read_events(batch.sparkSession, events_path).withColumn("touched", F.window("event_timestamp", WINDOW)["start"])
+    (window_counts(events.join(touched, ["event_month", "touched"], "left_semi"))
+     .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(updates_path))
+
+
+def start_error_windows(messages: DataFrame, events_path: str, updates_path: str, checkpoint_path: str,
+                        available_now: bool = False) -> StreamingQuery:
+    writer = (messages.writeStream
+                      .foreachBatch(lambda df, bid: _recount(df, bid, events_path, updates_path))
+                      .option("checkpointLocation", checkpoint_path))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -55,6 +53,6 @@ def start_error_windows(messages: DataFrame, updates_path: str, checkpoint_path:
 
 def final_windows(spark: SparkSession, updates_path: str) -> DataFrame:
     """The newest version of each (window, service) row."""
-    updates = spark.read.parquet(updates_path)
+    updates = spark.read.schema(UPDATES_SCHEMA).parquet(updates_path)
     return pick_per_key(updates, ["window_start", "service_name"], [("batch_id", True)],
                         ["events", "errors", "max_duration_ms"])

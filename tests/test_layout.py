@@ -84,7 +84,7 @@ def test_retention_apply_rewrites_only_expired_months(spark, sf001, scratch_dir)
     assert_same(out, duck(sf001), lay.RETAINED_EVENTS_SQL)
     months = sorted(d for d in os.listdir(table) if d.startswith("event_month="))
     assert months == ["event_month=202604"]
-    assert sorted(os.listdir(os.path.join(table, "event_month=202604"))) != untouched or True
+    assert sorted(os.listdir(os.path.join(table, "event_month=202604"))) != untouched
     again = lay.retention_apply(spark, table, days=7)
     assert_same(again, duck(sf001), lay.RETAINED_EVENTS_SQL)
 

@@ -81,7 +81,7 @@ def test_error_windows_over_many_batches(spark, odd, scratch_dir):
     _split_messages(spark, odd, src)
     from saaslens.streaming.windows import final_windows, start_error_windows
     work = os.path.join(scratch_dir, "w")
-    q = start_error_windows(file_message_stream(spark, src, max_files_per_trigger=1), f"{work}/u", f"{work}/c",
-                            "400 days", available_now=True)
+    q = start_error_windows(file_message_stream(spark, src, max_files_per_trigger=1), f"{work}/e", f"{work}/u",
+                            f"{work}/c", available_now=True)
     q.awaitTermination()
     assert_same(final_windows(spark, f"{work}/u"), duck(odd), jobs.STREAM_ERROR_WINDOWS_SQL)
