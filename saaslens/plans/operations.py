@@ -179,7 +179,8 @@ def smoke_event_load(spark: SparkSession, table_path: str) -> DataFrame:
 def mutation_status(mutations: DataFrame) -> DataFrame:
     """Latest mutation per table from a mutation listing (database, table, command, is_done,
     parts_to_do, create_time, latest_fail_reason): command, done, parts left, last failure."""
-    latest = pick_per_key(mutations, ["database", "table"], [("create_time", True), ("command", False)],
+    tie = ("mutation_id", True) if "mutation_id" in mutations.columns else ("command", False)
+    latest = pick_per_key(mutations, ["database", "table"], [("create_time", True), tie],
                           ["create_time", "command", "is_done", "parts_to_do", "latest_fail_reason"])
     return latest.select("database", "table", "create_time", "command", "is_done", "parts_to_do",
                          "latest_fail_reason")
@@ -241,7 +242,7 @@ def run_write_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_mutation_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mutation_status(queued_mutations(read_table(spark, data_dir, "replication_queue")))
+    return mutation_status(read_table(spark, data_dir, "mutations"))
 
 
 # ---------------------------------------------------------------- the same results in SQL
@@ -250,11 +251,7 @@ CLUSTER_NODES_SQL = "SELECT host, list_sort(list(DISTINCT source)) AS sources FR
     f"SELECT DISTINCT host, '{n}' AS source FROM {n}" for n in HOST_TABLES) + ") WHERE host IS NOT NULL GROUP BY host"
 
 MUTATION_STATUS_SQL = """
-SELECT database, "table", max(create_time) AS create_time, 'MUTATE_PART' AS command, 0 AS is_done,
-       count(DISTINCT (host, new_part_name)) AS parts_to_do,
-       coalesce((list(last_exception ORDER BY create_time DESC, last_exception DESC)
-                 FILTER (WHERE last_exception <> ''))[1], '') AS latest_fail_reason
-FROM replication_queue
-WHERE type = 'MUTATE_PART'
-GROUP BY database, "table"
+SELECT database, "table", create_time, command, is_done, parts_to_do, latest_fail_reason
+FROM mutations
+QUALIFY row_number() OVER (PARTITION BY database, "table" ORDER BY create_time DESC, mutation_id DESC) = 1
 """

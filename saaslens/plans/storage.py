@@ -150,6 +150,10 @@ def _parts(spark, data_dir):
     return read_table(spark, data_dir, "storage_parts")
 
 
+def run_disk_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return disk_usage(read_table(spark, data_dir, "disks"))
+
+
 def run_storage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage_summary(_parts(spark, data_dir))
 
@@ -209,6 +213,12 @@ FROM storage_parts WHERE {_USER}
 GROUP BY ALL
 """
 
+DISK_USAGE_SQL = """
+SELECT host, name, path, total_space, free_space,
+       CASE WHEN total_space > 0 THEN round((total_space - free_space) * 100.0 / total_space, 2) END AS used_percent
+FROM disks
+"""
+
 LARGEST_PARTS_SQL = f"""
 SELECT * FROM (
   SELECT row_number() OVER (ORDER BY bytes_on_disk DESC, host, database, "table", name)::INTEGER AS rank,

@@ -26,6 +26,8 @@ TABLES = [
     "role_members",
     "role_privileges",
     "access_needs",
+    "disks",
+    "mutations",
 ]
 
 # Column order of the event table (also the field order of a stream message).

@@ -62,7 +62,7 @@ def test_mutation_status_latest(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_mutation_status_from_queue(spark, folder):
+def test_mutation_status_matches_sql(spark, folder):
     d = os.path.join(data_root(), folder)
     assert_same(ops.run_mutation_status(spark, d), duck(d), ops.MUTATION_STATUS_SQL)
 
