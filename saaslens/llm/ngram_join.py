@@ -10,6 +10,7 @@ Large families of near copies are compared block by block, and only one link per
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,7 @@ SKETCH_CELLS = 1 << 20
 _SKETCH_CHUNK = 1 << 12
 # N-grams in at most so many prefixes form pairs of groups; the sketch tells more frequent ones apart.
 PAIRED_HOLDERS = 128
-BLOCK_DOCUMENTS = 1_000
+BLOCK_DOCUMENTS = 500
 # Up to so many candidate documents, their ids go to the tasks that read the texts.
 BROADCAST_DOCUMENTS = 2_000_000
 _COLUMNS = 4_096
@@ -227,20 +228,26 @@ def join_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     members = connected_components(family_edges.unionByName(in_group)).withColumnsRenamed(
         {"node": "doc_id", "component": "family"})
 
-    blocks = F.ceil(F.col("members") / BLOCK_DOCUMENTS).cast("int")
-    sizes = members.groupBy("family").agg(F.count(F.lit(1)).alias("members")).select("family", blocks.alias("blocks"))
+    # Large families are cut into strata of two neighbouring size classes: documents further apart in
+    # size cannot be similar.
+    families = members.groupBy("family").agg((F.count(F.lit(1)) > BLOCK_DOCUMENTS).alias("large"))
+    size_class = F.floor(F.log("n_shingles") / (1.001 * math.log(100 / percent))).cast("int")
+    strata = F.when(F.col("large"), F.array(size_class, size_class - 1)).otherwise(F.array(F.lit(0)))
+    layered = (members.join(sets.select(F.col("first_id").alias("doc_id"), "n_shingles"), "doc_id").join(families, "family")
+               .select("doc_id", "family", F.explode(strata).alias("stratum")))
+    sizes = layered.groupBy("family", "stratum").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    placed = members.join(sizes, "family").withColumn("block", block)
+    placed = layered.join(sizes, ["family", "stratum"]).withColumn("block", block)
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                         lambda other: F.struct(F.least("block", other).alias("low"), F.greatest("block", other).alias("high")))
     placed = settle(placed, "ngram-families")
     if placed.count() <= BROADCAST_DOCUMENTS:
         placed = F.broadcast(placed)
     links = (docs.join(placed, "doc_id")
-             .select("doc_id", "text", "family", pairs.alias("pairs"))
-             .mapInPandas(_sets(n), "doc_id long, family long, pairs array<struct<low: int, high: int>>, grams array<long>")
-             .select("doc_id", "family", "grams", F.inline("pairs"))
-             .groupBy("family", "low", "high").applyInPandas(_verify(percent), "a long, b long"))
+             .select("doc_id", "text", "family", "stratum", pairs.alias("pairs"))
+             .mapInPandas(_sets(n), "doc_id long, family long, stratum int, pairs array<struct<low: int, high: int>>, grams array<long>")
+             .select("doc_id", "family", "stratum", "grams", F.inline("pairs"))
+             .groupBy("family", "stratum", "low", "high").applyInPandas(_verify(percent), "a long, b long"))
     components = connected_components(links).withColumnRenamed("node", "first_id")
 
     by_set = (sets.join(components, "first_id", "left")
