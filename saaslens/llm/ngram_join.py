@@ -96,7 +96,7 @@ def ngram_order(docs: DataFrame, n: int) -> np.ndarray:
 
 
 def _profiles(n: int, percent: int, shared_order):
-    """Per document: size and key of its set, and the prefix and its key."""
+    """Per document: size and key of its set, and the prefix, its key and the place in the common order where it ends."""
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, order = WordHashes(), shared_order.value
         for batch in batches:
@@ -105,10 +105,12 @@ def _profiles(n: int, percent: int, shared_order):
                 grams = ngram_set(text, n, hashes)
                 level = order[(grams & np.uint64(SKETCH_CELLS - 1)).astype(np.int64)]
                 length = len(grams) - (percent * len(grams) + 99) // 100 + 1 if len(grams) else 0
-                prefix = grams[np.lexsort((grams, level))[:length]]
+                chosen = np.lexsort((grams, level))[:length]
+                prefix = grams[chosen]
+                end = int(level[chosen[-1]]) << 56 | int(prefix[-1]) >> 8 if length else 0
                 rows.append((doc_id, len(grams), hashlib.blake2b(grams.tobytes(), digest_size=16).digest(),
-                             hashlib.blake2b(prefix.tobytes(), digest_size=16).digest(), prefix.astype(np.int64)))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "prefix_key", "prefix"])
+                             hashlib.blake2b(prefix.tobytes(), digest_size=16).digest(), prefix.astype(np.int64), end))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "prefix_key", "prefix", "prefix_end"])
     return profile
 
 
@@ -172,25 +174,27 @@ def _verify(percent: int):
 
 
 def _families(groups: DataFrame, percent: int) -> DataFrame:
-    """Edges between groups of (group_id, n_shingles, prefix) that may hold similar documents.
+    """Edges between groups of (group_id, n_shingles, prefix, prefix_end) that may hold similar documents.
 
-    For n-grams in few prefixes, group pairs are counted: the common n-grams found, plus what can still
-    follow the last of them, must reach the overlap that the threshold needs. N-grams in more prefixes
+    For n-grams in few prefixes, group pairs are counted. Up to the end of the prefix that ends first, all
+    common n-grams are known; with everything after it, they must reach the overlap that the threshold needs. N-grams in more prefixes
     come from large families; their groups are sorted by size, and all between two gaps that break the
     size condition are connected without forming pairs.
     """
-    lists = groups.select("group_id", "n_shingles", F.posexplode("prefix").alias("place", "gram"))
+    lists = groups.select("group_id", "n_shingles", "prefix_end", F.explode("prefix").alias("gram"))
     shared = settle(lists.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("gram"))).where("holders > 1"),
                     "ngram-shared")
 
     few = shared.where(F.col("holders") <= PAIRED_HOLDERS).drop("holders")
-    other = few.select("gram", *[F.col(c).alias(f"{c}_2") for c in ("group_id", "n_shingles", "place")])
+    other = few.select("gram", *[F.col(c).alias(f"{c}_2") for c in ("group_id", "n_shingles", "prefix_end")])
     pairs = (few.join(other, "gram")
              .where("n_shingles < n_shingles_2 or n_shingles = n_shingles_2 and group_id < group_id_2")
              .where(F.col("n_shingles") * 100 >= F.col("n_shingles_2") * percent)
-             .groupBy(F.col("group_id").alias("a"), F.col("group_id_2").alias("b"), "n_shingles", "n_shingles_2")
-             .agg(F.count(F.lit(1)).alias("common"), F.max("place").alias("last"), F.max("place_2").alias("last_2")))
-    reachable = F.col("common") + F.least(F.col("n_shingles") - F.col("last"), F.col("n_shingles_2") - F.col("last_2")) - 1
+             .withColumn("first_size", F.when(F.col("prefix_end") <= F.col("prefix_end_2"), F.col("n_shingles"))
+                         .otherwise(F.col("n_shingles_2")))
+             .groupBy(F.col("group_id").alias("a"), F.col("group_id_2").alias("b"), "n_shingles", "n_shingles_2", "first_size")
+             .agg(F.count(F.lit(1)).alias("common")))
+    reachable = F.col("common") + F.ceil(F.col("first_size") * percent / 100) - 1
     likely = pairs.where(reachable * (100 + percent) >= (F.col("n_shingles") + F.col("n_shingles_2")) * percent)
 
     by_size = Window.partitionBy("gram").orderBy("n_shingles", "group_id")
@@ -215,13 +219,13 @@ def join_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     order = docs.sparkSession.sparkContext.broadcast(ngram_order(docs, n))
     profiles = settle(docs.mapInPandas(
         _profiles(n, percent, order),
-        "doc_id long, n_shingles long, set_key binary, prefix_key binary, prefix array<long>"), "ngram-profiles")
+        "doc_id long, n_shingles long, set_key binary, prefix_key binary, prefix array<long>, prefix_end long"), "ngram-profiles")
 
     sets = settle(profiles.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("prefix_key").alias("prefix_key")),
         "ngram-sets")
     groups = sets.groupBy("n_shingles", "prefix_key").agg(F.min("first_id").alias("group_id"))
-    prefixes = profiles.select(F.col("doc_id").alias("group_id"), "prefix")
+    prefixes = profiles.select(F.col("doc_id").alias("group_id"), "prefix", "prefix_end")
     family_edges = settle(_families(groups.join(prefixes, "group_id"), percent), "ngram-candidates")
     in_group = (sets.join(groups, ["n_shingles", "prefix_key"]).where("first_id != group_id")
                 .select(F.col("first_id").alias("a"), F.col("group_id").alias("b")))
