@@ -224,7 +224,8 @@ def join_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     sets = settle(profiles.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("prefix_key").alias("prefix_key")),
         "ngram-sets")
-    groups = sets.groupBy("n_shingles", "prefix_key").agg(F.min("first_id").alias("group_id"))
+    # Written, so that its size is known: while it is small, the prefixes are not shuffled to meet it.
+    groups = settle(sets.groupBy("n_shingles", "prefix_key").agg(F.min("first_id").alias("group_id")), "ngram-groups")
     prefixes = profiles.select(F.col("doc_id").alias("group_id"), "prefix", "prefix_end")
     family_edges = settle(_families(groups.join(prefixes, "group_id"), percent), "ngram-candidates")
     in_group = (sets.join(groups, ["n_shingles", "prefix_key"]).where("first_id != group_id")
