@@ -2,9 +2,8 @@
 and role grant listings.
 
 A privilege row with a null database covers everything; a null table covers the whole database.
-Matching a need against privileges is done with three equi-joins (exact table, whole database,
-everything) on de-duplicated keys instead of one join with a range of conditions, so each need
-meets at most one partner per scope and no pairs multiply inside a popular role.
+A need is matched against de-duplicated privileges by equality on each scope that would cover it
+(exact table, whole database, everything), so it meets at most one partner per role and scope.
 """
 
 from __future__ import annotations
@@ -36,22 +35,29 @@ def effective_privileges(members: DataFrame, privileges: DataFrame) -> DataFrame
 
 
 def access_audit(needs: DataFrame, members: DataFrame, privileges: DataFrame) -> DataFrame:
-    """Required privileges that no granted role provides, with the user's role count and the reason."""
-    want = needs.select("user_name", "access_type", "database", "table").dropDuplicates()
-    eff = effective_grants(members, privileges).select("user_name", "access_type", "database", "table")
-    everything = eff.where(F.col("database").isNull()).select("user_name", "access_type").dropDuplicates()
-    whole_db = (eff.where(F.col("database").isNotNull() & F.col("table").isNull())
-                   .select("user_name", "access_type", "database").dropDuplicates())
-    exact = (eff.where(F.col("database").isNotNull() & F.col("table").isNotNull())
-                .select("user_name", "access_type", "database", "table").dropDuplicates())
-    unmet = (want.join(everything, ["user_name", "access_type"], "left_anti")
-                 .join(whole_db, ["user_name", "access_type", "database"], "left_anti")
-                 .join(exact, ["user_name", "access_type", "database", "table"], "left_anti"))
-    roles = (members.select("user_name", "granted_role_name").dropDuplicates()
-                    .groupBy("user_name").agg(F.count(F.lit(1)).alias("roles")))
-    out = unmet.join(roles, "user_name", "left").withColumn("roles", F.coalesce(F.col("roles"), F.lit(0)).cast("bigint"))
-    return out.select("user_name", "access_type", "database", "table", "roles",
-                      F.when(F.col("roles") == 0, F.lit("no_role")).otherwise(F.lit("privilege_missing")).alias("reason"))
+    """Required privileges that no granted role provides, with the user's role count and the reason.
+
+    Starts from the needs: each meets the roles of its user, and looks up the three scopes that would
+    cover it. The privileges of users who need nothing are never built.
+    """
+    need = ["user_name", "access_type", "database", "table"]
+    roles = members.select("user_name", F.col("granted_role_name").alias("role_name"), F.lit(1).alias("held")).dropDuplicates()
+    asked = needs.select(*need).dropDuplicates().join(roles, "user_name", "left")
+    whole = F.lit(None).cast("string")
+    scopes = F.array(F.struct(whole.alias("in_database"), whole.alias("in_table")),
+                     F.struct(F.col("database").alias("in_database"), whole.alias("in_table")),
+                     F.struct(F.col("database").alias("in_database"), F.when(F.col("database").isNotNull(), F.col("table")).alias("in_table")))
+    asked = asked.select(*need, "role_name", "held", F.inline(F.array_distinct(scopes)))
+    granted = privileges.select(
+        F.col("role_name").alias("by_role"), F.col("access_type").alias("access"), F.col("database").alias("on_database"),
+        F.when(F.col("database").isNotNull(), F.col("table")).alias("on_table"), F.lit(True).alias("met")).dropDuplicates()
+    found = asked.join(granted, (F.col("role_name") == F.col("by_role")) & (F.col("access_type") == F.col("access"))
+                       & F.col("in_database").eqNullSafe(F.col("on_database")) & F.col("in_table").eqNullSafe(F.col("on_table")), "left")
+    held = F.struct("role_name")  # a role without a name counts as one
+    return (found.groupBy(*need)
+            .agg(F.countDistinct(F.when(F.col("held") == 1, held)).alias("roles"), F.max("met").alias("met"))
+            .where("met is null")
+            .select(*need, "roles", F.when(F.col("roles") == 0, F.lit("no_role")).otherwise(F.lit("privilege_missing")).alias("reason")))
 
 
 def role_assignment_report(members: DataFrame, user: str | None = None) -> DataFrame:

@@ -44,14 +44,14 @@ def write_layout(events: DataFrame, path: str, sort_key=TENANT_ORDER, partitions
 
     Rows are range-partitioned on (month, key): each task receives one contiguous key range, so
     the files of a month cover disjoint key ranges (tight min/max statistics) and a large month
-    is spread over many tasks instead of one.
+    is spread over many tasks instead of one. ``path`` must not exist yet.
     """
     spark = events.sparkSession
     n = _num_partitions(spark, partitions)
     table = with_month(events)
     ordered = (table.repartitionByRange(n, "event_month", *sort_key)
                     .sortWithinPartitions("event_month", *sort_key))
-    ordered.write.mode("overwrite").partitionBy("event_month").parquet(path)
+    ordered.write.partitionBy("event_month").parquet(path)
 
 
 def rewrite_event_layout(spark: SparkSession, events: DataFrame, table_path: str, sort_key=TENANT_ORDER,
@@ -106,7 +106,7 @@ def compact_small_files(spark: SparkSession, table_path: str, files_per_partitio
     spread = F.pmod(F.xxhash64(*TABLE_COLUMNS), F.lit(k))
     (before.repartition(F.col("event_month"), spread)
            .sortWithinPartitions("event_month", *sort_key)
-           .write.mode("overwrite").partitionBy("event_month").parquet(staged))
+           .write.partitionBy("event_month").parquet(staged))
     after = spark.read.parquet(staged).select(*TABLE_COLUMNS)
     files_after = len(files.data_files(after))
     check = compare_copies(before, after).first()
@@ -262,7 +262,7 @@ def retention_apply(spark: SparkSession, table_path: str, as_of=None, days: int
         kept = table.where(F.col("event_month").isin(touched) & ~expired).select(*TABLE_COLUMNS)
         n = _num_partitions(spark, None)
         (kept.repartitionByRange(n, "event_month", *sort_key).sortWithinPartitions("event_month", *sort_key)
-             .write.mode("overwrite").partitionBy("event_month").parquet(staged))
+             .write.partitionBy("event_month").parquet(staged))
         backup = files.backup_path(table_path, run)
         for r in months:
             name = f"event_month={r['event_month']}"

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from saaslens.session import ensure_checkpoint_dir
+from saaslens.session import ensure_checkpoint_dir, new_work_path
 from saaslens.sources.messages import (
     INGESTED_COLUMNS,
     MESSAGE_KEY,
@@ -79,6 +79,14 @@ def strict_ingest_events(messages: DataFrame) -> DataFrame:
     return valid_events(kept)
 
 
+def blocked_partitions(messages: DataFrame) -> DataFrame:
+    """Where strict loading stands still: per stream partition its first invalid message and what is wrong with it."""
+    stop = F.min(F.struct("kafka_offset", "violations"))
+    return (validate_messages(unique_messages(messages)).where(~F.col("valid"))
+            .groupBy("topic", "kafka_partition").agg(stop.alias("stop"))
+            .select("topic", "kafka_partition", F.col("stop.kafka_offset").alias("blocked_offset"), "stop.violations"))
+
+
 def load_missing_events(messages: DataFrame, events: DataFrame) -> DataFrame:
     """Valid stream events whose (lower-cased) event id is not yet in the event table.
 
@@ -121,12 +129,12 @@ def publish_event_messages(events: DataFrame) -> DataFrame:
 
 def write_event_messages(published: DataFrame, path: str | None = None, kafka_options: dict | None = None) -> None:
     """Write published messages to a Kafka topic (``kafka_options`` with bootstrap servers and topic)
-    or, without a broker, as JSON lines into ``path``."""
+    or, without a broker, as JSON lines into the new folder ``path``."""
     if kafka_options:
         (published.select(F.col("msg_key").alias("key"), "value")
                   .write.format("kafka").options(**kafka_options).save())
     else:
-        published.write.mode("overwrite").json(path)
+        published.write.json(path)
 
 
 # ---------------------------------------------------------------- loaders over a data folder
@@ -147,6 +155,10 @@ def run_message_arrival_gaps(spark: SparkSession, data_dir: str, **params) -> Da
     return message_arrival_gaps(_messages(spark, data_dir), **params)
 
 
+def run_blocked_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocked_partitions(_messages(spark, data_dir))
+
+
 def run_strict_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return strict_ingest_events(_messages(spark, data_dir))
 
@@ -156,7 +168,11 @@ def run_load_missing_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_publish_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_event_messages(read_table(spark, data_dir, "saas_events"))
+    """Write all event rows as messages into a new folder below the shared one, and return what it holds."""
+    published = publish_event_messages(read_table(spark, data_dir, "saas_events"))
+    path = new_work_path(spark, "published-messages")
+    write_event_messages(published, path)
+    return spark.read.schema(published.schema).json(path)
 
 
 # ---------------------------------------------------------------- the same results in SQL

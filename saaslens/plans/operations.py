@@ -82,13 +82,15 @@ def run_checks(event_table: DataFrame, parts: DataFrame, replica_status: DataFra
             F.lit(name).alias("check"), F.lit(expected).alias("expected"), "actual",
             (F.col("actual") == F.lit(expected)).alias("passed"))
 
-    dedup = events.event_dedup_check(event_table)
+    duplicates = (events.event_dedup_check(event_table).agg(F.max("duplicate_rows").alias("rows"), F.max("reused_ids").alias("ids"))
+                  .select(F.inline(F.array(*[F.struct(F.lit(name).alias("check"), F.lit("0").alias("expected"),
+                                                      F.col(found).cast("string").alias("actual"), (F.col(found) == 0).alias("passed"))
+                                             for name, found in (("event_rows_without_duplicates", "rows"), ("event_ids_unique", "ids"))]))))
     state = replicas.replication_state_tuple(replica_status, expected_replicas)
     sync = storage.reconcile_replica_rows(parts, expected_replicas)
     crowded = storage.too_many_parts_alert(parts, max_parts)
     return reduce(DataFrame.unionByName, [
-        check(dedup, "event_rows_without_duplicates", "0", F.max("duplicate_rows")),
-        check(dedup, "event_ids_unique", "0", F.max("reused_ids")),
+        duplicates,
         check(state, "replicated_tables_healthy", "0", F.count_if(~F.col("healthy"))),
         check(sync, "replica_rows_in_sync", "0", F.count_if(~F.col("in_sync"))),
         check(crowded, "partitions_with_too_many_parts", "0", F.count(F.lit(1))),
@@ -128,7 +130,7 @@ def diagnostics_bundle(tables: dict[str, DataFrame]) -> DataFrame:
 
 def write_bundle(bundle: DataFrame, path: str) -> None:
     """Write a snapshot folder with one sub-folder of JSON lines per report."""
-    bundle.write.mode("overwrite").partitionBy("report").json(path)
+    bundle.write.partitionBy("report").json(path)
 
 
 # ---------------------------------------------------------------- smoke load

@@ -219,26 +219,36 @@ def memory_error_recurrence(log: DataFrame, start=None, end=None, min_failures:
 STAGE_ORDER = ["baseline", "failure", "recovery"]
 
 
-def stage_comparison(log: DataFrame) -> DataFrame:
+def stage_comparison(log: DataFrame, runs: dict[str, str] | None = None) -> DataFrame:
     """Baseline, failure and recovery runs of each heavy query side by side, in that fixed order.
 
     A query is identified by its folded, lower-cased text. Its memory-limit failures form the
     failure stage; finished runs before the first failure are the baseline, finished runs after
-    the last failure the recovery. Only queries with a failure and a finished run are shown.
+    it the recovery. Only queries with a failure and a finished run are shown.
+    ``runs`` names the query id of each stage instead; then exactly these runs are compared.
     """
     fingerprint = F.lower(collapse_ws("query"))
     ends = distinct_rows(log.where(F.col("type").isin(FINISH, *EXCEPTION_TYPES))).withColumn(
         "query_text", fingerprint)
+    if runs:
+        stage_of = F.coalesce(*[F.when(F.col("query_id") == query_id, F.lit(stage)) for stage, query_id in runs.items()])
+        return _summarise_stages(ends.withColumn("stage", stage_of))
     bounds = (ends.where(F.col("exception_code") == MEMORY_LIMIT_CODE)
                   .groupBy("query_text")
-                  .agg(F.min("event_time_microseconds").alias("__first_fail"),
-                       F.max("event_time_microseconds").alias("__last_fail")))
+                  .agg(F.min("event_time_microseconds").alias("__first_fail")))
     t = F.col("event_time_microseconds")
     staged = ends.join(bounds, "query_text").withColumn(
         "stage",
         F.when(F.col("exception_code") == MEMORY_LIMIT_CODE, F.lit("failure"))
          .when((F.col("type") == FINISH) & (t < F.col("__first_fail")), F.lit("baseline"))
-         .when((F.col("type") == FINISH) & (t > F.col("__last_fail")), F.lit("recovery")))
+         .when(F.col("type") == FINISH, F.lit("recovery")))
+    summary = _summarise_stages(staged)
+    finished = summary.where(F.col("stage") != "failure").select("query_text").distinct()
+    return summary.join(finished, "query_text", "left_semi").orderBy("query_text", "stage_rank")
+
+
+def _summarise_stages(staged: DataFrame) -> DataFrame:
+    """One row per query text and stage, in stage order; rows without a stage are left out."""
     staged = staged.where(F.col("stage").isNotNull())
     rank = F.when(F.col("stage") == "baseline", 1).when(F.col("stage") == "failure", 2).otherwise(3)
     summary = staged.groupBy("query_text", "stage").agg(
@@ -248,13 +258,12 @@ def stage_comparison(log: DataFrame) -> DataFrame:
         readable_size(F.max("memory_usage")).alias("max_memory_text"),
         lower_quantile("read_rows", 0.5).alias("median_read_rows"),
         F.min("event_time_microseconds").alias("first_run"),
-        F.max("event_time_microseconds").alias("last_run"))
-    with_finish = summary.where(F.col("stage") != "failure").select("query_text").distinct()
-    return (summary.join(with_finish, "query_text", "left_semi")
-                   .withColumn("stage_rank", rank.cast("int"))
+        F.max("event_time_microseconds").alias("last_run"),
+        F.max("exception_code").alias("exception_code"))
+    return (summary.withColumn("stage_rank", rank.cast("int"))
                    .orderBy("query_text", "stage_rank")
                    .select("query_text", "stage_rank", "stage", "runs", "median_duration_ms", "max_memory",
-                           "max_memory_text", "median_read_rows", "first_run", "last_run"))
+                           "max_memory_text", "median_read_rows", "first_run", "last_run", "exception_code"))
 
 
 # ---------------------------------------------------------------- loaders over a data folder

@@ -85,4 +85,4 @@ def file_layout(table: DataFrame, partition_cols: list[str] | None = None) -> Da
 
 def write_tsv(df: DataFrame, path: str, header: bool = True) -> None:
     """Write tab-separated text, with or without a header line."""
-    df.write.mode("overwrite").option("sep", "\t").option("header", str(header).lower()).csv(path)
+    df.write.option("sep", "\t").option("header", str(header).lower()).csv(path)

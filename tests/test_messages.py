@@ -81,3 +81,21 @@ def test_publish_round_trip(spark, sf001):
     complete = want.dropna(subset=EVENT_COLUMNS)
     assert rows.where("valid").select(*EVENT_COLUMNS).exceptAll(complete).count() == 0
     assert complete.exceptAll(rows.where("valid").select(*EVENT_COLUMNS)).count() == 0
+
+
+def test_published_messages_are_written(spark, sf001):
+    written = m.run_publish_event_messages(spark, sf001)
+    assert written.inputFiles()
+    events = spark.read.parquet(os.path.join(sf001, "saas_events.parquet"))
+    assert written.exceptAll(m.publish_event_messages(events)).count() == 0
+    assert written.count() == events.count()
+
+
+def test_blocked_partitions_name_the_first_invalid_message(spark, sf001):
+    messages = spark.read.parquet(os.path.join(sf001, "event_messages.parquet"))
+    invalid = m.validate_event_messages(messages).where("not valid").collect()
+    first = {}
+    for r in sorted(invalid, key=lambda r: r.kafka_offset):
+        first.setdefault((r.topic, r.kafka_partition), (r.kafka_offset, r.violations))
+    got = {(r.topic, r.kafka_partition): (r.blocked_offset, r.violations) for r in m.blocked_partitions(messages).collect()}
+    assert got == first and first
