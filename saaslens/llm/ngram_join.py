@@ -27,7 +27,7 @@ _SKETCH_CHUNK = 1 << 12
 # N-grams in at most so many prefixes form pairs of groups; the sketch tells more frequent ones apart.
 PAIRED_HOLDERS = 128
 BLOCK_DOCUMENTS = 500
-# Up to so many candidate documents, their ids go to the tasks that read the texts.
+# Tables of up to so many ids go to the tasks that read the texts or prefixes; larger ones are shuffled.
 BROADCAST_DOCUMENTS = 2_000_000
 _COLUMNS = 4_096
 _SPARSE_HOLDERS = 48
@@ -206,6 +206,11 @@ def _families(groups: DataFrame, percent: int) -> DataFrame:
     return likely.select("a", "b").unionByName(chained)
 
 
+def _broadcast_if_small(settled: DataFrame) -> DataFrame:
+    """Mark a written table of ids for broadcast if its counted rows allow it."""
+    return F.broadcast(settled) if settled.count() <= BROADCAST_DOCUMENTS else settled
+
+
 def join_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Find the components of documents whose n-gram sets overlap by at least ``percent`` of their union.
 
@@ -224,8 +229,8 @@ def join_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     sets = settle(profiles.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("prefix_key").alias("prefix_key")),
         "ngram-sets")
-    # Written, so that its size is known: while it is small, the prefixes are not shuffled to meet it.
     groups = settle(sets.groupBy("n_shingles", "prefix_key").agg(F.min("first_id").alias("group_id")), "ngram-groups")
+    groups = _broadcast_if_small(groups)
     prefixes = profiles.select(F.col("doc_id").alias("group_id"), "prefix", "prefix_end")
     family_edges = settle(_families(groups.join(prefixes, "group_id"), percent), "ngram-candidates")
     in_group = (sets.join(groups, ["n_shingles", "prefix_key"]).where("first_id != group_id")
@@ -245,9 +250,7 @@ def join_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     placed = layered.join(sizes, ["family", "stratum"]).withColumn("block", block)
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                         lambda other: F.struct(F.least("block", other).alias("low"), F.greatest("block", other).alias("high")))
-    placed = settle(placed, "ngram-families")
-    if placed.count() <= BROADCAST_DOCUMENTS:
-        placed = F.broadcast(placed)
+    placed = _broadcast_if_small(settle(placed, "ngram-families"))
     links = (docs.join(placed, "doc_id")
              .select("doc_id", "text", "family", "stratum", pairs.alias("pairs"))
              .mapInPandas(_sets(n), "doc_id long, family long, stratum int, pairs array<struct<low: int, high: int>>, grams array<long>")
