@@ -5,6 +5,9 @@ of the same case, separators stay; a card number keeps a valid check digit, an a
 address, a name keeps its title's gender and its script. Equal entities get equal surrogates in every
 document, and different ones different surrogates: those of one format are a keyed permutation of
 that format, and names, which are drawn from syllables, are checked for collisions and drawn again.
+
+A title such as "Dr" or "Frau" announces a person; the whole name after it is replaced, and so is every
+other mention of its words in the same text. People whom a text never names with a title stay.
 """
 
 from __future__ import annotations
@@ -13,7 +16,9 @@ import hashlib
 import hmac
 import re
 import secrets
-from collections.abc import Callable, Iterator
+import unicodedata
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,12 +31,30 @@ DIGITS = "0123456789"
 
 # Titles that announce a person's name, by gender (f, m, or n where the title does not tell).
 TITLES = {
-    "m": ["Mr", "Herr", "Herrn", "Monsieur", "Señor", "Господин"],
-    "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mademoiselle", "Señora", "Señorita", "Госпожа"],
-    "n": ["Dr", "Prof"],
+    "m": ["Mr", "Sir", "Herr", "Herrn", "Monsieur", "monsieur", "Señor", "señor", "Господин", "господин"],
+    "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "madame", "Mme", "Mademoiselle", "mademoiselle", "Mlle", "Señora", "señora",
+          "Señorita", "señorita", "Госпожа", "госпожа"],
+    "n": ["Dr", "Prof", "Mx", "Doctor", "Professor"],
 }
 _GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
 
+# Small words inside names, which stay. The second group stands only right after a title or another
+# of them: after a name it more often starts a new phrase ("Herr Weber den Brief").
+PARTICLES = ["van", "von", "de", "del", "della", "di", "da", "du", "dos", "bin", "ibn", "af", "av"]
+INNER_PARTICLES = ["der", "den", "dem", "la", "las", "le", "los", "el", "al", "ter", "ten", "zu", "zur", "zum"]
+# Additions after a name, which stay.
+SUFFIXES = ["Jr", "Sr", "II", "III", "IV"]
+# Words that start a sentence. They end a name, and are no later mention of somebody called so.
+SENTENCE_WORDS = """
+    A An And As At But By For From He Her His How I If In Is It Its My No Not Now On Or Our She So That The Their Then There
+    These They This To We What When Where While Who Why With Yes You Your
+    Aber Als Am Auch Auf Aus Bei Da Das Dann Der Die Dies Diese Ein Eine Er Es Für Hat Ich Ihr Im Ist Mit Nach Nun Sein Sie Und
+    Von Vor War Was Wenn Wer Wie Wir Zu
+    Au Avec Ce Ces Cette Dans De Des Du Elle Elles En Et Il Ils Je La Le Les Mais Nous On Ou Par Pour Qui Sa Se Si Son Sur Un
+    Une Vous Al Con Cuando Del El Ella Ellos Esta Este Los Las Lo Para Pero Por Que Se Su Una Y Yo
+    А Без В Во Вы Для Его Если Её И Из К Как Когда Мы На Не Но Он Она Они От По С Со Так Там То Ты У Что Это Я
+""".split()
+
 # First names for surrogates by script and gender.
 FIRST_NAMES = {
     ("latin", "m"): ["Adam", "Bruno", "Daniel", "Emil", "Felix", "Hugo", "Leon", "Martin", "Oscar", "Paul", "Simon", "Victor"],
@@ -41,34 +64,57 @@ FIRST_NAMES = {
     ("cyrillic", "f"): ["Анна", "Вера", "Ирина", "Мария", "Нина", "Ольга"],
     ("cyrillic", "n"): ["Саша", "Женя", "Валя"],
 }
+# Letters that stand for each other as initials, by script.
+INITIALS = {"latin": LOWER, "cyrillic": "абвгдежзиклмнопрстуфхцчшэюя"}
 # Consonants and vowels of surrogate family names by script.
 SYLLABLES = {"latin": ("bdfgklmnprstvz", "aeiou"), "cyrillic": ("бвгдзклмнпрст", "аеиоу")}
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+# What may stand between two digits of a phone number.
+_GAP = r"(?: ?\(|\)[ ./-]?|[ ./\xa0\u202f-])?"
+_PHONES = [
+    rf"(?:\+|\b00)[1-9](?:{_GAP}\d){{7,14}}",  # with a country code
+    rf"(?!\d\d[./-]\d\d[./-]\d{{4}}(?!\d))\(?0[1-9](?:{_GAP}\d){{7,11}}",  # with a leading zero, but no date
+    r"(?:[18][ .-])?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-](?:\d{3,4}|\d\d[ .-]\d\d)",
+    r"\d{2,3}(?:[ .]\d\d){3,4}",
+]
+
+_UPPER = "[" + "".join(c for c in map(chr, range(0x2000)) if c.isupper()) + "]"
+_LETTER = r"[^\W\d_][\u0300-\u036f]*"
+_SPACE = r"[ \t\xa0\u202f]+"
+# A word of a name: Müller, O'Brien, d'Arc, Weber-Klein, J., J.-P.; a possessive 's is not part of it.
+_NAME_WORD = (rf"(?:{_UPPER}\.(?:-?{_UPPER}\.)*|(?:[dl]['’])?{_UPPER}[\u0300-\u036f]*(?:{_LETTER})*"
+              rf"(?:['’-](?!s\b)(?:{_LETTER})+)*)")
+_TITLE = r"\b(?:" + "|".join(sorted(_GENDER, key=len, reverse=True)) + r")\b\.?"
+_NO_NAME = r"(?!(?:" + "|".join([*SENTENCE_WORDS, *_GENDER]) + r")\b(?!\.?['’-]|\.[ -]))"
+_PARTICLE, _INNER = "|".join(PARTICLES), "|".join(PARTICLES + INNER_PARTICLES)
+_PERSON = (rf"(?P<titles>{_TITLE}(?:\s+(?:{_TITLE}|(?:med|phil|jur|rer|nat|h|c|Ing|ing)\.))*\s+)"
+           rf"(?P<name>(?:(?:{_INNER}){_SPACE})*{_NAME_WORD}"
+           rf"(?:{_SPACE}(?:(?:{_PARTICLE}){_SPACE}(?:(?:{_INNER}){_SPACE})*)?{_NO_NAME}{_NAME_WORD})*)")
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ip": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\d]|\.\d)",
-    "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w])|(?<![\w+])\+\d{8,15}(?!\w)",
+    "card": r"(?<![\w.-])(?!00[1-9])\d(?:[ -]?\d){12,18}(?![\w-])",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "person": r"\b(?P<title>" + "|".join(sorted(_GENDER, key=len, reverse=True)) +
-              r")(?P<dot>\.?) (?P<name>[^\W\d_a-z][^\W\d_]+(?: [^\W\d_a-zà-ÿа-я][^\W\d_]+)?)",
+    "phone": r"(?<![\w+])(?<!\d[.,:/-])(?:" + "|".join(_PHONES) + r")(?!\w)",
+    "person": _PERSON,
 }
 _ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
-# No entity crosses a line, and only lines with one of these can hold one.
-_HINT = re.compile(r"[0-9@]|\b(?:" + "|".join(_GENDER) + r")\b")
+_ENTITY_OR_WORD = re.compile(rf"{_ENTITY.pattern}|(?<!\w)(?P<word>{_NAME_WORD})")
+_TITLED = re.compile(_PERSON)
+# A single name within a word, without the hyphens and dots around it.
+_ATOM = re.compile(rf"(?:{_LETTER})+(?:['’](?:{_LETTER})+)*")
 _DIGIT_OR_AT = re.compile(r"[0-9@]")
+_KEPT = frozenset(PARTICLES + INNER_PARTICLES + SUFFIXES)
+_NEVER_BARE = frozenset(word.lower() for word in SENTENCE_WORDS)
 
 
-def _is_titled(text: str) -> bool:
-    return any(title in text for title in _GENDER)
-
-
-def hinted_lines(text: str) -> Iterator[tuple[int, str]]:
-    """The lines that may hold an entity, with their numbers."""
-    hint = _HINT if _is_titled(text) else _DIGIT_OR_AT
-    return ((i, line) for i, line in enumerate(text.split("\n")) if hint.search(line))
+def hinted_lines(text: str, names: Iterable[str] = ()) -> Iterator[tuple[int, str]]:
+    """The lines that may hold an entity or one of the names, with their numbers."""
+    hint = re.compile("|".join([_DIGIT_OR_AT.pattern, *map(re.escape, names)]))
+    return ((i, line) for i, line in enumerate(text.split("\n")) if hint.search(_folded(line) if names else line))
 
 
 def _number(key: bytes, *parts: object) -> int:
@@ -138,66 +184,128 @@ def _email(key: bytes, text: str) -> str:
     return new.upper() if text.isupper() else new
 
 
-def _person(key: bytes, name: str, gender: str, draw: int) -> str:
-    """First and family names are replaced each for itself, so "Ms Ada Byron" and "Ms Byron" agree."""
-    script = "cyrillic" if re.match("[А-Яа-яЁё]", name) else "latin"
-    parts = name.split(" ")
+class Name(NamedTuple):
+    """One name of a person: a given name with the gender of the title, a family name, or an initial."""
+
+    role: str
+    word: str
+    gender: str = "n"
+
+
+def _folded(atom: str) -> str:
+    return unicodedata.normalize("NFC", atom).lower().replace("’", "'")
+
+
+def name_parts(match: re.Match) -> dict[str, Name]:
+    """The names of one titled person by their folded form.
+
+    The first of several words is a given name and the others are family names, so that "Señor Juan
+    García López" and "Señor García" agree.
+    """
+    genders = {_GENDER[title] for title in re.findall(r"\w+", match["titles"]) if title in _GENDER} - {"n"}
+    gender = genders.pop() if len(genders) == 1 else "n"
+    words = [atoms for word in re.split(_SPACE, match["name"])
+             if (atoms := [a for a in _ATOM.findall(word) if a not in _KEPT])]
+    parts: dict[str, Name] = {}
+    for i, atoms in enumerate(words):
+        for atom in map(_folded, atoms):
+            role = "initial" if len(atom) == 1 else "given" if i == 0 and len(words) > 1 else "family"
+            parts.setdefault(atom, Name(role, atom, gender if role == "given" else "n"))
+    return parts
+
+
+def people(text: str) -> list[dict[str, Name]]:
+    """The titled persons of a text, those with most names first."""
+    if not any(title in text for title in _GENDER):
+        return []
+    return sorted((name_parts(m) for m in _TITLED.finditer(text)), key=len, reverse=True)
+
+
+def new_name(key: bytes, name: Name, draws: dict[str, int]) -> str:
+    """The surrogate of one name, in lower case."""
+    script = "cyrillic" if re.match("[а-яё]", name.word) else "latin"
+    if name.role == "initial":
+        letters = INITIALS[script]
+        at = letters.find(unicodedata.normalize("NFD", name.word)[0])
+        return letters[permute(key, at if at >= 0 else ord(name.word) % len(letters), len(letters), "initial")]
+    if name.role == "given":
+        firsts = FIRST_NAMES[script, name.gender]
+        return firsts[_number(key, "first", name.word, name.gender) % len(firsts)].lower()
     consonants, vowels = SYLLABLES[script]
-    seed, family = _number(key, "family", parts[-1].lower(), draw), ""
+    seed, family = _number(key, "family", name.word, draws.get(name.word, 0)), ""
     for _ in range(5):
         seed, c = divmod(seed, len(consonants))
         seed, v = divmod(seed, len(vowels))
         family += consonants[c] + vowels[v]
-    names = [family.capitalize()]
-    if len(parts) > 1:
-        firsts = FIRST_NAMES[script, gender]
-        names.insert(0, firsts[_number(key, "first", parts[0].lower(), gender) % len(firsts)])
-    return " ".join(n.upper() if name.isupper() else n for n in names)
-
-
-def replace_match(key: bytes, match: re.Match, draws: dict[str, int]) -> tuple[str, str, str, str]:
-    """(kind, identity, surrogate identity, new text) of one detected entity."""
-    kind, text = match.lastgroup if match.lastgroup in PATTERNS else "person", match.group()
-    if kind == "person":
-        title, name = match["title"], match["name"]
-        identity = name.split(" ")[-1].lower()
-        new = _person(key, name, _GENDER[title], draws.get(identity, 0))
-        return kind, identity, new.split(" ")[-1].lower(), f"{title}{match['dot']} {new}"
-    if kind == "email":
-        new = _email(key, text)
-        return kind, text.lower(), new.lower(), new
-    change: Callable[[bytes, str], str] = {"card": _card, "ip": _address}.get(kind, lambda k, t: reshape(k, t, kind))
-    new = change(key, text)
-    return kind, text, new, new
+    return family
+
+
+def replace_names(key: bytes, text: str, names: dict[str, Name], draws: dict[str, int]) -> str:
+    """Replace the given names in a text, and keep all else."""
+    def swap(match: re.Match) -> str:
+        atom = match.group()
+        name = None if atom in _KEPT else names.get(_folded(atom))
+        if name is None:
+            return atom
+        new = new_name(key, name, draws)
+        return new.upper() if atom.isupper() else new.capitalize()
+
+    return _ATOM.sub(swap, text)
+
+
+def replace_entity(key: bytes, kind: str, text: str) -> str:
+    """The surrogate of an entity other than a person."""
+    change: Callable[[bytes, str], str] = {"card": _card, "ip": _address, "email": _email}.get(kind, lambda k, t: reshape(k, t, kind))
+    return change(key, text)
 
 
 def pseudonymise_text(key: bytes, text: str, draws: dict[str, int]) -> tuple[str, list[str]]:
-    """The text with surrogates, and the kinds of the entities replaced."""
+    """The text with surrogates, and the kinds of the entities replaced.
+
+    Where a title announces a person, every other mention of the person's names in the text is
+    replaced too.
+    """
     kinds: list[str] = []
+    known: dict[str, Name] = {}
+    for parts in people(text):
+        known = parts | known
 
     def swap(match: re.Match) -> str:
-        kind, _, _, new = replace_match(key, match, draws)
+        kind = next(k for k in (*PATTERNS, "word") if match.re.groupindex.get(k) and match[k] is not None)
+        if kind == "person":
+            parts = name_parts(match)
+            new = match["titles"] + replace_names(key, match["name"], parts if len(parts) > 1 else known, draws)
+        elif kind == "word":
+            mentioned = {a: known[a] for a in map(_folded, _ATOM.findall(match.group()))
+                         if a in known and len(a) > 1 and a not in _NEVER_BARE}
+            if not mentioned:
+                return match.group()
+            kind, new = "person", replace_names(key, match.group(), mentioned, draws)
+        else:
+            new = replace_entity(key, kind, match.group())
         kinds.append(kind)
         return new
 
+    entity = _ENTITY_OR_WORD if known else _ENTITY
+    if known and any("\n" in m["titles"] for m in _TITLED.finditer(text)):
+        return entity.sub(swap, text), kinds
     lines = None
-    for i, line in hinted_lines(text):
+    for i, line in hinted_lines(text, known):
         lines = lines or text.split("\n")
-        lines[i] = _ENTITY.sub(swap, line)
+        lines[i] = entity.sub(swap, line)
     return "\n".join(lines) if lines else text, kinds
 
 
 def colliding_names(docs: DataFrame, key: bytes, draws: dict[str, int]) -> list[str]:
-    """Names whose surrogate another name also has, or is itself a name in the corpus.
+    """Family names whose surrogate another name also has, or is itself a name in the corpus.
 
-    Both the names and their surrogates are compared as keyed digests, once per distinct name. The
-    smallest digest of each collision keeps its surrogate.
+    The smallest name of each collision keeps its surrogate.
     """
     def names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = {replace_match(key, m, draws)[1:3] for text in batch["text"] if text and _is_titled(text)
-                     for _, line in hinted_lines(text) for m in _ENTITY.finditer(line) if m["person"]}
-            yield pd.DataFrame(sorted(found), columns=["name", "surrogate"])
+            found = {name for text in batch["text"] if text for parts in people(text) for name in parts.values()
+                     if name.role == "family"}
+            yield pd.DataFrame([(name.word, new_name(key, name, draws)) for name in sorted(found)], columns=["name", "surrogate"])
 
     pairs = docs.select("text").mapInPandas(names, "name string, surrogate string").distinct()
     claims = pairs.select(F.col("surrogate").alias("value"), "name", F.lit(1).alias("rank")).unionByName(

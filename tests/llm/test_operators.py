@@ -141,6 +141,17 @@ def test_surrogates_keep_form_and_identity(make_docs):
     assert len({surrogates.permute(b"k", i, 1000) for i in range(1000)}) == 1000
 
 
+def test_surrogates_cover_whole_names_and_phone_groupings(make_docs):
+    texts = ["Mr Hans Peter Müller met Dr. J. Smith.", "Mr O'Brien, Prof. Dr. Müller and Frau von der Leyen-Klein", "Ms Ada Byron wrote.\nHe likes Byron's work, and Ada.",
+             "+33 1 23 45 67 89", "+49 30 12345678", "01 23 45 67 89", "030 12345678", "8 (495) 123-45-67", "+44 (0)20 7946 0958", "on 01.02.2024 10:30"]
+    rows = _rows(surrogates.pseudonymise(make_docs(texts), b"key"))
+    found = [rows[i]["text"] for i in range(len(texts))]
+    assert not re.search("Hans|Peter|Müller|J[.]|Smith|Brien|Leyen|Klein|Ada|Byron", " ".join(found))
+    assert re.search(r"(\w+) met", found[0])[1] == re.search(r"Prof[.] Dr[.] (\w+)", found[1])[1]
+    assert re.fullmatch(r"Ms (\w+) (\w+) wrote[.]\nHe likes \2's work, and \1[.]", found[2])
+    assert all(rows[i]["replaced"] == ["phone"] for i in range(3, 9)) and found[9] == texts[9]
+
+
 def test_passages_match_brute_force(spark, make_docs):
     rng = random.Random(7)
     words = ["of", "the", "a", "to", "é", "in", "b2"]
