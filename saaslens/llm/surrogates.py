@@ -18,13 +18,14 @@ import re
 import secrets
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saaslens.llm.common import documents
+from saaslens.llm.common import documents, settle
 
 LOWER = "abcdefghijklmnopqrstuvwxyz"
 DIGITS = "0123456789"
@@ -55,19 +56,13 @@ SENTENCE_WORDS = """
     А Без В Во Вы Для Его Если Её И Из К Как Когда Мы На Не Но Он Она Они От По С Со Так Там То Ты У Что Это Я
 """.split()
 
-# First names for surrogates by script and gender.
-FIRST_NAMES = {
-    ("latin", "m"): ["Adam", "Bruno", "Daniel", "Emil", "Felix", "Hugo", "Leon", "Martin", "Oscar", "Paul", "Simon", "Victor"],
-    ("latin", "f"): ["Alice", "Clara", "Diana", "Emma", "Helena", "Irene", "Julia", "Laura", "Marta", "Nora", "Sofia", "Vera"],
-    ("latin", "n"): ["Alex", "Andrea", "Charlie", "Kim", "Luca", "Noel", "Robin", "Sascha"],
-    ("cyrillic", "m"): ["Антон", "Борис", "Виктор", "Иван", "Олег", "Павел"],
-    ("cyrillic", "f"): ["Анна", "Вера", "Ирина", "Мария", "Нина", "Ольга"],
-    ("cyrillic", "n"): ["Саша", "Женя", "Валя"],
-}
+# Endings of surrogate given names by script and gender.
+ENDINGS = {"latin": {"m": "or", "f": "a", "n": "i"}, "cyrillic": {"m": "ор", "f": "а", "n": "и"}}
 # Letters that stand for each other as initials, by script.
 INITIALS = {"latin": LOWER, "cyrillic": "абвгдежзиклмнопрстуфхцчшэюя"}
-# Consonants and vowels of surrogate family names by script.
+# Consonants and vowels of surrogate names by script.
 SYLLABLES = {"latin": ("bdfgklmnprstvz", "aeiou"), "cyrillic": ("бвгдзклмнпрст", "аеиоу")}
+VOWELS = "aeiouаеиоуэюя"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 # What may stand between two digits of a phone number.
@@ -185,11 +180,21 @@ def _email(key: bytes, text: str) -> str:
 
 
 class Name(NamedTuple):
-    """One name of a person: a given name with the gender of the title, a family name, or an initial."""
+    """One name of a person: a family name, an initial, or a given name with its gender and family name."""
 
     role: str
     word: str
     gender: str = "n"
+    family: str = ""
+
+
+@dataclass
+class Settled:
+    """What the names of a whole corpus decide: which are drawn again, and how often, by (role, word);
+    and the gender of people whose titles differ, by (given name, family name)."""
+
+    draws: dict[tuple[str, str], int] = field(default_factory=dict)
+    genders: dict[tuple[str, str], str] = field(default_factory=dict)
 
 
 def _folded(atom: str) -> str:
@@ -209,8 +214,13 @@ def name_parts(match: re.Match) -> dict[str, Name]:
     parts: dict[str, Name] = {}
     for i, atoms in enumerate(words):
         for atom in map(_folded, atoms):
-            role = "initial" if len(atom) == 1 else "given" if i == 0 and len(words) > 1 else "family"
-            parts.setdefault(atom, Name(role, atom, gender if role == "given" else "n"))
+            if len(atom) == 1:
+                name = Name("initial", atom)
+            elif i == 0 and len(words) > 1:
+                name = Name("given", atom, gender, _folded(words[-1][-1]))
+            else:
+                name = Name("family", atom)
+            parts.setdefault(atom, name)
     return parts
 
 
@@ -221,33 +231,43 @@ def people(text: str) -> list[dict[str, Name]]:
     return sorted((name_parts(m) for m in _TITLED.finditer(text)), key=len, reverse=True)
 
 
-def new_name(key: bytes, name: Name, draws: dict[str, int]) -> str:
-    """The surrogate of one name, in lower case."""
-    script = "cyrillic" if re.match("[а-яё]", name.word) else "latin"
-    if name.role == "initial":
-        letters = INITIALS[script]
-        at = letters.find(unicodedata.normalize("NFD", name.word)[0])
-        return letters[permute(key, at if at >= 0 else ord(name.word) % len(letters), len(letters), "initial")]
-    if name.role == "given":
-        firsts = FIRST_NAMES[script, name.gender]
-        return firsts[_number(key, "first", name.word, name.gender) % len(firsts)].lower()
+def _syllables(seed: int, count: int, script: str) -> list[str]:
     consonants, vowels = SYLLABLES[script]
-    seed, family = _number(key, "family", name.word, draws.get(name.word, 0)), ""
-    for _ in range(5):
+    out = []
+    for _ in range(count):
         seed, c = divmod(seed, len(consonants))
         seed, v = divmod(seed, len(vowels))
-        family += consonants[c] + vowels[v]
-    return family
+        out.append(consonants[c] + vowels[v])
+    return out
+
+
+def new_name(key: bytes, name: Name, settled: Settled) -> str:
+    """The surrogate of one name, in lower case.
+
+    A given name begins with the surrogate of its initial, so "J. Smith" and "John Smith" agree.
+    """
+    script = "cyrillic" if re.match("[а-яё]", name.word) else "latin"
+    draw = settled.draws.get((name.role, name.word), 0)
+    if name.role == "family":
+        return "".join(_syllables(_number(key, "family", name.word, draw), 5, script))
+    letters = INITIALS[script]
+    at = letters.find(unicodedata.normalize("NFD", name.word)[0])
+    initial = letters[permute(key, at if at >= 0 else ord(name.word[0]) % len(letters), len(letters), "initial")]
+    if name.role == "initial":
+        return initial
+    stem = "".join(_syllables(_number(key, "given", name.word, draw), 4, script))[:-1]
+    gender = settled.genders.get((name.word, name.family), name.gender)
+    return initial + (stem if initial in VOWELS else stem[1:]) + ENDINGS[script][gender]
 
 
-def replace_names(key: bytes, text: str, names: dict[str, Name], draws: dict[str, int]) -> str:
+def replace_names(key: bytes, text: str, names: dict[str, Name], settled: Settled) -> str:
     """Replace the given names in a text, and keep all else."""
     def swap(match: re.Match) -> str:
         atom = match.group()
         name = None if atom in _KEPT else names.get(_folded(atom))
         if name is None:
             return atom
-        new = new_name(key, name, draws)
+        new = new_name(key, name, settled)
         return new.upper() if atom.isupper() else new.capitalize()
 
     return _ATOM.sub(swap, text)
@@ -259,7 +279,7 @@ def replace_entity(key: bytes, kind: str, text: str) -> str:
     return change(key, text)
 
 
-def pseudonymise_text(key: bytes, text: str, draws: dict[str, int]) -> tuple[str, list[str]]:
+def pseudonymise_text(key: bytes, text: str, settled: Settled) -> tuple[str, list[str]]:
     """The text with surrogates, and the kinds of the entities replaced.
 
     Where a title announces a person, every other mention of the person's names in the text is
@@ -274,13 +294,13 @@ def pseudonymise_text(key: bytes, text: str, draws: dict[str, int]) -> tuple[str
         kind = next(k for k in (*PATTERNS, "word") if match.re.groupindex.get(k) and match[k] is not None)
         if kind == "person":
             parts = name_parts(match)
-            new = match["titles"] + replace_names(key, match["name"], parts if len(parts) > 1 else known, draws)
+            new = match["titles"] + replace_names(key, match["name"], parts if len(parts) > 1 else known, settled)
         elif kind == "word":
             mentioned = {a: known[a] for a in map(_folded, _ATOM.findall(match.group()))
                          if a in known and len(a) > 1 and a not in _NEVER_BARE}
             if not mentioned:
                 return match.group()
-            kind, new = "person", replace_names(key, match.group(), mentioned, draws)
+            kind, new = "person", replace_names(key, match.group(), mentioned, settled)
         else:
             new = replace_entity(key, kind, match.group())
         kinds.append(kind)
@@ -296,23 +316,43 @@ def pseudonymise_text(key: bytes, text: str, draws: dict[str, int]) -> tuple[str
     return "\n".join(lines) if lines else text, kinds
 
 
-def colliding_names(docs: DataFrame, key: bytes, draws: dict[str, int]) -> list[str]:
-    """Family names whose surrogate another name also has, or is itself a name in the corpus.
+def corpus_names(docs: DataFrame) -> DataFrame:
+    """The distinct given and family names of all titled persons."""
+    def names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = {name for text in batch["text"] if text for parts in people(text) for name in parts.values()
+                     if name.role != "initial"}
+            yield pd.DataFrame(sorted(found), columns=Name._fields)
+
+    return docs.select("text").mapInPandas(names, "role string, word string, gender string, family string").distinct()
+
 
+def differing_genders(names: DataFrame) -> dict[tuple[str, str], str]:
+    """One gender for each person whose titles differ: "Dr" yields to "Ms", and "Mr" with "Ms" gives neither."""
+    told = F.array_remove(F.collect_set("gender"), "n")
+    people_of_many = (names.where("role = 'given'").groupBy("word", "family")
+                      .agg(F.count_distinct("gender").alias("n"), told.alias("told")).where("n > 1"))
+    return {(row["word"], row["family"]): row["told"][0] if len(row["told"]) == 1 else "n" for row in people_of_many.collect()}
+
+
+def colliding_names(names: DataFrame, key: bytes, settled: Settled) -> list[tuple[str, str]]:
+    """Names (role, word) whose surrogate another name of that role also has, or is itself such a name.
+
+    Without such names, two people agree in their full surrogates only if they do in their full names.
     The smallest name of each collision keeps its surrogate.
     """
-    def names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def surrogates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = {name for text in batch["text"] if text for parts in people(text) for name in parts.values()
-                     if name.role == "family"}
-            yield pd.DataFrame([(name.word, new_name(key, name, draws)) for name in sorted(found)], columns=["name", "surrogate"])
+            yield pd.DataFrame([(role, word, new_name(key, Name(role, word, gender), settled))
+                                for role, word in zip(batch["role"], batch["word"])
+                                for gender in ("mfn" if role == "given" else "n")], columns=["role", "name", "value"])
 
-    pairs = docs.select("text").mapInPandas(names, "name string, surrogate string").distinct()
-    claims = pairs.select(F.col("surrogate").alias("value"), "name", F.lit(1).alias("rank")).unionByName(
-        pairs.select(F.col("name").alias("value"), "name", F.lit(0).alias("rank")))
-    owners = claims.groupBy("value").agg(F.min(F.struct("rank", "name")).alias("owner"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return [row["name"] for row in claims.join(owners, "value").where("rank = 1 and name != owner.name or rank = 1 and owner.rank = 0")
-            .select("name").distinct().collect()]
+    words = names.select("role", "word").distinct()
+    claims = words.mapInPandas(surrogates, "role string, name string, value string").withColumn("rank", F.lit(1)).unionByName(
+        words.select("role", F.col("word").alias("name"), F.col("word").alias("value"), F.lit(0).alias("rank")))
+    owners = claims.groupBy("role", "value").agg(F.min(F.struct("rank", "name")).alias("owner"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    again = claims.join(owners, ["role", "value"]).where("rank = 1 and (name != owner.name or owner.rank = 0)")
+    return [(row["role"], row["name"]) for row in again.select("role", "name").distinct().collect()]
 
 
 def pseudonymise(docs: DataFrame, key: bytes | None = None, max_draws: int = 20) -> DataFrame:
@@ -320,24 +360,26 @@ def pseudonymise(docs: DataFrame, key: bytes | None = None, max_draws: int = 20)
 
     ``key`` decides all surrogates; keep it secret, and pass the same one to keep them equal between
     runs. By default every call draws a new key. Names are drawn again until none collides; a surrogate
-    family name is one of 1.6 billion, so the names drawn again, the only ones gathered, are few.
+    family name is one of 1.6 billion and a given name one of 343,000 or more per initial, so the names
+    drawn again are few. Only they and the people whose titles differ in gender are gathered.
 
     A null text stays null with nothing replaced; texts without personal data stay as they are; other
     columns stay, but an existing ``replaced`` is overwritten.
     """
     key = key or secrets.token_bytes(32)
-    draws: dict[str, int] = {}
+    names = settle(corpus_names(docs), "person-names")
+    settled = Settled(genders=differing_genders(names))
     for draw in range(1, max_draws):
-        again = colliding_names(docs, key, draws)
+        again = colliding_names(names, key, settled)
         if not again:
             break
-        draws |= dict.fromkeys(again, draw)
+        settled.draws |= dict.fromkeys(again, draw)
     else:
         raise RuntimeError("surrogate names still collide")
 
     @F.pandas_udf("text string, kinds array<string>")
     def swap(texts: pd.Series) -> pd.DataFrame:
-        rows = [(None, []) if text is None else pseudonymise_text(key, text, draws) for text in texts]
+        rows = [(None, []) if text is None else pseudonymise_text(key, text, settled) for text in texts]
         return pd.DataFrame(rows, columns=["text", "kinds"])
 
     return _unpack(docs, swap.asNondeterministic()(F.col("text")))

@@ -152,6 +152,15 @@ def test_surrogates_cover_whole_names_and_phone_groupings(make_docs):
     assert all(rows[i]["replaced"] == ["phone"] for i in range(3, 9)) and found[9] == texts[9]
 
 
+def test_different_people_get_different_surrogates(make_docs):
+    firsts = [a + b for a in ("Al", "Ber", "Cor", "Dan", "El") for b in ("an", "do", "fin", "mar", "ton", "vin")]
+    texts = [f"Mr {first} Smith" for first in firsts] + ["Dr Ada Byron", "Ms Ada Byron", "Dr A. Byron"]
+    rows = _rows(surrogates.pseudonymise(make_docs(texts), b"key"))
+    assert len({rows[i]["text"] for i in range(30)}) == 30
+    ada, again, short = (rows[i]["text"].split(" ")[1:] for i in range(30, 33))
+    assert ada == again and ada[0].endswith("a") and short == [ada[0][0] + ".", ada[1]]
+
+
 def test_passages_match_brute_force(spark, make_docs):
     rng = random.Random(7)
     words = ["of", "the", "a", "to", "é", "in", "b2"]
