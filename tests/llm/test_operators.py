@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from saaslens.llm import (decontamination, language_mixture, line_dedup, near_vectors, ngram_join, secret_scan, sharding,
                           source_mixture, surrogates, warc)
@@ -119,14 +120,19 @@ def test_secret_field_adds_spans_beyond_patterns(make_docs):
 def test_shards_are_contiguous_and_even(make_docs):
     rng = random.Random(6)
     texts = ODD + ["é" * rng.randint(0, 300) for _ in range(500)]
-    rows = sorted(sharding.shard_by_bytes(make_docs(texts), n_shards=7).collect())
-    assert [r["size"] for r in rows] == [len((t or "").encode()) + 16 for t in texts]
-    assert [r["text_crc32"] for r in rows] == [zlib.crc32((t or "").encode()) for t in texts]
+    docs = make_docs(texts)
+    sharded = sharding.shard_by_bytes(docs, n_shards=7)
+    assert sharded.columns == [c for c in docs.columns if c != "shard"] + ["shard", "slot"]
+    rows = sorted(sharded.withColumn("bytes", sharding.record_bytes(F.col("text")))
+                  .withColumn("crc32", sharding.text_checksum(F.col("text"))).collect(), key=lambda r: r["doc_id"])
+    assert [(r["text"], r["source"], r["size"]) for r in rows] == [(t, "s", "x") for t in texts]
+    assert [r["bytes"] for r in rows] == [len((t or "").encode()) + 16 for t in texts]
+    assert [r["crc32"] for r in rows] == [zlib.crc32((t or "").encode()) for t in texts]
     assert [r["shard"] for r in rows] == sorted(r["shard"] for r in rows)
     for shard in range(7):
         mine = [r for r in rows if r["shard"] == shard]
         assert [r["slot"] for r in mine] == list(range(len(mine)))
-        assert abs(sum(r["size"] for r in mine) - sum(r["size"] for r in rows) / 7) <= 616
+        assert abs(sum(r["bytes"] for r in mine) - sum(r["bytes"] for r in rows) / 7) <= 616
 
 
 def test_surrogates_keep_form_and_identity(make_docs):
