@@ -117,6 +117,21 @@ def test_secret_field_adds_spans_beyond_patterns(make_docs):
     assert secret_scan.known_secrets('é API_KEY: "abcdef" token=abc')[0] == ("assign", 2, 18)
 
 
+def test_secret_field_finds_short_secrets_and_keys_without_digits(make_docs):
+    rng = random.Random(15)
+
+    def mixed(letters="bcdfghjkmnpqrstvwxz", n=6):
+        return "".join(rng.choice(letters) for _ in range(n))
+    texts = [f"my password: {mixed()}{rng.randint(10, 99)}{mixed(n=1)} works" for _ in range(150)]
+    texts += [f"the token = {mixed('bcdfghjkBCDFGHJK', 30)} works" for _ in range(150)]
+    texts += [_prose(rng, "my the house pwd is works key water of 12 2024 and".split(), 12) for _ in range(300)]
+    model = secret_scan.train(make_docs(texts))
+    for secret in ("huntrs42x", "kdGhBfCjKbHdFgJcBkDhGfCbJdKgHc"):
+        text = f"my pwd is {secret} works"
+        assert secret_scan.find_secrets(text, model) == [("learned", 10, 10 + len(secret))]
+    assert not secret_scan.find_secrets("my house is of water and works", model)
+
+
 def test_shards_are_contiguous_and_even(make_docs):
     rng = random.Random(6)
     texts = ODD + ["é" * rng.randint(0, 300) for _ in range(500)]
