@@ -69,11 +69,12 @@ class LanguageModel:
         weights = np.ones(1)
         mixed = likelihood[:, chosen[0]]
         cost = penalty * np.log(n + 1)
-        while len(chosen) < len(self.languages):
+        failed: list[int] = []
+        while len(chosen) + len(failed) < len(self.languages):
             # The log-likelihood is concave in the proportions, so its slope towards a language
             # bounds what that language can add.
             bound = (likelihood / mixed[:, None]).sum(axis=0) - n
-            bound[chosen] = -np.inf
+            bound[chosen + failed] = -np.inf
             best = int(bound.argmax())
             if bound[best] <= cost:
                 break
@@ -81,8 +82,10 @@ class LanguageModel:
             trial_weights = _fit(trial, np.append(weights * 0.8, 0.2), rounds)
             trial_mixed = trial @ trial_weights
             if np.log(trial_mixed / mixed).sum() <= cost:
-                break
-            chosen, weights, mixed = [*chosen, best], trial_weights, trial_mixed
+                # One rare n-gram can raise the bound of a language that adds little; others may add more.
+                failed.append(best)
+                continue
+            chosen, weights, mixed, failed = [*chosen, best], trial_weights, trial_mixed, []
         order = sorted(range(len(chosen)), key=lambda i: (-weights[i], self.languages[chosen[i]]))
         return {self.languages[chosen[i]]: float(weights[i]) for i in order}
 

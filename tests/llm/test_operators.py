@@ -220,6 +220,17 @@ def test_languages_and_mixtures(make_docs):
     assert [odd[i]["language"]["lang_pred"] for i in (0, 1, 2, 6)] == ["und"] * 4
 
 
+def test_second_language_is_found_behind_a_misleading_one():
+    text = "the quick brown fox jumps over a lazy dog while seven wizards mix big potions"
+    bins = np.unique(language_mixture.ngram_bins(text))
+    table = np.full((language_mixture.BINS, 3), 1e-9)
+    table[bins, 0] = np.where(np.arange(len(bins)) % 5 < 3, 1e-3, 1e-5)
+    table[bins, 1] = np.where(np.arange(len(bins)) % 5 < 3, 1e-5, 1e-3)
+    table[bins[3], 2] = 1.0
+    model = language_mixture.LanguageModel(["main", "second", "rare"], table)
+    assert set(model.mixture(text, penalty=3)) == {"main", "second"}
+
+
 def test_warc_round_trip(spark, tmp_path):
     big = "".join(random.Random(9).choices("abcdefgh", k=17_000_000))
     pages = [(0, "http://a.example/", "é" * 80), (1, "http://b.example/\r\nx", "é" * 80), (2, None, None), (3, "u", "short"),
