@@ -120,16 +120,17 @@ def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = REVISIT_MIN
     """Write (page_id, url, html) as gzipped WARC files into the new folder ``path``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is
-    stored and the others revisit it. A null html is an empty payload. Rows without a page id, and
-    rows that repeat an id, are stored as full responses. An empty table writes no record.
+    stored and the others revisit it. A null html is an empty payload. Rows without a page id are
+    stored as full responses. Rows that repeat an id count each with its own payload; a revisit holds
+    the digest of the payload it means. An empty table writes no record.
     """
     keyed = pages.select("page_id", F.col("url").cast("string").alias("url"), F.coalesce("html", F.lit("")).alias("html"))
-    digests = settle(keyed.where(F.col("page_id").isNotNull() & (F.octet_length("html") >= min_revisit_bytes))
-                          .select("page_id", F.sha2("html", 256).alias("digest")), "page-digests")
+    keyed = keyed.withColumn("digest", F.when(F.octet_length("html") >= min_revisit_bytes, F.sha2("html", 256)))
+    digests = settle(keyed.where("page_id is not null and digest is not null").select("page_id", "digest"), "page-digests")
     firsts = (digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
               .where("refers_to < last").drop("last"))
-    revisits = digests.join(firsts, "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct()
-    (keyed.join(revisits, "page_id", "left")
+    revisits = digests.join(firsts, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
+    (keyed.join(revisits, ["page_id", "digest"], "left")
           .select(F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page_id"), "url", "html",
                   F.col("refers_to").cast("string").alias("refers_to"))
           .mapInPandas(_encode, "member binary").select(F.col("member").cast("string").alias("value"))

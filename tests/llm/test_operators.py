@@ -248,6 +248,14 @@ def test_warc_round_trip(spark, tmp_path):
             assert row["record_type"] == "response" and bytes(row["payload"]).decode() == (html or "")
 
 
+def test_warc_keeps_both_payloads_of_a_repeated_id(spark, tmp_path):
+    pages = [(0, "a", "x" * 200), (1, "b", "y" * 200), (2, "c", "x" * 200), (2, "c", "y" * 200), (2, "c", "z" * 200)]
+    path = str(tmp_path / "warc")
+    warc.write_warc(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    got = sorted((r["page_id"], r["refers_to"] or "", bytes(r["payload"] or b"")[:1]) for r in warc.read_warc(spark, path).collect())
+    assert got == [("0", "", b"x"), ("1", "", b"y"), ("2", "", b"z"), ("2", "0", b""), ("2", "1", b"")]
+
+
 def test_empty_tables_give_no_rows(spark, make_docs):
     none = make_docs([])
     empty = spark.createDataFrame([], "item_id long, text string")
