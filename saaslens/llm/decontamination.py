@@ -34,6 +34,16 @@ def split_words(text: str | None) -> list[bytes]:
     return text.encode().translate(_WORDS).split() if text else []
 
 
+def word_blocks(text: str | None, block_bytes: int = 1 << 22) -> Iterator[list[bytes]]:
+    """The words of a text in blocks of bounded size, cut between words."""
+    data, start = (text or "").encode().translate(_WORDS), 0
+    while start < len(data):
+        end = data.find(b" ", start + block_bytes)
+        end = len(data) if end < 0 else end
+        yield data[start:end].split()
+        start = end
+
+
 class PassageSearch:
     """Finds every occurrence of the benchmark's word windows in a list of words."""
 

@@ -49,6 +49,13 @@ def text_checksum(text: Column) -> Column:
     return F.crc32(F.coalesce(text, F.lit("")).cast("binary"))
 
 
+def shard_at(position: Column, total: int, n_shards: int) -> Column:
+    """The shard that holds a byte position before ``total``. Whole numbers only: a rounded quotient
+    would put the end of a large corpus into a shard after the last."""
+    scaled = position.cast("decimal(20,0)") * F.lit(n_shards).cast("decimal(10,0)")
+    return F.call_function("div", scaled, F.lit(max(total, 1)).cast("decimal(20,0)")).cast("int")
+
+
 def shard_by_bytes(docs: DataFrame, n_shards: int = 40, overhead: int = RECORD_OVERHEAD) -> DataFrame:
     """Deal the documents to shards: all their columns, with ``shard`` and ``slot`` (the place in the shard).
 
@@ -80,7 +87,7 @@ def shard_by_bytes(docs: DataFrame, n_shards: int = 40, overhead: int = RECORD_O
         "part int, part_bytes long, part_rows long")
     middle = F.col("part_bytes") + F.col("bytes_before") + F.expr("size div 2")
     placed = (numbered.join(F.broadcast(offsets), "part")
-              .withColumn("shard", F.floor(middle.cast("decimal(30,0)") * n_shards / F.lit(max(total, 1))).cast("int"))
+              .withColumn("shard", shard_at(middle, total, n_shards))
               .withColumn("row", F.col("part_rows") + F.col("row_before")))
     starts = placed.groupBy("shard").agg(F.min("row").alias("first_row"))
     return (placed.join(F.broadcast(starts), "shard")
