@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 from saaslens.llm.common import byte_map, documents
 from saaslens.sources.tables import read_table
 
-WINDOW, STRIDE = 32, 16
+WINDOW, STRIDE = 32, 24
 # Length of the character runs, size of the hashed vector table, vector length, units per direction.
 CHARACTERS, VECTORS, WIDTH, UNITS = 4, 1 << 16, 16, 8
 # Documents of each label to train on, and the longest text among them, in bytes.
-SAMPLE_DOCUMENTS, SAMPLE_BYTES = 2000, 1 << 16
+SAMPLE_DOCUMENTS, SAMPLE_BYTES = 1000, 1 << 16
 # Text bytes that are scored together.
 GROUP_BYTES = 1 << 20
 
@@ -125,13 +125,16 @@ class ToxicityNetwork:
             states.append(state)
         return np.stack(states), steps
 
-    def forward(self, vectors: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, tuple]:
+    def gates(self, vectors: np.ndarray) -> list[np.ndarray]:
+        """What each word adds to the gates of both directions."""
+        return [vectors @ self.weights[f"{way}_in"] + self.weights[f"{way}_bias"] for way in ("forward", "backward")]
+
+    def forward(self, gates: list[np.ndarray], windows: np.ndarray) -> tuple[np.ndarray, tuple]:
         """Log odds of every window, and what the way back needs."""
         w, turned = self.weights, windows.T
         filled = turned >= 0
-        gates = [vectors @ w[f"{way}_in"] + w[f"{way}_bias"] for way in ("forward", "backward")]
-        ahead, ahead_steps = self._read(gates[0][turned], filled, w["forward_state"])
-        back, back_steps = self._read(gates[1][turned[::-1]], filled[::-1], w["backward_state"])
+        ahead, ahead_steps = self._read(gates[0].take(turned, axis=0), filled, w["forward_state"])
+        back, back_steps = self._read(gates[1].take(turned[::-1], axis=0), filled[::-1], w["backward_state"])
         states = np.concatenate([ahead, back[::-1]], axis=2)
         scores = np.where(filled, states @ w["attention"], -np.inf)
         shares = np.exp(scores - scores.max(axis=0))
@@ -157,7 +160,7 @@ class ToxicityNetwork:
     def gradients(self, vectors: np.ndarray, windows: np.ndarray, labels: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """Gradients of the mean logistic loss for the weights, and for the word vectors."""
         w = self.weights
-        odds, (states, shares, pooled, ahead_steps, back_steps) = self.forward(vectors, windows)
+        odds, (states, shares, pooled, ahead_steps, back_steps) = self.forward(self.gates(vectors), windows)
         error = ((_sigmoid(odds) - labels) / len(labels)).astype(np.float32)
         out = {"output": pooled.T @ error, "bias": error.sum(keepdims=True)}
         d_pooled = error[:, None] * w["output"]
@@ -196,11 +199,11 @@ class ToxicityNetwork:
         squares[rows] += grad * grad
         self.weights[name][rows] -= rate * grad / np.sqrt(squares[rows])
 
-    def worst_windows(self, words: Words, batch: int = 4096) -> tuple[np.ndarray, np.ndarray]:
+    def worst_windows(self, words: Words, batch: int = 1024) -> tuple[np.ndarray, np.ndarray]:
         """The highest log odds of each text, and the words of that window."""
         windows, owner = words.windows()
-        vectors = self.word_vectors(words)
-        odds = np.concatenate([self.forward(vectors, windows[i:i + batch])[0] for i in range(0, len(windows), batch)])
+        gates = self.gates(self.word_vectors(words))
+        odds = np.concatenate([self.forward(gates, windows[i:i + batch])[0] for i in range(0, len(windows), batch)])
         order = np.lexsort((odds, owner))
         last = np.flatnonzero(np.append(np.diff(owner[order]), 1))
         return odds[order][last], windows[order[last]]
@@ -212,7 +215,7 @@ class ToxicityNetwork:
         return _sigmoid(self.scale * self.worst_windows(Words.of(texts))[0].astype(float) + self.shift)
 
 
-def fit(texts: list[bytes], labels: np.ndarray, share: float, rounds: int = 12, seed: int = 7) -> ToxicityNetwork:
+def fit(texts: list[bytes], labels: np.ndarray, share: float, rounds: int = 7, seed: int = 7) -> ToxicityNetwork:
     """Train on labelled texts; ``share`` is the share of label 1 among all labelled documents.
 
     A fifth of the texts is kept aside to set the line from odds to probabilities.
@@ -230,7 +233,7 @@ def fit(texts: list[bytes], labels: np.ndarray, share: float, rounds: int = 12,
             # Of a toxic text only the worst window need be toxic; of the others none may be.
             windows = np.concatenate([model.worst_windows(words)[1], windows[expected == 0]])
             expected = np.concatenate([truth, expected[expected == 0]])
-        for batch in np.array_split(rng.permutation(len(expected)), max(1, len(expected) // 128)):
+        for batch in np.array_split(rng.permutation(len(expected)), max(min(32, len(expected)), len(expected) // 128)):
             model.learn(words, windows[batch], expected[batch], rate=0.05)
 
     checked = aside if len(set(labels[aside])) == 2 else np.ones(len(texts), bool)
@@ -242,14 +245,15 @@ def fit(texts: list[bytes], labels: np.ndarray, share: float, rounds: int = 12,
     return model
 
 
-def _line(odds: np.ndarray, labels: np.ndarray, steps: int = 25) -> tuple[float, float]:
-    """Logistic regression on one value by Newton's method, with a mild pull towards the odds themselves."""
+def _line(odds: np.ndarray, labels: np.ndarray, steps: int = 50) -> tuple[float, float]:
+    """Logistic regression on one value by Newton's method in short steps, pulled towards the odds themselves."""
     x, line = np.stack([odds, np.ones_like(odds)], axis=1), np.array([1.0, 0.0])
     for _ in range(steps):
         p = _sigmoid(x @ line)
-        slope = x.T @ (p - labels) + 0.1 * (line - [1.0, 0.0])
-        line = line - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2), slope)
-    return float(line[0]), float(line[1])
+        slope = x.T @ (p - labels) + (line - [1.0, 0.0])
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(2), slope)
+        line = line - step * min(1.0, 0.5 / np.abs(step).max(initial=1e-9))
+    return max(0.1, float(line[0])), float(line[1])
 
 
 def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_DOCUMENTS, max_bytes: int = SAMPLE_BYTES) -> ToxicityNetwork:
