@@ -7,7 +7,6 @@ most likely, and a language enters the set only if the likelihood gained exceeds
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +25,6 @@ PENALTY = 3.0
 PREDICTION = "lang_pred string, score double, languages array<string>, proportions array<double>"
 
 _LETTERS = byte_map(True, lambda b: b >= 0x80 or 0x61 <= b <= 0x7A)
-_ANY_LETTER = re.compile(r"[^\W\d_]")
 
 
 def ngram_bins(text: str) -> np.ndarray:
@@ -129,7 +127,7 @@ def detect(text: Column, model: LanguageModel) -> Column:
     def predict(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for value in texts:
-            mix = shared.value.mixture(value) if value and _ANY_LETTER.search(value) else {}
+            mix = shared.value.mixture(value) if any(map(str.isalpha, value or "")) else {}
             names, shares = list(mix), [min(1.0, share) for share in mix.values()]
             rows.append((names[0] if mix else UNDETERMINED, shares[0] if mix else 0.0, names, shares))
         return pd.DataFrame(rows, columns=["lang_pred", "score", "languages", "proportions"])
