@@ -60,6 +60,30 @@ def access_audit(needs: DataFrame, members: DataFrame, privileges: DataFrame) ->
             .select(*need, "roles", F.when(F.col("roles") == 0, F.lit("no_role")).otherwise(F.lit("privilege_missing")).alias("reason")))
 
 
+def role_privilege_use(privileges: DataFrame, members: DataFrame, needs: DataFrame) -> DataFrame:
+    """For each privilege of a role, how many members hold it and how many of them need it.
+
+    A need is met by privileges on its table, on its whole database and on everything, so each need of a
+    member looks up at most three scopes of a role; other roles of the member make no difference.
+    """
+    grant = ["role_name", "access_type", "database", "table"]
+    roles = members.select("user_name", F.col("granted_role_name").alias("role_name")).dropDuplicates()
+    held = roles.groupBy("role_name").agg(F.count("user_name").alias("members"))
+    whole = F.lit(None).cast("string")
+    scopes = F.array(F.struct(whole.alias("on_database"), whole.alias("on_table")),
+                     F.struct(F.col("database").alias("on_database"), whole.alias("on_table")),
+                     F.struct(F.col("database").alias("on_database"), F.when(F.col("database").isNotNull(), F.col("table")).alias("on_table")))
+    needed = (needs.select("user_name", "access_type", "database", "table").dropDuplicates().join(roles, "user_name")
+              .select("user_name", F.col("role_name").alias("by_role"), F.col("access_type").alias("access"), F.inline(F.array_distinct(scopes)))
+              .distinct().groupBy("by_role", "access", "on_database", "on_table").agg(F.count(F.lit(1)).alias("needing")))
+    scope_table = F.when(F.col("database").isNotNull(), F.col("table"))
+    used = (privileges.select(*grant).dropDuplicates().join(held, "role_name", "left")
+            .join(needed, (F.col("role_name") == F.col("by_role")) & (F.col("access_type") == F.col("access"))
+                  & F.col("database").eqNullSafe(F.col("on_database")) & scope_table.eqNullSafe(F.col("on_table")), "left"))
+    needing = F.coalesce("needing", F.lit(0))
+    return used.select(*grant, F.coalesce("members", F.lit(0)).alias("members"), needing.alias("members_needing"), (needing == 0).alias("unused"))
+
+
 def role_assignment_report(members: DataFrame, user: str | None = None) -> DataFrame:
     """Roles granted to users with their default flag, optionally for one user."""
     rows = members if user is None else members.where(F.col("user_name") == F.lit(user))
@@ -76,6 +100,10 @@ def role_grants_report(privileges: DataFrame, role: str) -> DataFrame:
 
 # ---------------------------------------------------------------- loaders over a data folder
 
+def run_role_privilege_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    return role_privilege_use(*(read_table(spark, data_dir, name) for name in ("role_privileges", "role_members", "access_needs")))
+
+
 def run_access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return access_audit(read_table(spark, data_dir, "access_needs"), read_table(spark, data_dir, "role_members"),
                         read_table(spark, data_dir, "role_privileges"))
@@ -126,3 +154,14 @@ ROLE_GRANTS_REPORT_SQL = """
 SELECT DISTINCT access_type, database, "table", grant_option FROM role_privileges WHERE role_name = 'reader'
 ORDER BY access_type, database NULLS FIRST, "table" NULLS FIRST, grant_option
 """
+
+ROLE_PRIVILEGE_USE_SQL = """
+WITH p AS (SELECT DISTINCT role_name, access_type, database, "table" FROM role_privileges),
+m AS (SELECT DISTINCT granted_role_name AS role_name, user_name FROM role_members)
+SELECT p.*, count(DISTINCT m.user_name) AS members, count(DISTINCT n.user_name) AS members_needing,
+       count(DISTINCT n.user_name) = 0 AS unused
+FROM p LEFT JOIN m USING (role_name)
+LEFT JOIN access_needs n ON n.user_name = m.user_name AND n.access_type = p.access_type
+  AND (p.database IS NULL OR (n.database = p.database AND (p."table" IS NULL OR n."table" = p."table")))
+GROUP BY ALL
+"""

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from saaslens.operators.bloom import may_match
 from saaslens.session import ensure_checkpoint_dir, new_work_path
 from saaslens.sources.messages import (
     INGESTED_COLUMNS,
@@ -90,12 +91,14 @@ def blocked_partitions(messages: DataFrame) -> DataFrame:
 def load_missing_events(messages: DataFrame, events: DataFrame) -> DataFrame:
     """Valid stream events whose (lower-cased) event id is not yet in the event table.
 
-    The existing ids are reduced to distinct lower-cased non-null values before a left anti join,
-    so a null id never suppresses a candidate and each candidate meets at most one partner.
+    The messages are checked once and checkpointed. A filter of their ids then goes to every task that reads
+    the event table, so only ids that may match are shuffled to the exact anti join. There each candidate
+    meets at most one partner, and a null id never suppresses one.
     """
-    candidates = valid_events(validate_messages(unique_messages(messages)))
-    known = (events.select(F.lower("event_id").alias("event_id"))
-                   .where(F.col("event_id").isNotNull()).distinct())
+    ensure_checkpoint_dir(messages.sparkSession)
+    candidates = valid_events(validate_messages(unique_messages(messages))).checkpoint(eager=True)
+    known = may_match(events.select(F.lower("event_id").alias("event_id")), "event_id",
+                      candidates.select("event_id"), candidates.count()).distinct()
     return (candidates.join(known, "event_id", "left_anti")
                       .select(*EVENT_COLUMNS, *MESSAGE_KEY))
 

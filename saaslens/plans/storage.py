@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saaslens.functions import collapse_ws, readable_size
+from saaslens.functions import collapse_ws, newest_time, readable_size
 from saaslens.operators import ranked_top_k
 from saaslens.functions.sqltext import avg2_sql, fold_sql, size_sql
 from saaslens.sources.tables import read_table
@@ -113,6 +113,38 @@ def retention_storage_delta(parts: DataFrame, cutoff_month: int) -> DataFrame:
                         "rows_before", "rows_after"))
 
 
+RETENTION_DAYS = r"(?is)\bttl\b.*?(?:\binterval\s+([0-9]+)\s+day\b|\btointervalday\s*\(\s*([0-9]+)\s*\))"
+
+
+def retention_policy_audit(catalog: DataFrame, parts: DataFrame, as_of=None, intended_days: int = 7) -> DataFrame:
+    """Per merge-tree table, deployed against intended retention, and the storage that each keeps.
+
+    ``unwanted_bytes`` are kept against the intention, ``overdue_bytes`` against the table's own policy: the
+    first without the second means a wrong policy, both mean overdue cleanup. A month is past d days once it
+    ended that long before ``as_of`` (by default the newest change of any part).
+    """
+    clock = newest_time(parts, "modification_time") if as_of is None else F.to_timestamp(F.lit(as_of))
+    days = F.coalesce(*(F.nullif(F.regexp_extract("engine_full", RETENTION_DAYS, group), F.lit("")) for group in (1, 2)))
+    tables = (catalog.where(F.col("engine").contains("MergeTree") & _user_tables())
+              .select("host", "database", "name", days.try_cast("bigint").alias("configured_days")).dropDuplicates(["host", "database", "name"]))
+
+    month = F.when(F.col("partition").rlike(r"^[0-9]{4}(0[1-9]|1[0-2])\z"), F.col("partition"))
+    ended = F.add_months(F.make_date(F.substring(month, 1, 4).cast("int"), F.substring(month, 5, 2).cast("int"), F.lit(1)), 1)
+    age = F.floor((F.unix_micros(clock) - F.unix_micros(ended.cast("timestamp"))) / F.lit(86_400_000_000).cast("decimal(12,0)"))
+    kept = (parts.where(_active()).groupBy("host", "database", F.col("table").alias("name"), age.cast("bigint").alias("age"))
+            .agg(F.sum("bytes_on_disk").alias("bytes")))
+
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("bytes"))), F.lit(0))
+
+    return (tables.join(kept, ["host", "database", "name"], "left").groupBy("host", "database", "name", "configured_days")
+            .agg(total(F.lit(True)).alias("active_bytes"), total(F.col("age") >= intended_days).alias("unwanted_bytes"),
+                 total(F.col("age") >= F.col("configured_days")).alias("overdue_bytes"))
+            .select("host", "database", "name", "configured_days",
+                    F.coalesce(F.col("configured_days") > intended_days, F.lit(True)).alias("policy_wrong"),
+                    "active_bytes", "unwanted_bytes", "overdue_bytes"))
+
+
 def ttl_definitions(catalog: DataFrame) -> DataFrame:
     """For every merge-tree table: whether its definition holds a TTL clause, and its folded start."""
     rows = catalog.where(F.col("engine").contains("MergeTree") & _user_tables())
@@ -150,6 +182,10 @@ def _parts(spark, data_dir):
     return read_table(spark, data_dir, "storage_parts")
 
 
+def run_retention_policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention_policy_audit(read_table(spark, data_dir, "table_catalog"), read_table(spark, data_dir, "storage_parts"))
+
+
 def run_disk_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return disk_usage(read_table(spark, data_dir, "disks"))
 

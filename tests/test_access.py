@@ -7,6 +7,7 @@ from tests.compare import assert_same, duck
 from tests.conftest import data_root
 
 CASES = [
+    (a.run_role_privilege_use, a.ROLE_PRIVILEGE_USE_SQL, False),
     (a.run_access_audit, a.ACCESS_AUDIT_SQL, False),
     (a.run_effective_privileges, a.EFFECTIVE_PRIVILEGES_SQL, False),
     (a.run_role_assignment_report, a.ROLE_ASSIGNMENT_REPORT_SQL, False),
