@@ -1,7 +1,7 @@
 """Exact quantiles of groups of any size.
 
 Each group's values are counted, and the counts summed over slices of neighbouring values: a slice holds
-the values that share their length in bits and their first eleven bits. The slice sums, a bounded number
+the values that share their length in bits and their first eight bits. The slice sums, a bounded number
 for each group, tell in which slice the wanted rank falls; only that slice is looked at value by value.
 So no task holds or orders all values of a group.
 """
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LEADING_BITS = 11
+LEADING_BITS = 8
 
 
 def value_slice(value: Column) -> Column:
