@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies directly in a folder; none if it does not exist."""
+    fs, p = _fs(spark, folder)
+    return sorted(entry.getPath().getName() for entry in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)

@@ -3,9 +3,8 @@
 Every micro-batch is de-duplicated on the message identity (topic, partition, offset), validated
 against the event contract, and written in one append per table: valid events (partitioned by
 month) to the event table, rejected messages to the quarantine table. Progress is checkpointed.
-A batch replayed after a failure is made idempotent by an anti join against the identities
-already written, restricted per stream partition to offsets at or above the batch's smallest one;
-that restriction reaches the Parquet scan as pushed filters, so only recent row groups are read.
+A batch replayed after a failure, or a message that arrives again much later, adds nothing: a ledger
+beside each table lists the offsets that it holds, so no old data is read to find out.
 
 In strict mode a stream partition stops at its first invalid message: the stop is recorded in a
 blocked-partitions table, later messages of that partition are not loaded, and other partitions
@@ -14,9 +13,7 @@ go on.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,23 +27,20 @@ from saaslens.sources.messages import (
     valid_events,
     validate_messages,
 )
+from saaslens.streaming.offsets import OffsetLedger
 
 
-def _offset_floor(batch: DataFrame) -> Column | None:
-    """Predicate selecting, per stream partition in the batch, offsets at or above its smallest one."""
-    floors = batch.groupBy("topic", "kafka_partition").agg(F.min("kafka_offset").alias("m")).collect()
-    if not floors:
-        return None
-    return reduce(lambda a, b: a | b, [
-        (F.col("topic") == r["topic"]) & (F.col("kafka_partition") == r["kafka_partition"])
-        & (F.col("kafka_offset") >= r["m"]) for r in floors])
+def _append_new(rows: DataFrame, path: str, schema: str, by: str | None = None) -> None:
+    """Append the rows whose message the table lacks, in few files for each value of ``by``."""
+    spark = rows.sparkSession
 
+    def write(new: DataFrame) -> None:
+        if by is None:
+            new.write.mode("append").parquet(path)
+        else:
+            new.hint("rebalance", by).write.mode("append").partitionBy(by).parquet(path)
 
-def _not_written(spark: SparkSession, rows: DataFrame, path: str, schema: str, floor: Column | None) -> DataFrame:
-    if floor is None or not files.exists(spark, path):
-        return rows
-    written = _read(spark, path, schema).where(floor).select(*MESSAGE_KEY)
-    return rows.join(written, MESSAGE_KEY, "left_anti")
+    OffsetLedger(spark, f"{path.rstrip('/')}_offsets", lambda: _read(spark, path, schema).select(*MESSAGE_KEY)).append(rows, write)
 
 
 def ingest_batch(batch: DataFrame, events_path: str, quarantine_path: str | None = None,
@@ -55,14 +49,11 @@ def ingest_batch(batch: DataFrame, events_path: str, quarantine_path: str | None
     spark = batch.sparkSession
     checked = validate_messages(unique_messages(batch)).persist()
     try:
-        floor = _offset_floor(checked)
         if blocked_path is not None:
             checked = _apply_strict(spark, checked, blocked_path)
-        good = _not_written(spark, valid_events(checked), events_path, INGESTED_SCHEMA, floor)
-        good.write.mode("append").partitionBy("event_month").parquet(events_path)
+        _append_new(valid_events(checked), events_path, INGESTED_SCHEMA, "event_month")
         if quarantine_path is not None:
-            bad = _not_written(spark, rejected_messages(checked), quarantine_path, QUARANTINE_SCHEMA, floor)
-            bad.write.mode("append").parquet(quarantine_path)
+            _append_new(rejected_messages(checked), quarantine_path, QUARANTINE_SCHEMA)
     finally:
         checked.unpersist()
 

@@ -37,11 +37,9 @@ def run_stream_quarantine_events(spark: SparkSession, data_dir: str) -> DataFram
 
 def run_stream_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_path(spark, "stream-windows")
-    query = start_error_windows(file_message_stream(spark, data_dir), f"{work}/events", f"{work}/updates",
-                                f"{work}/_checkpoint", available_now=True)
+    query = start_error_windows(file_message_stream(spark, data_dir), f"{work}/counts", f"{work}/_checkpoint", available_now=True)
     query.awaitTermination()
-    final_windows(spark, f"{work}/updates").write.parquet(f"{work}/windows")
-    return spark.read.parquet(f"{work}/windows")
+    return final_windows(spark, f"{work}/counts")
 
 
 # ---------------------------------------------------------------- the same results in SQL

@@ -1,9 +1,9 @@
 """Per-minute event and error counts per service from the message stream, by event time.
 
-Every micro-batch is first taken into an event table, once per message; then each window that the batch
-touches is counted again from that table. A message counts however late it is, and one dated far ahead
-does not shut out others. Windows are versioned by batch: a replayed batch replaces its own output, and
-the final rows are the newest version of each (window, service).
+Every micro-batch adds one folder: the counts of the messages that no earlier batch held, and their
+offsets. It appears by one rename, so a replayed batch finds its messages either all counted or all open.
+A window's result is the sum of its counts. A message counts however late it is, and no batch reads
+events of earlier ones.
 """
 
 from __future__ import annotations
@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from saaslens.operators import pick_per_key
-from saaslens.sources.messages import valid_events, validate_messages
-from saaslens.streaming.ingest import ingest_batch, read_events
+from saaslens.sources import files
+from saaslens.sources.messages import unique_messages, valid_events, validate_messages
+from saaslens.streaming.offsets import SEEN_SCHEMA, offsets_of, unseen
 
 WINDOW = "1 minute"
-UPDATES_SCHEMA = ("window_start timestamp, service_name string, events bigint, errors bigint, max_duration_ms bigint, "
-                  "batch_id bigint")
+COUNTS_SCHEMA = "window_start timestamp, service_name string, events bigint, errors bigint, max_duration_ms bigint"
 
 
 def window_counts(events: DataFrame, window: str = WINDOW) -> DataFrame:
@@ -29,30 +28,32 @@ def window_counts(events: DataFrame, window: str = WINDOW) -> DataFrame:
                        F.max("duration_ms").alias("max_duration_ms")))
 
 
-def _recount(batch: DataFrame, batch_id: int, events_path: str, updates_path: str) -> None:
-    """Take in one batch and count the windows it touches; the month limits what is read."""
-    ingest_batch(batch, events_path)
-    start = F.window("event_timestamp", WINDOW)["start"].alias("touched")
-    touched = valid_events(validate_messages(batch)).select("event_month", start).distinct()
-    events = read_events(batch.sparkSession, events_path).withColumn("touched", F.window("event_timestamp", WINDOW)["start"])
-    (window_counts(events.join(touched, ["event_month", "touched"], "left_semi"))
-     .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(updates_path))
+def _read(spark: SparkSession, path: str, kind: str, schema: str) -> DataFrame:
+    if not files.names(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/batch-*/{kind}")
 
 
-def start_error_windows(messages: DataFrame, events_path: str, updates_path: str, checkpoint_path: str,
-                        available_now: bool = False) -> StreamingQuery:
-    writer = (messages.writeStream
-                      .foreachBatch(lambda df, bid: _recount(df, bid, events_path, updates_path))
-                      .option("checkpointLocation", checkpoint_path))
+def _count_batch(batch: DataFrame, path: str) -> None:
+    spark = batch.sparkSession
+    run = files.run_id()
+    staging = files.staging_path(path, run)
+    new = unseen(unique_messages(batch), _read(spark, path, "seen", SEEN_SCHEMA))
+    window_counts(valid_events(validate_messages(new))).write.parquet(f"{staging}/counts")
+    offsets_of(batch).write.parquet(f"{staging}/seen")
+    files.rename(spark, staging, f"{path}/batch-{run}")
+
+
+def start_error_windows(messages: DataFrame, path: str, checkpoint_path: str, available_now: bool = False) -> StreamingQuery:
+    """Keep the counts at ``path`` up to date with a stream of messages."""
+    writer = (messages.writeStream.foreachBatch(lambda batch, _: _count_batch(batch, path))
+              .option("checkpointLocation", checkpoint_path))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def final_windows(spark: SparkSession, updates_path: str) -> DataFrame:
-    """The newest version of each (window, service) row."""
-    updates = spark.read.schema(UPDATES_SCHEMA).parquet(updates_path)
-    return pick_per_key(updates, ["window_start", "service_name"], [("batch_id", True)],
-                        ["events", "errors", "max_duration_ms"])
+def final_windows(spark: SparkSession, path: str) -> DataFrame:
+    """One row per window and service, over all batches so far."""
+    return (_read(spark, path, "counts", COUNTS_SCHEMA).groupBy("window_start", "service_name")
+            .agg(F.sum("events").alias("events"), F.sum("errors").alias("errors"), F.max("max_duration_ms").alias("max_duration_ms")))

@@ -52,6 +52,6 @@ def test_late_and_future_events_are_counted(spark, scratch_dir):
     for i, time in enumerate(times):
         _messages(spark, [json.dumps(EVENT | {"event_timestamp": time})], first=i).coalesce(1).write.mode("append").parquet(landing)
     stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
-    start_error_windows(stream, f"{scratch_dir}/e", f"{scratch_dir}/u", f"{scratch_dir}/c", available_now=True).awaitTermination()
+    start_error_windows(stream, f"{scratch_dir}/u", f"{scratch_dir}/c", available_now=True).awaitTermination()
     rows = final_windows(spark, f"{scratch_dir}/u").collect()
     assert sorted(r["events"] for r in rows) == [1, 1, 2]

@@ -1,10 +1,12 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from saaslens.plans.messages import STRICT_INGEST_EVENTS_SQL
 from saaslens.streaming import jobs
 from saaslens.streaming.ingest import ingest_batch, read_events, read_quarantine, start_ingest
+from saaslens.streaming.offsets import OffsetLedger
 from saaslens.streaming.sources import file_message_stream
 from tests.compare import assert_same, duck
 
@@ -60,6 +62,47 @@ def test_replayed_batch_is_idempotent(spark, odd, scratch_dir):
     assert_same(read_quarantine(spark, quarantine), con, jobs.STREAM_QUARANTINE_EVENTS_SQL)
 
 
+def test_ledger_after_an_append_that_was_cut_off(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr("saaslens.streaming.offsets.SNAPSHOT_EVERY", 2)
+    table, schema = os.path.join(scratch_dir, "t"), "topic string, kafka_partition int, kafka_offset long"
+    os.makedirs(table)
+
+    def rows(*offsets):
+        return spark.createDataFrame([("t", 0, o) for o in offsets], schema)
+
+    def held():
+        return spark.read.schema(schema).parquet(table)
+
+    def write(new):
+        new.write.mode("append").parquet(table)
+
+    def write_half(new):
+        write(new.where("kafka_offset % 2 = 0"))
+        raise OSError("made up: the writer is lost")
+
+    write(rows(7))  # older than the ledger
+    ledger = OffsetLedger(spark, os.path.join(scratch_dir, "t_offsets"), held)
+    ledger.append(rows(1, 40000, 7), write)
+    with pytest.raises(OSError):
+        ledger.append(rows(1, 2, 3, 4, 40001), write_half)
+    for batch in ((1, 2, 3, 4, 40001), (2, 3), (5,), (5, 7, 6), (1, 2, 3, 4, 5, 6, 7, 40000, 40001)):
+        ledger.append(rows(*batch), write)
+    assert sorted(r["kafka_offset"] for r in held().collect()) == [1, 2, 3, 4, 5, 6, 7, 40000, 40001]
+
+
+def test_old_message_again_reads_no_events(spark, odd, scratch_dir):
+    msgs = spark.read.parquet(os.path.join(odd, "event_messages.parquet"))
+    events = os.path.join(scratch_dir, "e")
+    ingest_batch(msgs, events)
+    files = [os.path.join(folder, name) for folder, _, names in os.walk(events) for name in names if name.endswith(".parquet")]
+    months = [os.path.dirname(f) for f in files]
+    assert len(months) == len(set(months))  # one file for each month of a small batch
+    for f in files:
+        with open(f, "wb"):  # made up: reading any event would now fail
+            pass
+    ingest_batch(msgs.limit(10), events)
+
+
 def test_strict_mode_blocks_partitions(spark, sf001, scratch_dir):
     events, blocked, ck = (os.path.join(scratch_dir, n) for n in ("e", "b", "c"))
     q = start_ingest(file_message_stream(spark, sf001), events, ck, blocked_path=blocked, available_now=True)
@@ -81,7 +124,6 @@ def test_error_windows_over_many_batches(spark, odd, scratch_dir):
     _split_messages(spark, odd, src)
     from saaslens.streaming.windows import final_windows, start_error_windows
     work = os.path.join(scratch_dir, "w")
-    q = start_error_windows(file_message_stream(spark, src, max_files_per_trigger=1), f"{work}/e", f"{work}/u",
-                            f"{work}/c", available_now=True)
+    q = start_error_windows(file_message_stream(spark, src, max_files_per_trigger=1), f"{work}/u", f"{work}/c", available_now=True)
     q.awaitTermination()
     assert_same(final_windows(spark, f"{work}/u"), duck(odd), jobs.STREAM_ERROR_WINDOWS_SQL)
