@@ -84,6 +84,40 @@ def role_privilege_use(privileges: DataFrame, members: DataFrame, needs: DataFra
     return used.select(*grant, F.coalesce("members", F.lit(0)).alias("members"), needing.alias("members_needing"), (needing == 0).alias("unused"))
 
 
+def grant_repairs(needs: DataFrame, members: DataFrame, privileges: DataFrame) -> DataFrame:
+    """For each privilege that a user needs and lacks, the role of theirs that should get it.
+
+    That is the role in which fewest members would gain the privilege without a need, then the one in which
+    fewest would gain it at all. Members who hold it already are counted once for all privileges that the
+    same set of roles grants, so a large role is not repeated for every need.
+    """
+    asked = ["access_type", "database", "table"]
+    roles = members.select("user_name", F.col("granted_role_name").alias("role_name")).dropDuplicates()
+    # A struct compares its missing fields as equal.
+    open_needs = access_audit(needs, members, privileges).where("roles > 0").select("user_name", F.struct(*asked).alias("asked"))
+    choices = open_needs.join(roles, "user_name")
+    wanting = choices.groupBy("role_name", "asked").agg(F.count(F.lit(1)).alias("wanting"))
+
+    whole = F.lit(None).cast("string")
+    scope = [F.col("asked.access_type"), F.col("asked.database"), F.col("asked.table")]
+    scopes = F.array(F.struct(scope[0], whole.alias("database"), whole.alias("table")), F.struct(scope[0], scope[1], whole.alias("table")),
+                     F.struct(scope[0], scope[1], F.when(scope[1].isNotNull(), scope[2]).alias("table")))
+    granted = privileges.select(F.col("role_name").alias("by_role"), F.struct(
+        "access_type", "database", F.when(F.col("database").isNotNull(), F.col("table")).alias("table")).alias("scope")).distinct()
+    granting = (wanting.select("asked").distinct().select("asked", F.explode(F.array_distinct(scopes)).alias("scope"))
+                .join(granted, "scope", "left").groupBy("asked").agg(F.array_sort(F.collect_set("by_role")).alias("granting")))
+    holders = (granting.select("granting").distinct().select("granting", F.explode("granting").alias("role_name"))
+               .join(roles, "role_name").select("granting", "user_name").distinct()
+               .join(roles, "user_name").groupBy("granting", "role_name").agg(F.count(F.lit(1)).alias("holding")))
+    sizes = roles.groupBy("role_name").agg(F.count("user_name").alias("members"))
+    gaining = F.col("members") - F.coalesce("holding", F.lit(0))
+    cost = (wanting.join(granting, "asked").join(sizes, "role_name").join(holders, ["granting", "role_name"], "left")
+            .select("role_name", "asked", gaining.alias("gaining"), (gaining - F.col("wanting")).alias("unneeded")))
+    best = (choices.join(cost, ["role_name", "asked"]).groupBy("user_name", "asked")
+            .agg(F.min(F.struct("unneeded", "gaining", "role_name")).alias("best")))
+    return best.select("user_name", "asked.*", "best.role_name", "best.gaining", "best.unneeded")
+
+
 def role_assignment_report(members: DataFrame, user: str | None = None) -> DataFrame:
     """Roles granted to users with their default flag, optionally for one user."""
     rows = members if user is None else members.where(F.col("user_name") == F.lit(user))
@@ -104,6 +138,10 @@ def run_role_privilege_use(spark: SparkSession, data_dir: str) -> DataFrame:
     return role_privilege_use(*(read_table(spark, data_dir, name) for name in ("role_privileges", "role_members", "access_needs")))
 
 
+def run_grant_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grant_repairs(*(read_table(spark, data_dir, name) for name in ("access_needs", "role_members", "role_privileges")))
+
+
 def run_access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return access_audit(read_table(spark, data_dir, "access_needs"), read_table(spark, data_dir, "role_members"),
                         read_table(spark, data_dir, "role_privileges"))
@@ -165,3 +203,26 @@ LEFT JOIN access_needs n ON n.user_name = m.user_name AND n.access_type = p.acce
   AND (p.database IS NULL OR (n.database = p.database AND (p."table" IS NULL OR n."table" = p."table")))
 GROUP BY ALL
 """
+
+GRANT_REPAIRS_SQL = """
+WITH m AS (SELECT DISTINCT user_name, granted_role_name AS role_name FROM role_members),
+asked AS (SELECT DISTINCT access_type, database, "table" FROM access_needs),
+holds AS (SELECT DISTINCT m.user_name, a.access_type, a.database, a."table"
+          FROM asked a JOIN role_privileges p ON p.access_type = a.access_type
+            AND (p.database IS NULL OR (p.database = a.database AND (p."table" IS NULL OR p."table" = a."table")))
+          JOIN m USING (role_name)),
+gains AS (SELECT m.role_name, m.user_name, a.access_type, a.database, a."table",
+                 EXISTS (SELECT 1 FROM access_needs n WHERE n.user_name = m.user_name AND n.access_type = a.access_type
+                         AND n.database IS NOT DISTINCT FROM a.database AND n."table" IS NOT DISTINCT FROM a."table") AS needed
+          FROM m CROSS JOIN asked a
+          WHERE NOT EXISTS (SELECT 1 FROM holds h WHERE h.user_name = m.user_name AND h.access_type = a.access_type
+                            AND h.database IS NOT DISTINCT FROM a.database AND h."table" IS NOT DISTINCT FROM a."table")),
+cost AS (SELECT role_name, access_type, database, "table", count(*) AS gaining, count(*) FILTER (WHERE NOT needed) AS unneeded
+         FROM gains GROUP BY ALL)
+SELECT g.user_name, g.access_type, g.database, g."table", c.role_name, c.gaining, c.unneeded
+FROM gains g JOIN cost c ON c.role_name = g.role_name AND c.access_type = g.access_type
+  AND c.database IS NOT DISTINCT FROM g.database AND c."table" IS NOT DISTINCT FROM g."table"
+WHERE g.needed
+QUALIFY row_number() OVER (PARTITION BY g.user_name, g.access_type, g.database, g."table"
+                           ORDER BY c.unneeded, c.gaining, c.role_name) = 1
+"""

@@ -68,6 +68,19 @@ def rewrite_event_layout(spark: SparkSession, events: DataFrame, table_path: str
     return spark.read.parquet(table_path).select(*TABLE_COLUMNS)
 
 
+def remove_event_copies(spark: SparkSession, events: DataFrame, table_path: str) -> DataFrame:
+    """Write ``events`` to the event table at ``table_path``, each distinct row once.
+
+    Rows are copies only if all columns are equal; different events that share an id stay. The table is
+    replaced as a whole, so a job that dies leaves the old one, and few files are written per month.
+    """
+    run = files.run_id()
+    staged = files.staging_path(table_path, run)
+    with_month(events.select(*EVENT_COLUMNS).dropDuplicates()).hint("rebalance", "event_month").write.partitionBy("event_month").parquet(staged)
+    files.replace_table(spark, staged, table_path, run)
+    return spark.read.parquet(table_path).select(*TABLE_COLUMNS)
+
+
 def _weighted_signature(copies: str) -> Column:
     """rows ':' sum(duration_ms) ':' error rows of one side, as decimal integers, from distinct
     rows that carry their copy count."""
@@ -298,6 +311,10 @@ def run_design_ratio(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     return design_ratio(run_layout_pruning_study(spark, data_dir, **params))
 
 
+def run_remove_event_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return remove_event_copies(spark, read_table(spark, data_dir, "saas_events"), f"{new_work_path(spark, 'event-copies')}/saas_events")
+
+
 def run_rewrite_event_layout(spark: SparkSession, data_dir: str, sort_key=TENANT_ORDER) -> DataFrame:
     """Rewrite the event table of ``data_dir`` into a new month-partitioned table in the shared folder."""
     return rewrite_event_layout(spark, read_table(spark, data_dir, "saas_events"),
@@ -366,3 +383,7 @@ FROM (SELECT max(selected_granules) FILTER (WHERE design = 'time_order') AS poor
              max(selected_rows) FILTER (WHERE design = 'tenant_order') AS good_rows
       FROM study)
 """
+
+DISTINCT_EVENTS_SQL = """
+SELECT DISTINCT *, (year(event_timestamp) * 100 + month(event_timestamp))::INTEGER AS event_month FROM saas_events
+"""

@@ -1,11 +1,11 @@
 """Batch jobs over landed stream messages: contract validation, what reached the stream,
 arrival gaps, strict (stop-at-first-bad-message) loading, idempotent loading of missing events,
-and serialising event rows back into keyed stream messages.
+and serialising event rows back into keyed stream messages, and a profile of the fields that arrive.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saaslens.operators.bloom import may_match
@@ -13,6 +13,8 @@ from saaslens.session import ensure_checkpoint_dir, new_work_path
 from saaslens.sources.messages import (
     INGESTED_COLUMNS,
     MESSAGE_KEY,
+    is_one_object,
+    object_parses,
     unique_messages,
     valid_events,
     validate_messages,
@@ -88,6 +90,37 @@ def blocked_partitions(messages: DataFrame) -> DataFrame:
             .select("topic", "kafka_partition", F.col("stop.kafka_offset").alias("blocked_offset"), "stop.violations"))
 
 
+def message_field_profile(messages: DataFrame) -> DataFrame:
+    """Which fields and JSON types producers send per topic, how often and since when.
+
+    Looks at values that are one JSON object. An event field that a message lacks counts as ``missing``, and
+    of a name that a message repeats, the last value counts. Every value is one pass of built-in expressions.
+    """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    kinds = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+
+    def json_type(value: Column) -> Column:
+        kind, name = F.schema_of_variant(value), F.lit("number")
+        for prefix, plain in kinds.items():
+            name = F.when(kind.startswith(prefix), plain).otherwise(name)
+        return name
+
+    def fields(parsed: Column) -> Column:
+        entries, names = F.map_entries(parsed["fields"]), F.map_keys(parsed["fields"])
+        last = F.filter(entries, lambda e, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), e["key"]))
+        sent = F.transform(F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last),
+                           lambda e: F.struct(e["key"].alias("field"), json_type(e["value"]).alias("json_type")))
+        lacking = F.transform(F.array_except(F.array(*map(F.lit, EVENT_COLUMNS)), names),
+                              lambda name: F.struct(name.alias("field"), F.lit("missing").alias("json_type")))
+        return F.when(is_one_object(parsed), F.concat(sent, lacking))
+
+    parses = F.array(F.struct(*object_parses("value"), F.from_json("value", "map<string,variant>").alias("fields")))
+    found = unique_messages(messages).select("topic", "broker_time", F.inline(F.flatten(F.array_compact(F.transform(parses, fields)))))
+    return (found.groupBy("topic", "field", "json_type")
+            .agg(F.count(F.lit(1)).alias("messages"), F.min("broker_time").alias("first_seen"), F.max("broker_time").alias("last_seen"))
+            .withColumn("expected", F.col("field").isin(EVENT_COLUMNS)))
+
+
 def load_missing_events(messages: DataFrame, events: DataFrame) -> DataFrame:
     """Valid stream events whose (lower-cased) event id is not yet in the event table.
 
@@ -170,6 +203,10 @@ def run_load_missing_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_missing_events(_messages(spark, data_dir), read_table(spark, data_dir, "saas_events"))
 
 
+def run_message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return message_field_profile(_messages(spark, data_dir))
+
+
 def run_publish_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all event rows as messages into a new folder below the shared one, and return what it holds."""
     published = publish_event_messages(read_table(spark, data_dir, "saas_events"))
@@ -275,3 +312,23 @@ FROM checked
 WHERE len(violations) = 0
   AND lower(t_id) NOT IN (SELECT lower(event_id) FROM saas_events WHERE event_id IS NOT NULL)
 """
+
+MESSAGE_FIELD_PROFILE_SQL = f"""
+WITH m AS (
+  SELECT topic, kafka_partition, kafka_offset, any_value(value) AS value, any_value(broker_time) AS broker_time
+  FROM event_messages GROUP BY ALL),
+objects AS (SELECT topic, kafka_partition, kafka_offset, broker_time, value::JSON AS value FROM m
+            WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END),
+sent AS (
+  SELECT topic, kafka_partition, kafka_offset, broker_time, e.key AS field,
+         CASE e.type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                     WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type
+  FROM objects o, json_each(o.value) e),
+lacking AS (
+  SELECT o.topic, o.kafka_partition, o.kafka_offset, o.broker_time, f.field, 'missing' AS json_type
+  FROM objects o CROSS JOIN (SELECT unnest({EVENT_COLUMNS}) AS field) f
+  ANTI JOIN sent s ON s.topic = o.topic AND s.kafka_partition = o.kafka_partition AND s.kafka_offset = o.kafka_offset AND s.field = f.field)
+SELECT topic, field, json_type, count(*) AS messages, min(broker_time) AS first_seen, max(broker_time) AS last_seen,
+       field IN {tuple(EVENT_COLUMNS)} AS expected
+FROM (FROM sent UNION ALL FROM lacking) GROUP BY ALL
+"""

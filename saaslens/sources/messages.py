@@ -54,11 +54,21 @@ def _kind(variant: Column, field: str) -> Column:
     return F.schema_of_variant(F.variant_get(variant, f"$.{field}", "variant"))
 
 
+def object_parses(value: str) -> list[Column]:
+    """Two parses of a value that tell whether it is one JSON object: as a variant, and as part of a list."""
+    listed = F.concat(F.lit("["), F.col(value), F.lit(f', "{_END}"]'))
+    return [F.try_parse_json(F.col(value)).alias("v"), F.from_json(listed, "array<string>").alias("all")]
+
+
+def is_one_object(parsed: Column) -> Column:
+    alone = (F.size(parsed["all"]) == 2) & (parsed["all"][1] == _END)
+    return F.coalesce(F.schema_of_variant(parsed["v"]).startswith("OBJECT") & alone, F.lit(False))
+
+
 def _check(parsed: Column) -> Column:
     """All rules and parsed fields of one message from its two parses, as one struct."""
     v, t = parsed["v"], parsed["t"]
-    alone = (F.size(parsed["all"]) == 2) & (parsed["all"][1] == _END)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & alone, F.lit(False))
+    is_object = is_one_object(parsed)
 
     def text(f):
         return t[f]
@@ -118,10 +128,7 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     """
     # A field that a message repeats counts once, with its last value.
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    listed = F.concat(F.lit("["), F.col("value"), F.lit(f', "{_END}"]'))
-    parses = F.array(F.struct(F.try_parse_json(F.col("value")).alias("v"),
-                              F.from_json(listed, "array<string>").alias("all"),
-                              F.from_json(F.col("value"), _TEXT_SCHEMA).alias("t")))
+    parses = F.array(F.struct(*object_parses("value"), F.from_json(F.col("value"), _TEXT_SCHEMA).alias("t")))
     out = messages.select(*messages.columns, F.inline(F.transform(parses, _check)))
     return (out.withColumn("valid", F.size("violations") == 0)
                .withColumn("event_month", event_month("event_timestamp")))
