@@ -18,30 +18,31 @@ def tenant_outages(events: DataFrame, min_errors: int = 3) -> DataFrame:
     recovery, has equally many before it. Instants are counted in blocks of an hour that carry on the count
     of earlier ones, so a busy tenant is spread over many tasks. Copies of a row count once.
     """
-    series = ["tenant_id", "service_name"]
-    block = [*series, "block"]
+    block = ["series", "block"]
     failed = F.coalesce(F.col("status_code") >= 400, F.lit(False))
-    details = [c for c in EVENT_COLUMNS if c not in (*series, "event_timestamp")]
-    # Only errors are counted, so all good events of an instant may become one row.
+    details = [c for c in EVENT_COLUMNS if c not in ("tenant_id", "service_name", "event_timestamp")]
+    # Only errors are counted, so all good events of an instant may become one row. One shuffle serves all that follows.
     rows = (events.where("event_timestamp IS NOT NULL")
-            .select(*series, "event_timestamp", failed.alias("failed"), *(F.when(failed, F.col(c)).alias(c) for c in details)).distinct()
-            .select(*series, F.floor(F.unix_seconds("event_timestamp") / BLOCK_SECONDS).alias("block"),
-                    F.col("event_timestamp").alias("at"), "failed", "user_id"))
+            .select(F.struct("tenant_id", "service_name").alias("series"),
+                    F.floor(F.unix_seconds("event_timestamp") / BLOCK_SECONDS).alias("block"), F.col("event_timestamp").alias("at"),
+                    failed.alias("failed"), *(F.when(failed, F.col(c)).alias(c) for c in details))
+            .repartition(*block).distinct())
     inside = Window.partitionBy(*block).orderBy("at")
     seen = (rows.withColumn("down", F.bool_and("failed").over(Window.partitionBy(*block, "at")))
             .withColumn("starts", ~F.col("at").eqNullSafe(F.lag("at").over(inside)))
             .withColumn("good", (F.col("starts") & ~F.col("down")).cast("long"))
             .withColumn("follows", F.coalesce(F.lag("down").over(inside), F.lit(True)))
             .withColumn("run", F.sum("good").over(inside) - (~F.col("down")).cast("long")))
-    earlier = Window.partitionBy(*series).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("series").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (seen.groupBy(*block).agg(F.sum("good").alias("good"))
-               .select(F.struct(*block).alias("key"), F.coalesce(F.sum("good").over(earlier), F.lit(0)).alias("carried")))
+               .select(*block, F.coalesce(F.sum("good").over(earlier), F.lit(0)).alias("carried")))
     down, up = F.when(F.col("down"), F.col("at")), F.when(~F.col("down"), F.col("at"))
-    return (seen.where("down OR (starts AND follows)").withColumn("key", F.struct(*block)).join(carried, "key")
-            .groupBy(*series, (F.col("run") + F.col("carried")).alias("run"))
+    return (seen.where("down OR (starts AND follows)").join(carried, block)
+            .groupBy("series", (F.col("run") + F.col("carried")).alias("run"))
             .agg(F.min(down).alias("outage_start"), F.max(down).alias("last_error_at"), F.min(up).alias("recovered_at"),
                  F.count_if("down").alias("errors"), F.countDistinct(F.when(F.col("down") & (F.col("user_id") != 0), F.col("user_id"))).alias("users"))
-            .where(F.col("errors") >= max(min_errors, 1)).drop("run"))
+            .where(F.col("errors") >= max(min_errors, 1))
+            .select("series.*", "outage_start", "last_error_at", "recovered_at", "errors", "users"))
 
 
 def replica_missing_parts(parts: DataFrame) -> DataFrame:
