@@ -5,6 +5,8 @@ range-index pruning study that compares two sort keys.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -101,36 +103,66 @@ def compare_copies(before: DataFrame, after: DataFrame, columns=TABLE_COLUMNS) -
                       _weighted_signature("__r").alias("signature_after"), *difference_columns())
 
 
+def _signature(events: DataFrame) -> list[int]:
+    """Rows, sum of durations and error rows."""
+    return list(events.agg(F.count(F.lit(1)), F.coalesce(F.sum("duration_ms"), F.lit(0)), F.count_if(F.col("status_code") >= 400)).first())
+
+
+def _files_to_merge(table: DataFrame, files_per_partition: int) -> DataFrame:
+    """The files of months that have too many, but for those that alone hold a full share of their month.
+
+    ``bins`` is how many files the month may get in their place.
+    """
+    listed = files.file_layout(table, ["event_month"])
+    months = listed.groupBy(F.col("event_month").alias("month")).agg(F.count(F.lit(1)).alias("n"), F.sum("file_bytes").alias("month_bytes"))
+    full = F.col("file_bytes") * files_per_partition >= F.col("month_bytes")
+    crowded = (listed.join(months.where(F.col("n") > files_per_partition), F.col("event_month").eqNullSafe(F.col("month")))
+               .withColumn("full", full))
+    bins = files_per_partition - F.count_if("full").over(Window.partitionBy("month"))
+    return crowded.withColumn("bins", bins).where("not full").select("event_month", "file_path", "bins")
+
+
 def compact_small_files(spark: SparkSession, table_path: str, files_per_partition: int = 1,
                         sort_key=TENANT_ORDER) -> DataFrame:
-    """Merge the month partitions of the table at ``table_path`` into at most
-    ``files_per_partition`` files each, verified before the original is replaced.
-
-    Each month is spread over ``files_per_partition`` tasks by a hash of the row, so the file count
-    is bounded and a large month still writes in parallel. The compacted copy is written to a
-    staging folder; it replaces the original only when the signatures and the exact row
-    multisets agree, otherwise the original stays untouched and the staging folder is removed.
+    """Merge small files of the table at ``table_path``, so that no month has more than
+    ``files_per_partition``; the merged rows are verified before they replace the original files.
+
+    Only what needs it is read and rewritten: months with few enough files stay as they are, and so do
+    files that alone hold a full share of their month. The rest of a month is spread by a hash of the row
+    over the files it may still have. The new files are written to a staging folder; they replace the old ones
+    only when the signatures and the exact row multisets agree, otherwise the table stays untouched and the
+    staging folder is removed. A job that died while it replaced files is completed by the next one.
     """
+    files.finish_swaps(spark, table_path)
     run = files.run_id()
     staged = files.staging_path(table_path, run)
-    before = spark.read.parquet(table_path).select(*TABLE_COLUMNS)
-    files_before = len(files.data_files(before))
-    k = max(1, int(files_per_partition))
-    spread = F.pmod(F.xxhash64(*TABLE_COLUMNS), F.lit(k))
-    (before.repartition(F.col("event_month"), spread)
-           .sortWithinPartitions("event_month", *sort_key)
-           .write.partitionBy("event_month").parquet(staged))
-    after = spark.read.parquet(staged).select(*TABLE_COLUMNS)
-    files_after = len(files.data_files(after))
-    check = compare_copies(before, after).first()
-    sig_before, sig_after = check["signature_before"], check["signature_after"]
-    equal = sig_before == sig_after and check["only_left"] == 0 and check["only_right"] == 0
-    if equal:
-        files.replace_table(spark, staged, table_path, run)
-    else:
+    table = spark.read.schema(TABLE_SCHEMA).parquet(table_path)
+    whole = _signature(table)
+    files_before = files.file_layout(table).count()
+    # The moves are made one by one from here, so the names of the files concerned are needed here.
+    small = _files_to_merge(table, max(1, int(files_per_partition))).collect()
+    merged, equal, arriving = whole, True, []
+    if small:
+        leaving = ["/".join(unquote(row["file_path"]).split("/")[-2:]) for row in small]
+        bins = F.create_map(*[F.lit(v) for month, n in {(row["event_month"], row["bins"]) for row in small}
+                              for v in (-1 if month is None else month, int(n))])
+        before = (spark.read.schema(TABLE_SCHEMA).option("basePath", table_path)
+                  .parquet(*[f"{table_path.rstrip('/')}/{name}" for name in leaving]).select(*TABLE_COLUMNS))
+        spread = F.pmod(F.xxhash64(*TABLE_COLUMNS), bins[F.coalesce("event_month", F.lit(-1))])
+        (before.repartition(F.col("event_month"), spread)
+               .sortWithinPartitions("event_month", *sort_key)
+               .write.partitionBy("event_month").parquet(staged))
+        check = compare_copies(before, spark.read.schema(TABLE_SCHEMA).parquet(staged)).first()
+        old, new = ([int(n) for n in check[c].split(":")] for c in ("signature_before", "signature_after"))
+        merged = [total - a + b for total, a, b in zip(whole, old, new)]
+        equal = old == new and check["only_left"] == 0 and check["only_right"] == 0
+        arriving = [f"{month}/{name}" for month in files.names(spark, staged) if month.startswith("event_month=")
+                    for name in files.names(spark, f"{staged}/{month}") if name.endswith(".parquet")]
+        if equal:
+            files.swap_parts(spark, table_path, run, leaving, arriving)
         files.remove_own(spark, staged)
     return spark.createDataFrame(
-        [(sig_before, sig_after, bool(equal), files_before, files_after)],
+        [(":".join(map(str, whole)), ":".join(map(str, merged)), equal, files_before, files_before - len(small) + len(arriving))],
         "signature_before string, signature_after string, equal boolean, files_before bigint, files_after bigint")
 
 
@@ -258,8 +290,9 @@ def retention_apply(spark: SparkSession, table_path: str, as_of=None, days: int
     Only month partitions that hold expired rows are touched: partitions left empty are moved
     out of the table, the others are rewritten with their kept rows into a staging folder and
     swapped in. Rows on the boundary and rows without a time are kept. A rerun finds nothing
-    expired and changes nothing. ``as_of`` defaults to the newest event time in the table.
+    expired and changes nothing; after a job that died during the swap, it completes the swap first. ``as_of`` defaults to the newest event time in the table.
     """
+    files.finish_swaps(spark, table_path)
     table = spark.read.schema(TABLE_SCHEMA).parquet(table_path)
     ts = F.col("event_timestamp")
     clock = newest_time(table, "event_timestamp") if as_of is None else F.lit(as_of).cast("timestamp")
@@ -276,12 +309,8 @@ def retention_apply(spark: SparkSession, table_path: str, as_of=None, days: int
         n = _num_partitions(spark, None)
         (kept.repartitionByRange(n, "event_month", *sort_key).sortWithinPartitions("event_month", *sort_key)
              .write.partitionBy("event_month").parquet(staged))
-        backup = files.backup_path(table_path, run)
-        for r in months:
-            name = f"event_month={r['event_month']}"
-            files.rename(spark, f"{table_path.rstrip('/')}/{name}", f"{backup}/{name}")
-            if r["expired"] < r["rows"]:
-                files.rename(spark, f"{staged}/{name}", f"{table_path.rstrip('/')}/{name}")
+        files.swap_parts(spark, table_path, run, [f"event_month={r['event_month']}" for r in months],
+                         [f"event_month={r['event_month']}" for r in months if r["expired"] < r["rows"]])
         files.remove_own(spark, staged)
     return spark.read.schema(TABLE_SCHEMA).parquet(table_path).select(*TABLE_COLUMNS)
 

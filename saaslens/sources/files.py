@@ -9,6 +9,7 @@ undone and no data the job did not create is removed.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,6 +76,45 @@ def replace_table(spark: SparkSession, new_path: str, table_path: str, run: str)
     return moved
 
 
+def _plan_path(table_path: str, run: str) -> str:
+    return f"{staging_path(table_path, run)}.plan"
+
+
+def swap_parts(spark: SparkSession, table_path: str, run: str, leaving: Iterable[str], arriving: Iterable[str]) -> None:
+    """Move files or folders out of a table, and others from the run's staging folder into it.
+
+    Names are relative to the table. The list of moves is written first, so that ``finish_swaps`` can
+    complete a swap whose job died half way.
+    """
+    moves = [(f"out\t{name}",) for name in leaving] + [(f"in\t{name}",) for name in arriving]
+    draft = f"{staging_path(table_path, run)}.draft"
+    spark.createDataFrame(moves, "value string").write.text(draft)
+    rename(spark, draft, _plan_path(table_path, run))
+    _carry_out(spark, table_path, run)
+
+
+def _carry_out(spark: SparkSession, table_path: str, run: str) -> None:
+    """Do the moves of a plan that are not done yet, month by month, then file the plan with the old parts."""
+    table, staged, backup, plan = table_path.rstrip("/"), staging_path(table_path, run), backup_path(table_path, run), _plan_path(table_path, run)
+    moves = [row["value"].split("\t", 1) for row in spark.read.text(plan).collect()]
+    for way, name in sorted(moves, key=lambda move: (move[1].split("/")[0], move[0] == "in")):
+        if way == "in" and exists(spark, f"{staged}/{name}"):
+            rename(spark, f"{staged}/{name}", f"{table}/{name}")
+        elif way == "out" and exists(spark, f"{table}/{name}") and not exists(spark, f"{backup}/{name}"):
+            rename(spark, f"{table}/{name}", f"{backup}/{name}")
+    rename(spark, plan, f"{backup}/plan")
+
+
+def finish_swaps(spark: SparkSession, table_path: str) -> None:
+    """Complete the swaps of jobs that died while they replaced parts of a table.
+
+    Jobs that replace parts of one table must not run at the same time.
+    """
+    for name in names(spark, f"{table_path.rstrip('/')}_staging"):
+        if name.endswith(".plan"):
+            _carry_out(spark, table_path, name.removesuffix(".plan"))
+
+
 def data_files(df: DataFrame) -> list[str]:
     """The data files a DataFrame reads (from the file index, no data is scanned)."""
     return list(df.inputFiles())

@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from saaslens.plans import layout as lay
@@ -40,6 +41,55 @@ def test_compaction_checks_and_swaps(spark, odd, scratch_dir):
     assert int(rows) == len(before)
 
 
+def test_compaction_leaves_compact_months_and_full_files(spark, odd, scratch_dir):
+    table = os.path.join(scratch_dir, "events table")
+    events = lay.with_month(_events(spark, odd)).where("event_month is not null")
+    months = sorted(r.event_month for r in events.select("event_month").distinct().collect())
+    compact, crowded = months[0], months[1]
+    events.where(F.col("event_month") == compact).coalesce(1).write.partitionBy("event_month").parquet(table)
+    rows = events.where(F.col("event_month") == crowded)
+    rows.unionByName(rows).unionByName(rows).unionByName(rows).coalesce(1).write.mode("append").partitionBy("event_month").parquet(table)
+    large = set(os.listdir(f"{table}/event_month={crowded}"))
+    rows.limit(20).repartition(5).write.mode("append").partitionBy("event_month").parquet(table)
+    kept = sorted(os.listdir(f"{table}/event_month={compact}"))
+    before = sorted(map(str, rows_of_spark(spark.read.parquet(table).select(*lay.TABLE_COLUMNS))))
+    check = lay.compact_small_files(spark, table, files_per_partition=2).first()
+    assert check.equal and check.signature_before == check.signature_after and check.files_after == len(_parts(table)) < check.files_before
+    assert sorted(os.listdir(f"{table}/event_month={compact}")) == kept
+    assert _only_parts(large) < _only_parts(os.listdir(f"{table}/event_month={crowded}"))
+    assert sorted(map(str, rows_of_spark(spark.read.parquet(table).select(*lay.TABLE_COLUMNS)))) == before
+    again = lay.compact_small_files(spark, table, files_per_partition=2).first()
+    assert again.equal and again.files_before == again.files_after == check.files_after
+
+
+def _only_parts(names):
+    return {name for name in names if name.endswith(".parquet")}
+
+
+def _parts(table):
+    return [name for _, _, names in os.walk(table) for name in _only_parts(names)]
+
+
+def test_a_swap_that_died_is_completed(spark, odd, scratch_dir, monkeypatch):
+    table = os.path.join(scratch_dir, "events")
+    lay.with_month(_events(spark, odd)).repartition(3).write.partitionBy("event_month").parquet(table)
+    before = sorted(map(str, rows_of_spark(spark.read.parquet(table).select(*lay.TABLE_COLUMNS))))
+    rename, moved = files.rename, []
+
+    def dies(spark, src, dst):
+        if len(moved) == 4:
+            raise OSError("the job dies here")
+        moved.append(src)
+        rename(spark, src, dst)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "rename", dies)
+        with pytest.raises(OSError, match="dies here"):
+            lay.compact_small_files(spark, table)
+    assert lay.compact_small_files(spark, table).first().equal
+    assert sorted(map(str, rows_of_spark(spark.read.parquet(table).select(*lay.TABLE_COLUMNS)))) == before
+
+
 def test_file_layout_lists_every_file(spark, sf001, scratch_dir):
     table = os.path.join(scratch_dir, "events")
     lay.rewrite_event_layout(spark, _events(spark, sf001), table)
