@@ -14,7 +14,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -37,8 +37,8 @@ HEX = frozenset("0123456789abcdef")
 FEATURES = 1 << 14
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 FORBIDDEN = -1e4
-# Longer sentences are decoded in pieces of so many tokens.
-MAX_TOKENS = 400
+# A longer sentence gives several examples to learn from, cut at blanks.
+EXAMPLE_CHARS = 2_000
 # Texts are scanned in groups of about so many characters, and so many distinct tokens are remembered.
 GROUP_CHARS = 2_000_000
 MAX_VOCABULARY = 500_000
@@ -129,24 +129,50 @@ class SecretField:
         moves[OUTSIDE, INSIDE] = FORBIDDEN
         return cls(np.zeros((FEATURES, 3)), moves)
 
-    def decode(self, scores: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The best tags (Viterbi) of all sentences; ``scores`` has their tokens one after the other."""
+    def surely_outside(self, scores: np.ndarray) -> np.ndarray:
+        """Tokens that no best tagging has inside a secret, whatever its other tags are.
+
+        Taking such a token out of a secret changes at most two transitions, or three where the token after it
+        becomes the begin of a secret; its own scores outweigh the worst of these changes.
+        """
+        moves, parts = self.moves, (BEGIN, INSIDE)
+        enter = min(moves[a, OUTSIDE] - moves[a, x] for a in range(3) for x in parts if (a, x) != (OUTSIDE, INSIDE))
+        leave = min(moves[OUTSIDE, b] - moves[x, b] for b in (OUTSIDE, BEGIN) for x in parts)
+        split = min(moves[OUTSIDE, BEGIN] - moves[x, INSIDE] for x in parts) + min(0.0, (moves[BEGIN] - moves[INSIDE]).min())
+        after = np.full(len(scores), min(0.0, leave))
+        after[:-1] = np.minimum(after[:-1], split + scores[1:, BEGIN] - scores[1:, INSIDE])
+        return scores[:, OUTSIDE] - scores[:, 1:].max(axis=1) + min(0.0, enter) + after > 1e-9
+
+    def decode(self, scores: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The best tags (Viterbi) of all sentences; ``scores`` has their tokens one after the other.
+
+        Sentences have any length. They fall apart at tokens that are surely outside, and only the runs
+        between these are decoded, with the transitions from and to their neighbours.
+        """
         tags = np.zeros(len(scores), dtype=np.int8)
-        # Where no token comes near a secret, even with the best transitions, all of the sentence is outside.
-        gain = 2 * max(0.0, self.moves.max() - self.moves[OUTSIDE, OUTSIDE])
-        near = np.maximum.reduceat(scores[:, 1:].max(axis=1) - scores[:, OUTSIDE], starts) + gain > 0
-        starts, sizes = starts[near], sizes[near]
-        order = np.argsort(-sizes, kind="stable")
-        starts, sizes = starts[order], sizes[order]
+        open_tokens = ~self.surely_outside(scores)
+        first = np.zeros(len(scores) + 1, dtype=bool)
+        first[starts] = first[-1] = True
+        begins = open_tokens.copy()
+        begins[1:] &= first[1:-1] | ~open_tokens[:-1]
+        ends = open_tokens.copy()
+        ends[:-1] &= first[1:-1] | ~open_tokens[1:]
+        starts, lasts = np.flatnonzero(begins), np.flatnonzero(ends)
         if not len(starts):
             return tags
-        active = [int(np.searchsorted(-sizes, -t, side="left")) for t in range(int(sizes[0]))]
-        best = scores[starts] + [0, 0, FORBIDDEN]
+        scores = scores.copy()
+        scores[starts] += np.where(first[starts][:, None], [0, 0, FORBIDDEN], self.moves[OUTSIDE])
+        scores[lasts] += np.where(first[lasts + 1][:, None], 0, self.moves[:, OUTSIDE])
+        sizes = lasts - starts + 1
+        order = np.argsort(-sizes, kind="stable")
+        starts, sizes = starts[order], sizes[order]
+        active = np.searchsorted(-sizes, -np.arange(sizes[0]), side="left")
+        best = scores[starts]
         back = []
         for t in range(1, len(active)):
             n = active[t]
             paths = best[:n, :, None] + self.moves
-            back.append(paths.argmax(axis=1))
+            back.append(paths.argmax(axis=1).astype(np.int8))
             best[:n] = paths.max(axis=1) + scores[starts[:n] + t]
         now = best.argmax(axis=1)
         for t in range(len(active) - 1, -1, -1):
@@ -238,9 +264,7 @@ class SecretField:
         for gap in (1, 2, 3):
             scores[gap:] += before[np.where(sentence[gap:] == sentence[:-gap], ids[:-gap], 0)]
         scores[:-1] += after[np.where(sentence[1:] == sentence[:-1], ids[1:], 0)]
-        place = np.arange(len(ids)) - np.flatnonzero(first)[sentence]
-        starts = np.flatnonzero(place % MAX_TOKENS == 0)
-        tags = self.decode(scores, starts, np.diff(starts, append=len(ids)))
+        tags = self.decode(scores, np.flatnonzero(first))
         return np.split(tags, np.cumsum(counts)[:-1])
 
 
@@ -254,14 +278,23 @@ def sentences_of(text: str) -> Iterator[tuple[int, int]]:
         yield at, len(text)
 
 
+def examples_of(text: str) -> Iterator[tuple[int, int]]:
+    """The sentences of a text; long ones in several pieces, which end at blanks and so never within a secret."""
+    for start, end in sentences_of(text):
+        while end - start > EXAMPLE_CHARS and (blank := text.find(" ", start + EXAMPLE_CHARS, end)) >= 0:
+            yield start, blank
+            start = blank
+        yield start, end
+
+
 def _secret_values(text: str) -> list[tuple[int, int]]:
     """The pattern spans without the names to which secrets are assigned."""
     return [(PATTERNS["assign"].match(text, a).start(1) if kind == "assign" else a, b) for kind, a, b in known_secrets(text)]
 
 
 def _tagged(text: str, start: int, end: int, secrets: list[tuple[int, int]]) -> tuple[list[str], list[int]]:
-    """Tokens and true tags of one sentence; the patterns' spans are the truth."""
-    tokens = list(islice(_TOKEN.finditer(text, start, end), MAX_TOKENS))
+    """Tokens and true tags of one example; the patterns' spans are the truth."""
+    tokens = list(_TOKEN.finditer(text, start, end))
     tags: list[int] = []
     for i, token in enumerate(tokens):
         owner = next((s for s in secrets if s[0] < token.end() and s[1] > token.start()), None)
@@ -283,7 +316,7 @@ def train(docs: DataFrame, max_sentences: int = 4000) -> SecretField:
         chosen: dict[str, set[int]] = {kind: set() for kind in shares}
         for text in (t for batch in batches for t in batch["text"] if t):
             secrets, whole = _secret_values(text), None
-            for start, end in sentences_of(text):
+            for start, end in examples_of(text):
                 sentence = text[start:end]
                 if not sentence.strip():
                     continue
