@@ -29,6 +29,14 @@ def settle(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` is called so (in either case)."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def byte_map(lower: bool, keep) -> bytes:
     """A 256-entry byte table: A-Z to a-z if ``lower``; bytes that ``keep`` refuses become blanks."""
     out = bytearray(range(256))

@@ -4,7 +4,8 @@ The state is a table of exact reference counts: for every long line, how many do
 which is the last of them. A line held by enough documents is common, and all documents but the last
 drop it. The common lines of each shard of the table also stand in a cuckoo filter, which supports
 deletion; documents test their lines against these small filters, so that only lines that may be
-common travel to the exact table. Adding and removing documents adjusts counts and filters, and the
+common travel to the exact table. Filters that are small together go to the documents; beyond that, lines
+go to the filter of their shard. The number of shards follows the number of common lines. Adding and removing documents adjusts counts and filters, and the
 result equals a fresh build over the documents that remain.
 """
 
@@ -16,16 +17,21 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saaslens.llm.common import byte_map, documents, settle
+from saaslens.llm.common import byte_map, documents, free_name, settle
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
+# Shards double whenever a filter would hold more common lines than this on average.
+LINES_PER_SHARD = 200_000
 FILTER_SHARDS = 64
-# Filters larger than this in all stay out of the tasks; every long line then goes to the exact table.
+# Filters up to this size in all are sent to every task; larger ones stay, and the lines come to them.
 MAX_FILTER_BYTES = 64_000_000
+# Each filter that stays is copied to so many tasks, which share its lines: one line may be in a third of all documents.
+FILTER_COPIES = 64
 
 _LOWER = byte_map(True, lambda b: True)
 _CONTINUATION = bytes(range(0x80, 0xC0))
@@ -45,7 +51,7 @@ def _keys(text: str | None, min_chars: int) -> list[bytes | None]:
     return [line_key(line, min_chars) for line in (text or "").encode().translate(_LOWER).split(b"\n")]
 
 
-def _references(min_chars: int, filters: list | None = None):
+def _references(min_chars: int, filters: Broadcast | None = None, shards: int = FILTER_SHARDS):
     """Rows (high, low, doc_id) for the distinct long lines of each document, or those a filter may hold."""
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         loaded = None if filters is None else {shard: CuckooFilter.load(data) for shard, data in filters.value}
@@ -58,7 +64,7 @@ def _references(min_chars: int, filters: list | None = None):
             pairs = np.frombuffer(b"".join(keys), "<i8").reshape(-1, 2)
             owner = np.array(owners, np.int64)
             if loaded is not None:
-                held = _maybe_common(loaded, pairs)
+                held = _maybe_common(loaded, pairs, shards)
                 pairs, owner = pairs[held], owner[held]
             yield pd.DataFrame({"high": pairs[:, 0], "low": pairs[:, 1], "doc_id": owner})
     return scan
@@ -110,7 +116,9 @@ class CuckooFilter:
                     self.table[place, slots[0]] = 0
                     break
             else:
-                self.rest = [r for r in self.rest if r not in (int(bucket) << 16 | int(mark), int(other) << 16 | int(mark))]
+                whole = next((r for r in (int(b) << 16 | int(mark) for b in (bucket, other)) if r in self.rest), None)
+                if whole is not None:
+                    self.rest.remove(whole)
 
     def contains(self, keys: np.ndarray) -> np.ndarray:
         marks, bucket, other = self._places(keys)
@@ -131,18 +139,28 @@ class CuckooFilter:
         return loaded
 
 
-def _shard(high: np.ndarray) -> np.ndarray:
-    return high & (FILTER_SHARDS - 1)
-
-
-def _maybe_common(filters: dict[int, CuckooFilter], pairs: np.ndarray) -> np.ndarray:
-    held, shards = np.zeros(len(pairs), bool), _shard(pairs[:, 0])
+def _maybe_common(filters: dict[int, CuckooFilter], pairs: np.ndarray, n_shards: int) -> np.ndarray:
+    held, shards = np.zeros(len(pairs), bool), pairs[:, 0] & (n_shards - 1)
     for shard, members in filters.items():
         rows = np.flatnonzero(shards == shard)
         held[rows] = members.contains(pairs[rows, 1])
     return held
 
 
+def _test_at_filters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Lines that may be common, from rows sorted by shard in which each shard's filter precedes its lines."""
+    at, members = None, None
+    for batch in batches:
+        for shard, rows in batch.groupby("shard", sort=False):
+            is_filter = rows["data"].notna()
+            if is_filter.any():
+                at, members = shard, CuckooFilter.load(rows["data"][is_filter].iloc[0])
+            lines = rows[~is_filter]
+            # A shard without a filter has no common line.
+            if shard == at and len(lines):
+                yield lines.loc[members.contains(lines["low"].to_numpy(np.int64)), ["high", "low", "doc_id"]]
+
+
 def _change_filter(key: tuple, old: pd.DataFrame, changes: pd.DataFrame) -> pd.DataFrame:
     """Apply the lines of one shard that became common or ceased to be; outgrown filters are rebuilt."""
     keys = changes["low"].to_numpy(np.int64)
@@ -168,6 +186,7 @@ class LineIndex:
     filters: DataFrame
     min_chars: int = MIN_CHARS
     min_documents: int = MIN_DOCUMENTS
+    shards: int = FILTER_SHARDS
 
     @classmethod
     def build(cls, docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> LineIndex:
@@ -175,9 +194,30 @@ class LineIndex:
         return cls(spark.createDataFrame([], "high long, low long, n_docs long, last_doc long"),
                    spark.createDataFrame([], "shard int, data binary"), min_chars, min_documents).add(docs)
 
+    @staticmethod
+    def _shard(shards: int) -> Column:
+        return F.col("high").bitwiseAND(shards - 1).cast("int").alias("shard")
+
+    def _lines(self, docs: DataFrame, filters: Broadcast | None = None) -> DataFrame:
+        """The distinct long lines of every document with an id; with filters, only those that may be common."""
+        return (docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+                .mapInPandas(_references(self.min_chars, filters, self.shards), _REFERENCES))
+
+    def _maybe_common_lines(self, docs: DataFrame) -> DataFrame:
+        size = self.filters.agg(F.sum(F.octet_length("data"))).first()[0] or 0
+        if size <= MAX_FILTER_BYTES:
+            return self._lines(docs, docs.sparkSession.sparkContext.broadcast([tuple(row) for row in self.filters.collect()]))
+        lines = self._lines(docs).select(self._shard(self.shards), F.pmod("doc_id", F.lit(FILTER_COPIES)).cast("int").alias("copy"),
+                                         F.lit(None).cast("binary").alias("data"), "high", "low", "doc_id")
+        # Zeros, not nulls: pandas would turn the 64-bit keys beside a null into floats.
+        filters = self.filters.select("shard", F.explode(F.sequence(F.lit(0), F.lit(FILTER_COPIES - 1))).alias("copy"), "data",
+                                      *[F.lit(0).cast("long").alias(c) for c in ("high", "low", "doc_id")])
+        return (lines.unionByName(filters).repartition("shard", "copy")
+                .sortWithinPartitions("shard", "copy", F.col("data").isNull())
+                .mapInPandas(_test_at_filters, _REFERENCES))
+
     def _count(self, docs: DataFrame) -> DataFrame:
-        lines = (docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-                 .mapInPandas(_references(self.min_chars), _REFERENCES))
+        lines = self._lines(docs)
         return lines.groupBy("high", "low").agg(F.count(F.lit(1)).alias("n_docs"), F.max("doc_id").alias("last_doc"))
 
     def _updated(self, merged: DataFrame) -> LineIndex:
@@ -185,12 +225,16 @@ class LineIndex:
         merged = settle(merged, "line-counts")
         common = F.col("n_docs") >= self.min_documents
         was_common = F.col("n_before") >= self.min_documents
+        shards, n_common = self.shards, merged.where(common).count()
+        while shards * LINES_PER_SHARD < n_common:
+            shards *= 2
         changes = merged.where(common | was_common).select(
-            F.col("high").bitwiseAND(FILTER_SHARDS - 1).cast("int").alias("shard"), "low",
-            common.alias("now"), was_common.alias("before"))
-        filters = (self.filters.groupBy("shard").cogroup(changes.groupBy("shard"))
+            self._shard(shards), "low", common.alias("now"), was_common.alias("before"))
+        # With more shards, every filter is built anew.
+        old = self.filters if shards == self.shards else self.filters.limit(0)
+        filters = (old.groupBy("shard").cogroup(changes.groupBy("shard"))
                    .applyInPandas(_change_filter, "shard int, data binary"))
-        return replace(self, counts=merged.where("n_docs > 0").drop("n_before"), filters=settle(filters, "line-filters"))
+        return replace(self, counts=merged.where("n_docs > 0").drop("n_before"), filters=settle(filters, "line-filters"), shards=shards)
 
     def add(self, docs: DataFrame) -> LineIndex:
         """Take in documents that the index does not hold."""
@@ -208,8 +252,7 @@ class LineIndex:
                               F.col("n_docs").alias("n_before"),
                               F.coalesce(F.col("last_gone") == F.col("last_doc"), F.lit(False)).alias("lost")), "line-removal")
         lost = left.where("lost and n_docs > 0").select("high", "low")
-        found = (remaining.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-                 .mapInPandas(_references(self.min_chars), _REFERENCES)
+        found = (self._lines(remaining)
                  .join(lost, ["high", "low"], "left_semi").groupBy("high", "low").agg(F.max("doc_id").alias("found")))
         return self._updated(left.join(found, ["high", "low"], "left")
                              .select("high", "low", "n_docs", F.coalesce("found", "last_doc").alias("last_doc"), "n_before"))
@@ -218,18 +261,13 @@ class LineIndex:
         """Remove common lines from every document but the last that holds them.
 
         Adds ``kept_text`` (the other lines, joined by line feeds), ``n_lines`` before and ``n_dropped``;
-        existing columns of these names are replaced. A null or empty text is one empty line.
+        existing columns of these names are replaced. A null or empty text is one empty line; an empty
+        table stays empty.
         """
-        spark = docs.sparkSession
-        size = self.filters.agg(F.sum(F.octet_length("data"))).first()[0] or 0
-        filters = [tuple(row) for row in self.filters.collect()] if size <= MAX_FILTER_BYTES else None
-        shared = None if filters is None else spark.sparkContext.broadcast(filters)
-        maybe = (docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-                 .mapInPandas(_references(self.min_chars, shared), _REFERENCES))
+        dropping, drops, rewritten = (free_name(docs, name) for name in ("dropping_doc", "drops", "rewritten"))
         common = self.counts.where(F.col("n_docs") >= self.min_documents)
-        drops = (maybe.join(common, ["high", "low"]).where("doc_id < last_doc")
-                 .groupBy("doc_id").agg(F.collect_set(F.struct("high", "low")).alias("drops"))
-                 .withColumnRenamed("doc_id", "dropping_doc"))
+        dropped_lines = (self._maybe_common_lines(docs).join(common, ["high", "low"]).where("doc_id < last_doc")
+                         .groupBy(F.col("doc_id").alias(dropping)).agg(F.collect_set(F.struct("high", "low")).alias(drops)))
         min_chars = self.min_chars
 
         @F.pandas_udf("kept_text string, n_lines long, n_dropped long")
@@ -245,9 +283,9 @@ class LineIndex:
             return pd.DataFrame(rows, columns=["kept_text", "n_lines", "n_dropped"])
 
         kept = docs.columns
-        return (docs.join(drops, F.col("doc_id").cast("long") == F.col("dropping_doc"), "left")
-                .withColumn("rewritten", rewrite("text", "drops"))
-                .select(*[c for c in kept if c not in ("kept_text", "n_lines", "n_dropped")], "rewritten.*"))
+        return (docs.join(dropped_lines, F.col("doc_id").cast("long") == F.col(dropping), "left")
+                .withColumn(rewritten, rewrite("text", drops))
+                .select(*[c for c in kept if c not in ("kept_text", "n_lines", "n_dropped")], f"{rewritten}.*"))
 
 
 def run_drop_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ Personal data, credentials and addresses in these texts are invented for the tes
 import random
 import re
 import zlib
+from itertools import pairwise, product
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -95,6 +96,38 @@ def test_line_index_is_reversible(make_docs):
     assert all(r["n_dropped"] == 0 for r in _rows(few.drop_common_lines(docs.where("doc_id <= 4"))).values())
 
 
+def test_lines_go_to_filters_too_large_to_send(make_docs, monkeypatch):
+    rng = random.Random(8)
+    common = [f"{i} is a long line that several of these documents have in common" for i in range(300)]
+    texts = [None, "", *["\n".join([*rng.sample(common, 12), f"{i} is a long line of this document and of no other one"]) for i in range(200)]]
+    docs = make_docs(texts).withColumns({name: F.lit("own") for name in ("drops", "rewritten", "dropping_doc")})
+    index = line_dedup.LineIndex.build(docs)
+    sent = _rows(index.drop_common_lines(docs))
+    assert sent[2]["drops"] == sent[2]["rewritten"] == "own" and sum(r["n_dropped"] for r in sent.values()) > 1000
+    monkeypatch.setattr(line_dedup, "MAX_FILTER_BYTES", 0)
+    monkeypatch.setattr(line_dedup, "LINES_PER_SHARD", 1)
+    sharded = line_dedup.LineIndex.build(docs)
+    assert sharded.shards == 512 > index.shards
+    monkeypatch.setattr(line_dedup, "FILTER_COPIES", 3)
+    assert _rows(sharded.drop_common_lines(docs)) == _rows(index.drop_common_lines(docs)) == sent
+    holders = {line: [i for i, t in enumerate(texts) if line in (t or "").split("\n")] for line in common}
+    for i, text in enumerate(texts):
+        kept = [line for line in (text or "").split("\n") if len(holders.get(line, [])) < 5 or holders[line][-1] == i]
+        assert sent[i]["kept_text"] == "\n".join(kept)
+
+
+def test_an_overflowing_filter_forgets_one_entry_at_a_time():
+    members = line_dedup.CuckooFilter(1)
+    same = np.full(30, 77, np.int64)
+    members.add(same)
+    assert members.rest
+    for left in range(29, 0, -1):
+        members.discard(same[:1])
+        assert members.contains(same[:1]).all(), left
+    members.discard(same[:1])
+    assert not members.contains(same[:1]).any()
+
+
 def test_cuckoo_filter_forgets_nothing_it_holds():
     keys = np.random.default_rng(4).integers(-2**62, 2**62, 3000)
     members = line_dedup.CuckooFilter(3000)
@@ -117,6 +150,28 @@ def test_secret_field_adds_spans_beyond_patterns(make_docs):
     assert secret_scan.known_secrets('é API_KEY: "abcdef" token=abc')[0] == ("assign", 2, 18)
 
 
+def test_secret_field_decodes_whole_sentences():
+    """The best tags are those of a search through all taggings, also where a sentence falls apart."""
+    rng = np.random.default_rng(12)
+    for scale in (0.3, 1, 3) * 20:
+        field = secret_scan.SecretField.empty()
+        field.moves = np.where(field.moves < 0, field.moves, rng.normal(size=(3, 3)) * scale)
+        scores = rng.normal(size=(14, 3)) * 3 + [rng.choice([0, 3, 6]), 0, 0]
+        tags = field.decode(scores, np.array([0, 5, 6]))
+        for a, b in ((0, 5), (5, 6), (6, 14)):
+            paths = product(range(3), repeat=b - a)
+            value = {p: scores[range(a, b), list(p)].sum() + sum(field.moves[m] for m in pairwise(p))
+                     for p in map(tuple, paths) if p[0] != secret_scan.INSIDE}
+            assert max(value, key=value.get) == tuple(tags[a:b])
+
+
+def test_long_sentences_give_examples_to_their_end():
+    text = "word " * 3000 + "token: abcdefgh1234 and more. Next one"  # a made-up credential
+    pieces = list(secret_scan.examples_of(text))
+    assert "".join(text[a:b] for a, b in pieces) == text and len(pieces) > 7
+    assert any("abcdefgh1234" in text[a:b] for a, b in pieces)
+
+
 def test_secret_field_finds_short_secrets_and_keys_without_digits(make_docs):
     rng = random.Random(15)
 
