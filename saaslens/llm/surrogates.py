@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saaslens.llm.common import documents, settle
+from saaslens.llm.common import documents, free_name, settle
 
 LOWER = "abcdefghijklmnopqrstuvwxyz"
 DIGITS = "0123456789"
@@ -74,6 +74,10 @@ _PHONES = [
     r"\d{2,3}(?:[ .]\d\d){3,4}",
 ]
 
+# Country calling codes: one or two digits where listed, three otherwise.
+_DIAL_CODE = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+_DIAL_PREFIX = re.compile(rf"(?:(?:\+|00){_DIAL_CODE}[ ./\xa0\u202f-]*)?(?:\(0\)|\(?0)?")
+
 _UPPER = "[" + "".join(c for c in map(chr, range(0x2000)) if c.isupper()) + "]"
 _LETTER = r"[^\W\d_][\u0300-\u036f]*"
 _SPACE = r"[ \t\xa0\u202f]+"
@@ -163,6 +167,37 @@ def _card(key: bytes, text: str) -> str:
     return "".join(next(supply) if c in DIGITS else c for c in text)
 
 
+def iban_check(country: str, account: str) -> int:
+    """The check digits (2 to 98) that complete a bank account number."""
+    return 98 - int("".join(str(int(c, 36)) for c in f"{account}{country}00")) % 97
+
+
+def _iban(key: bytes, text: str) -> str:
+    """The country stays; check digits stay right, or wrong by as much as before."""
+    code = text.replace(" ", "")
+    country, check, account = code[:2], int(code[2:4]), code[4:]
+    new = reshape(key, account, f"iban {country}")
+    if 2 <= check <= 98:
+        check = (check - 2 + iban_check(country, new) - iban_check(country, account)) % 97 + 2
+    supply = iter(f"{country}{check:02}{new}")
+    return "".join(c if c == " " else next(supply) for c in text)
+
+
+def _phone(key: bytes, text: str) -> str:
+    """The country code and the zero before an area code stay; no other zero comes first."""
+    prefix = _DIAL_PREFIX.match(text).group()
+    old = new = text[len(prefix):]
+    while True:
+        # Repeating the permutation until the form fits keeps different numbers different.
+        new = reshape(key, new, f"phone {prefix}")
+        if _starts_with_zero(new) == _starts_with_zero(old):
+            return prefix + new
+
+
+def _starts_with_zero(number: str) -> bool:
+    return next((c for c in number if c in DIGITS), "") == "0"
+
+
 def _address(key: bytes, text: str) -> str:
     value = 0
     for part in text.split("."):
@@ -275,7 +310,8 @@ def replace_names(key: bytes, text: str, names: dict[str, Name], settled: Settle
 
 def replace_entity(key: bytes, kind: str, text: str) -> str:
     """The surrogate of an entity other than a person."""
-    change: Callable[[bytes, str], str] = {"card": _card, "ip": _address, "email": _email}.get(kind, lambda k, t: reshape(k, t, kind))
+    change: Callable[[bytes, str], str] = {
+        "card": _card, "ip": _address, "email": _email, "iban": _iban, "phone": _phone}.get(kind, lambda k, t: reshape(k, t, kind))
     return change(key, text)
 
 
@@ -386,8 +422,9 @@ def pseudonymise(docs: DataFrame, key: bytes | None = None, max_draws: int = 20)
 
 
 def _unpack(docs: DataFrame, swapped: Column) -> DataFrame:
-    columns = [F.col("swapped.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "replaced"]
-    return docs.withColumn("swapped", swapped).select(*columns, F.col("swapped.kinds").alias("replaced"))
+    name = free_name(docs, "swapped")
+    columns = [F.col(f"{name}.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "replaced"]
+    return docs.withColumn(name, swapped).select(*columns, F.col(f"{name}.kinds").alias("replaced"))
 
 
 def run_pseudonymise(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -228,6 +228,21 @@ def test_surrogates_cover_whole_names_and_phone_groupings(make_docs):
     assert all(rows[i]["replaced"] == ["phone"] for i in range(3, 9)) and found[9] == texts[9]
 
 
+def test_accounts_and_phones_keep_their_country(make_docs):
+    texts = ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "DE88370400440532013000", "+49 30 12345678", "+44 (0)20 7946 0958",
+             "030 12345678", "+1 (212) 555-7713", "0033 1 23 45 67 89"]
+    docs = make_docs(texts).withColumn("swapped", F.lit("own"))
+    rows = _rows(surrogates.pseudonymise(docs, b"key"))
+    new = [rows[i]["text"] for i in range(len(texts))]
+    valid = [surrogates.iban_check(c[:2], c[4:]) == int(c[2:4]) for c in (n.replace(" ", "") for n in new[:3])]
+    assert valid == [True, True, False] and [n[:2] for n in new[:3]] == ["DE", "GB", "DE"]
+    assert re.fullmatch(r"GB\d\d [A-Z]{4} \d{4} \d{4} \d{4} \d\d", new[1])
+    forms = [r"\+49 [1-9]\d \d{8}", r"\+44 \(0\)[1-9]\d \d{4} \d{4}", r"0[1-9]\d \d{8}", r"\+1 \([1-9]\d\d\) \d{3}-\d{4}", r"0033 [1-9]( \d\d){4}"]
+    assert all(re.fullmatch(form, n) for form, n in zip(forms, new[3:])) and not set(new) & set(texts)
+    assert rows[0]["swapped"] == "own"
+    assert len({surrogates.replace_entity(b"k", "phone", f"+49 {n:02}") for n in range(100)}) == 100
+
+
 def test_different_people_get_different_surrogates(make_docs):
     firsts = [a + b for a in ("Al", "Ber", "Cor", "Dan", "El") for b in ("an", "do", "fin", "mar", "ton", "vin")]
     texts = [f"Mr {first} Smith" for first in firsts] + ["Dr Ada Byron", "Ms Ada Byron", "Dr A. Byron"]
