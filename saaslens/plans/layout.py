@@ -14,7 +14,7 @@ from saaslens.functions import event_month, lower_quantile, newest_time
 from saaslens.functions.sqltext import avg2_sql
 from saaslens.operators import difference_columns, multiset_counts, multiset_difference
 from saaslens.plans.events import KPI_END, KPI_EVENT_TYPE, KPI_SERVICE, KPI_START, KPI_TENANT, kpi_filter
-from saaslens.session import ensure_checkpoint_dir, new_work_path
+from saaslens.session import new_work_path
 from saaslens.sources import files
 from saaslens.sources.tables import EVENT_COLUMNS, read_table
 
@@ -200,87 +200,51 @@ def reconcile_event_copies(left: DataFrame, right: DataFrame) -> DataFrame:
     return summary.unionByName(diff)
 
 
-def _granules(events: DataFrame, key: list[str], granule_rows: int, partitions: int) -> DataFrame:
-    """Number rows by their position in (month, key) order and cut each month into granules.
+def _pruned(rows: Column, before: Column, until: Column, granule_rows: int) -> Column:
+    """What a min/max index selects in a sorted month of ``rows`` rows, of which ``before`` sort below the
+    filter's interval and ``until`` below its end.
 
-    Rows are range-partitioned on (month, key) and sorted inside each task; a small per-task
-    summary (rows and first local index per task and month) gives every task the offset of its
-    first row within the month. No month is ever ordered inside a single task.
-
-    Range bounds come from sampling and differ between evaluations, so the partitioned, numbered
-    rows are written once with a reliable checkpoint (to the session's checkpoint folder) and both
-    the summary and the numbering read that copy. Pass only the columns needed downstream.
+    A granule is selected if its first row is below the end of the interval and its last row is not below the
+    start. So the selected ones are neighbours, from the granule at position ``before`` to that at ``until`` - 1.
     """
-    ranged = (events.repartitionByRange(partitions, "event_month", *key)
-                    .sortWithinPartitions("event_month", *key)
-                    .withColumn("__pid", F.spark_partition_id())
-                    .withColumn("__local", F.monotonically_increasing_id()
-                                - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
-                    .checkpoint(eager=True))
-    per_task = ranged.groupBy("event_month", "__pid").agg(F.count(F.lit(1)).alias("__n"), F.min("__local").alias("__first"))
-    w = Window.partitionBy("event_month").orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    per_task = per_task.withColumn("__offset", F.coalesce(F.sum("__n").over(w), F.lit(0)))
-    numbered = ranged.join(per_task.select("event_month", "__pid", "__offset", "__first"), ["event_month", "__pid"])
-    index = F.col("__offset") + F.col("__local") - F.col("__first")
-    return numbered.withColumn("granule", F.floor(index / F.lit(granule_rows)).cast("bigint"))
+    size = F.lit(granule_rows).cast("bigint")
+    first, end = F.floor(before / size), F.ceil(until / size)
+    some = (before < rows) & (end > first)
+    return F.struct(F.sum(F.ceil(rows / size)).alias("granules"),
+                    F.sum(F.when(some, end - first).otherwise(0)).alias("selected_granules"),
+                    F.sum(F.when(some, F.least(end * size, rows) - first * size).otherwise(0)).alias("selected_rows"))
 
 
 def layout_pruning_study(events: DataFrame, granule_rows: int = GRANULE_ROWS, tenant=KPI_TENANT,
-                         service=KPI_SERVICE, event_type=KPI_EVENT_TYPE, start=KPI_START, end=KPI_END,
-                         partitions: int | None = None) -> DataFrame:
+                         service=KPI_SERVICE, event_type=KPI_EVENT_TYPE, start=KPI_START, end=KPI_END) -> DataFrame:
     """For each sort layout: granules, granules a min/max range index selects for the KPI filter,
-    rows in them, and the KPI computed from the selected granules only (equal for both layouts).
+    rows in them, and the KPI itself.
 
-    A granule is selected when the lexicographic interval between its smallest and largest key
-    tuple meets the filter. Both layouts lead with the columns the filter fixes by equality,
-    followed by the time range, so the matching tuples form one interval [low, high) of key
-    prefixes and the test is prefix(min) < high and prefix(max) >= low.
+    Within each month, rows are sorted by the layout's key and cut into granules. Both keys lead with the columns
+    that the filter fixes by equality, followed by the time range, so the matching rows form one interval
+    [low, high) of key prefixes. Where that interval begins and ends in the sorted month follows from how
+    many rows sort below ``low`` and below ``high``: one pass counts them for both layouts, and no row is sorted.
+    Every matching row lies in a selected granule of either layout, so the KPI is computed once.
     """
-    spark = events.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = _num_partitions(spark, partitions)
-    fixed = {"tenant_id": F.lit(tenant).cast("bigint"), "service_name": F.lit(service),
-             "event_type": F.lit(event_type)}
-    lo_ts, hi_ts = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
-    out = []
+    conditions = {"tenant_id": [F.lit(tenant).cast("bigint")] * 2, "service_name": [F.lit(service)] * 2, "event_type": [F.lit(event_type)] * 2,
+                  "event_timestamp": [F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")]}
+    below = []
     for design, key in DESIGNS.items():
-        prefix = []
-        for c in key:
-            if c == "event_timestamp":
-                prefix.append(c)
-                break
-            if c not in fixed:
-                raise ValueError(f"key column {c} precedes the range column without a condition")
-            prefix.append(c)
-        low = F.struct(*[(fixed[c] if c != "event_timestamp" else lo_ts).alias(c) for c in prefix])
-        high = F.struct(*[(fixed[c] if c != "event_timestamp" else hi_ts).alias(c) for c in prefix])
-        needed = sorted(set(key) | {"tenant_id", "service_name", "event_type", "event_timestamp",
-                                     "duration_ms", "status_code"})
-        narrow = with_month(events).select("event_month", *needed)
-        numbered = _granules(narrow, key, granule_rows, n).select("event_month", "granule", *needed)
-        stats = numbered.groupBy("event_month", "granule").agg(
-            F.min(F.struct(*prefix)).alias("__min"), F.max(F.struct(*prefix)).alias("__max"),
-            F.count(F.lit(1)).alias("__rows"))
-        stats = stats.withColumn("__selected", (F.col("__min") < high) & (F.col("__max") >= low))
-        counts = stats.agg(F.count(F.lit(1)).alias("granules"),
-                           F.count_if("__selected").alias("selected_granules"),
-                           F.coalesce(F.sum(F.when(F.col("__selected"), F.col("__rows"))), F.lit(0))
-                            .cast("bigint").alias("selected_rows"))
-        chosen = stats.where("__selected").select("event_month", "granule")
-        rows = kpi_filter(numbered.join(chosen, ["event_month", "granule"], "left_semi"),
-                          tenant, service, event_type, start, end)
-        kpi = rows.agg(F.count(F.lit(1)).alias("requests"),
-                       F.count_if(F.col("status_code") >= 400).alias("errors"),
-                       F.round(F.avg("duration_ms"), 2).alias("avg_duration_ms"),
-                       lower_quantile("duration_ms", 0.95).alias("p95_duration_ms"))
-        cols = ["granules", "selected_granules", "selected_rows", "requests", "errors", "avg_duration_ms",
-                "p95_duration_ms"]
-        joined = (counts.unionByName(kpi, allowMissingColumns=True)
-                        .agg(*[F.max(c).alias(c) for c in cols])
-                        .withColumn("design", F.lit(design)))
-        out.append(joined.select("design", "granules", "selected_granules", "selected_rows", "requests", "errors",
-                                 "avg_duration_ms", "p95_duration_ms"))
-    return out[0].unionByName(out[1])
+        prefix = key[:key.index("event_timestamp") + 1]
+        for side, name in enumerate(("before", "until")):
+            border = F.struct(*[conditions[c][side].alias(c) for c in prefix])
+            below.append(F.count_if(F.struct(*prefix) < border).alias(f"{design}_{name}"))
+    months = with_month(events).groupBy("event_month").agg(F.count(F.lit(1)).alias("rows"), *below)
+    pruned = months.agg(*[_pruned(F.col("rows"), F.col(f"{design}_before"), F.col(f"{design}_until"), granule_rows).alias(design)
+                          for design in DESIGNS])
+    kpi = kpi_filter(events, tenant, service, event_type, start, end).agg(F.struct(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status_code") >= 400).alias("errors"),
+        F.round(F.avg("duration_ms"), 2).alias("avg_duration_ms"), lower_quantile("duration_ms", 0.95).alias("p95_duration_ms")).alias("kpi"))
+    both = pruned.unionByName(kpi, allowMissingColumns=True).agg(*[F.max(c).alias(c) for c in [*DESIGNS, "kpi"]])
+    counts = ["granules", "selected_granules", "selected_rows"]
+    return (both.select("kpi", F.explode(F.array(*[F.struct(F.lit(design).alias("design"), F.col(design).alias("counts")) for design in DESIGNS]))
+                        .alias("layout"))
+            .select("layout.design", *[F.coalesce(f"layout.counts.{c}", F.lit(0)).cast("bigint").alias(c) for c in counts], "kpi.*"))
 
 
 def retention_apply(spark: SparkSession, table_path: str, as_of=None, days: int = 7,

@@ -1,5 +1,6 @@
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -126,6 +127,29 @@ def test_pruning_study_small_granules(spark, odd):
            (bad.requests, bad.errors, bad.avg_duration_ms, bad.p95_duration_ms)
 
 
+def test_pruning_study_matches_sorted_granules(spark, odd):
+    """Against the sorted rows themselves, for granules and filters of many sizes."""
+    events = _events(spark, odd).where("event_timestamp is not null")
+    rows = lay.with_month(events).toPandas()
+    rows["event_timestamp"] = rows["event_timestamp"].dt.tz_localize(None)
+    for size, tenant, start, end in ((7, 101, "2026-02-03", "2026-02-09"), (64, 1, "2026-01-01", "2026-06-01"), (50, 5000, "2026-03-01", "2026-03-01"),
+                                     (10**6, 101, "2020-01-01", "2020-02-01")):
+        got = {r.design: r for r in lay.layout_pruning_study(events, size, tenant=tenant, start=start, end=end).collect()}
+        for design, key in lay.DESIGNS.items():
+            prefix = key[:key.index("event_timestamp") + 1]
+            fixed = {"tenant_id": tenant, "service_name": lay.KPI_SERVICE, "event_type": lay.KPI_EVENT_TYPE}
+            low, high = (tuple(fixed.get(c, pd.Timestamp(t)) for c in prefix) for t in (start, end))
+            granules = [part for _, month in rows.groupby("event_month") for order in [sorted(month[prefix].itertuples(index=False, name=None))]
+                        for part in [order[i:i + size] for i in range(0, len(order), size)]]
+            chosen = [g for g in granules if g[0] < high and g[-1] >= low]
+            assert got[design][1:4] == (len(granules), len(chosen), sum(map(len, chosen)))
+
+
+def test_pruning_study_of_an_empty_table(spark, odd):
+    rows = lay.layout_pruning_study(_events(spark, odd).limit(0)).collect()
+    assert sorted(r.design for r in rows) == sorted(lay.DESIGNS) and all(r[1:] == (0, 0, 0, 0, 0, None, None) for r in rows)
+
+
 def test_retention_apply_rewrites_only_expired_months(spark, sf001, scratch_dir):
     table = os.path.join(scratch_dir, "events")
     lay.rewrite_event_layout(spark, _events(spark, sf001), table)
