@@ -103,9 +103,10 @@ def compare_copies(before: DataFrame, after: DataFrame, columns=TABLE_COLUMNS) -
                       _weighted_signature("__r").alias("signature_after"), *difference_columns())
 
 
-def _signature(events: DataFrame) -> list[int]:
-    """Rows, sum of durations and error rows."""
-    return list(events.agg(F.count(F.lit(1)), F.coalesce(F.sum("duration_ms"), F.lit(0)), F.count_if(F.col("status_code") >= 400)).first())
+def _signature(table: DataFrame) -> list[int]:
+    """Rows, sum of durations, error rows and data files of a written table."""
+    return list(table.agg(F.count(F.lit(1)), F.coalesce(F.sum("duration_ms"), F.lit(0)), F.count_if(F.col("status_code") >= 400),
+                          F.count_distinct("_metadata.file_path")).first())
 
 
 def _files_to_merge(table: DataFrame, files_per_partition: int) -> DataFrame:
@@ -137,8 +138,7 @@ def compact_small_files(spark: SparkSession, table_path: str, files_per_partitio
     run = files.run_id()
     staged = files.staging_path(table_path, run)
     table = spark.read.schema(TABLE_SCHEMA).parquet(table_path)
-    whole = _signature(table)
-    files_before = files.file_layout(table).count()
+    *whole, files_before = _signature(table)
     # The moves are made one by one from here, so the names of the files concerned are needed here.
     small = _files_to_merge(table, max(1, int(files_per_partition))).collect()
     merged, equal, arriving = whole, True, []
