@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saaslens.llm.common import documents, settle
+from saaslens.llm.common import documents
 from saaslens.llm.decontamination import is_contaminated, mark_passages
 from saaslens.llm.language_mixture import UNDETERMINED, detect_documents
 from saaslens.llm.ngram_join import join_documents
 from saaslens.llm.sharding import shard_by_bytes
 from saaslens.llm.source_mixture import mix_sources
+from saaslens.session import new_work_path
+from saaslens.sources.files import remove_own
 from saaslens.sources.tables import read_table
 
 # A document stays if one language has at least this share of its text.
@@ -66,8 +68,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder."""
-    docs = documents(spark, data_dir)
+    """Apply all stages to the documents of a data folder.
+
+    Each stage's documents are removed once those of the next stage are written.
+    """
+    docs, before = documents(spark, data_dir), None
     for name, stage in STAGES:
-        docs = settle(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        result = stage(spark, docs, data_dir)
+        folder = new_work_path(spark, name.replace(" ", "-"))
+        result.write.parquet(folder)
+        docs = spark.read.schema(result.schema).parquet(folder)
+        if before:
+            remove_own(spark, before)
+        before = folder
     return docs
