@@ -14,14 +14,16 @@ from saaslens.session import pin_utc
 
 def file_message_stream(spark: SparkSession, folder: str, name: str = "event_messages",
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Messages landed as Parquet files ``<name>*.parquet`` in ``folder``, picked up as they appear."""
+    """Messages landed as Parquet datasets ``<name>*.parquet`` in ``folder``, picked up as they appear.
+
+    A dataset is one file or a folder of files.
+    """
     pin_utc(spark)
-    pattern = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    landed = f"{folder.rstrip('/')}/{name}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(landed).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(landed)
 
 
 def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str, **options) -> DataFrame:

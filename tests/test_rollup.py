@@ -12,6 +12,12 @@ def test_rollup_matches_fresh_count(spark, sf001):
     assert_same(run_event_rollup_refresh(spark, sf001), duck(sf001), EVENT_ROLLUP_SQL)
 
 
+def test_messages_in_a_folder_of_files(spark, odd, scratch_dir):
+    for table in ("saas_events.parquet", "event_messages.parquet"):
+        spark.read.parquet(os.path.join(odd, table)).repartition(3).write.parquet(os.path.join(scratch_dir, table))
+    assert_same(run_event_rollup_refresh(spark, scratch_dir), duck(odd), EVENT_ROLLUP_SQL)
+
+
 def test_batches_replays_and_restarts_change_nothing(spark, odd, scratch_dir):
     landing, rollup = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "rollup")
     os.makedirs(landing)
