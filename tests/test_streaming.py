@@ -52,6 +52,19 @@ def test_many_batches_copies_and_restart(spark, odd, scratch_dir):
     assert_same(read_quarantine(spark, paths["quarantine"]), con, jobs.STREAM_QUARANTINE_EVENTS_SQL)
 
 
+@pytest.fixture
+def landed_folder(spark, odd, scratch_dir):
+    """A data folder whose messages are a folder of several files."""
+    table = os.path.join(scratch_dir, "landed", "event_messages.parquet")
+    spark.read.parquet(os.path.join(odd, "event_messages.parquet")).repartition(3).write.parquet(table)
+    return os.path.dirname(table)
+
+
+def test_ingest_of_a_folder_of_files(spark, odd, landed_folder, scratch_dir):
+    paths = jobs.ingest_folder(spark, landed_folder, work=os.path.join(scratch_dir, "w"), max_files_per_trigger=2)
+    assert_same(read_events(spark, paths["events"]), duck(odd), jobs.STREAM_INGEST_EVENTS_SQL)
+
+
 def test_replayed_batch_is_idempotent(spark, odd, scratch_dir):
     msgs = spark.read.parquet(os.path.join(odd, "event_messages.parquet"))
     events, quarantine = os.path.join(scratch_dir, "e"), os.path.join(scratch_dir, "q")
