@@ -65,6 +65,10 @@ def test_ingest_of_a_folder_of_files(spark, odd, landed_folder, scratch_dir):
     assert_same(read_events(spark, paths["events"]), duck(odd), jobs.STREAM_INGEST_EVENTS_SQL)
 
 
+def test_quarantine_of_a_folder_of_files(spark, odd, landed_folder):
+    assert_same(jobs.run_stream_quarantine_events(spark, landed_folder), duck(odd), jobs.STREAM_QUARANTINE_EVENTS_SQL)
+
+
 def test_replayed_batch_is_idempotent(spark, odd, scratch_dir):
     msgs = spark.read.parquet(os.path.join(odd, "event_messages.parquet"))
     events, quarantine = os.path.join(scratch_dir, "e"), os.path.join(scratch_dir, "q")
