@@ -69,6 +69,10 @@ def test_quarantine_of_a_folder_of_files(spark, odd, landed_folder):
     assert_same(jobs.run_stream_quarantine_events(spark, landed_folder), duck(odd), jobs.STREAM_QUARANTINE_EVENTS_SQL)
 
 
+def test_error_windows_of_a_folder_of_files(spark, odd, landed_folder):
+    assert_same(jobs.run_stream_error_windows(spark, landed_folder), duck(odd), jobs.STREAM_ERROR_WINDOWS_SQL)
+
+
 def test_replayed_batch_is_idempotent(spark, odd, scratch_dir):
     msgs = spark.read.parquet(os.path.join(odd, "event_messages.parquet"))
     events, quarantine = os.path.join(scratch_dir, "e"), os.path.join(scratch_dir, "q")
