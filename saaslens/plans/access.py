@@ -88,8 +88,9 @@ def grant_repairs(needs: DataFrame, members: DataFrame, privileges: DataFrame) -
     """For each privilege that a user needs and lacks, the role of theirs that should get it.
 
     That is the role in which fewest members would gain the privilege without a need, then the one in which
-    fewest would gain it at all. Members who hold it already are counted once for all privileges that the
-    same set of roles grants, so a large role is not repeated for every need.
+    fewest would gain it at all. Members who hold it already are counted at the widest scope that gives it to
+    them: everything, the database, or the table. So those of a role that grants a whole database are counted once,
+    not for every table that somebody asks for.
     """
     asked = ["access_type", "database", "table"]
     roles = members.select("user_name", F.col("granted_role_name").alias("role_name")).dropDuplicates()
@@ -98,21 +99,21 @@ def grant_repairs(needs: DataFrame, members: DataFrame, privileges: DataFrame) -
     choices = open_needs.join(roles, "user_name")
     wanting = choices.groupBy("role_name", "asked").agg(F.count(F.lit(1)).alias("wanting"))
 
-    whole = F.lit(None).cast("string")
-    scope = [F.col("asked.access_type"), F.col("asked.database"), F.col("asked.table")]
-    scopes = F.array(F.struct(scope[0], whole.alias("database"), whole.alias("table")), F.struct(scope[0], scope[1], whole.alias("table")),
-                     F.struct(scope[0], scope[1], F.when(scope[1].isNotNull(), scope[2]).alias("table")))
-    granted = privileges.select(F.col("role_name").alias("by_role"), F.struct(
-        "access_type", "database", F.when(F.col("database").isNotNull(), F.col("table")).alias("table")).alias("scope")).distinct()
-    granting = (wanting.select("asked").distinct().select("asked", F.explode(F.array_distinct(scopes)).alias("scope"))
-                .join(granted, "scope", "left").groupBy("asked").agg(F.array_sort(F.collect_set("by_role")).alias("granting")))
-    holders = (granting.select("granting").distinct().select("granting", F.explode("granting").alias("role_name"))
-               .join(roles, "role_name").select("granting", "user_name").distinct()
-               .join(roles, "user_name").groupBy("granting", "role_name").agg(F.count(F.lit(1)).alias("holding")))
+    granted = privileges.select("role_name", "access_type", "database", F.when(F.col("database").isNotNull(), F.col("table")).alias("table"))
+    scopes = {"everything": granted.where("database is null"), "on_database": granted.where("database is not null and table is null"),
+              "on_table": granted.where("table is not null").join(wanting.select("asked.*").distinct(), asked, "left_semi")}
+    cost, wider = wanting.select("role_name", "asked", "wanting", "asked.*"), []
+    for depth, (name, grants) in enumerate(scopes.items(), 1):
+        holders = grants.join(roles, "role_name").select("user_name", *asked[:depth]).distinct()
+        only_here = holders
+        for width, others in enumerate(wider, 1):
+            only_here = only_here.join(others, ["user_name", *asked[:width]], "left_anti")
+        wider.append(holders)
+        holding = only_here.join(roles, "user_name").groupBy("role_name", *asked[:depth]).agg(F.count(F.lit(1)).alias(name))
+        cost = cost.join(holding, ["role_name", *asked[:depth]], "left")
     sizes = roles.groupBy("role_name").agg(F.count("user_name").alias("members"))
-    gaining = F.col("members") - F.coalesce("holding", F.lit(0))
-    cost = (wanting.join(granting, "asked").join(sizes, "role_name").join(holders, ["granting", "role_name"], "left")
-            .select("role_name", "asked", gaining.alias("gaining"), (gaining - F.col("wanting")).alias("unneeded")))
+    gaining = F.col("members") - sum(F.coalesce(name, F.lit(0)) for name in scopes)
+    cost = cost.join(sizes, "role_name").select("role_name", "asked", gaining.alias("gaining"), (gaining - F.col("wanting")).alias("unneeded"))
     best = (choices.join(cost, ["role_name", "asked"]).groupBy("user_name", "asked")
             .agg(F.min(F.struct("unneeded", "gaining", "role_name")).alias("best")))
     return best.select("user_name", "asked.*", "best.role_name", "best.gaining", "best.unneeded")

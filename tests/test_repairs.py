@@ -103,3 +103,28 @@ def test_removing_copies_twice_changes_nothing(spark, odd, scratch_dir):
     once = layout.remove_event_copies(spark, read_table(spark, odd, "saas_events"), table)
     rows = sorted(map(repr, once.collect()))
     assert rows == sorted(map(repr, layout.remove_event_copies(spark, once, table).collect()))
+
+
+def _most_rows(node) -> int:
+    """The most rows that any step of an executed plan returned."""
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _most_rows(node.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return _most_rows(node.plan())
+    made, children = node.metrics().get("numOutputRows"), node.children()
+    return max([made.get().value() if made.isDefined() else 0, *(_most_rows(children.apply(i)) for i in range(children.size()))])
+
+
+def test_grant_repairs_count_a_large_role_once(spark):
+    """Many tables, each granted to a role of its own, and all of them to the many members of one role."""
+    n = 300
+    members = spark.createDataFrame([row for i in range(n) for row in ((f"a{i}", "admin", 1), (f"u{i}", f"r{i}", 1))],
+                                    "user_name string, granted_role_name string, granted_role_is_default int")
+    privileges = spark.createDataFrame([("admin", "INSERT", None, None, 0)] + [(f"r{i}", "INSERT", "db", f"t{i}", 0) for i in range(n)],
+                                       "role_name string, access_type string, database string, table string, grant_option int")
+    needs = spark.createDataFrame([(f"u{i}", "INSERT", "db", f"t{(i + 1) % n}") for i in range(n)],
+                                  "user_name string, access_type string, database string, table string")
+    repairs = access.grant_repairs(needs, members, privileges)
+    assert sorted(map(tuple, repairs.collect())) == sorted((f"u{i}", "INSERT", "db", f"t{(i + 1) % n}", f"r{i}", 1, 0) for i in range(n))
+    assert _most_rows(repairs._jdf.queryExecution().executedPlan()) <= 10 * n
