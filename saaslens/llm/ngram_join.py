@@ -4,7 +4,9 @@ Two sets can only reach the threshold if they share one of their first few n-gra
 so only such prefixes are compared; rare n-grams come first, which keeps their lists short. Documents with
 equal sets count once, and documents with an equal prefix and size form one group. Groups that share a
 prefix n-gram and whose sizes are compatible become candidates; their members are then compared in full.
-Large families of near copies are compared block by block, and only one link per document leaves a task.
+N-grams that stand in many prefixes only count in twos: one alone would chain unrelated documents to families
+that grow with the corpus. Large families of near copies are compared block by block, and only one link per
+document leaves a task.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saaslens.llm.common import byte_map, documents, settle
@@ -24,8 +26,10 @@ from saaslens.llm.components import connected_components, local_roots
 # Cells of the frequency sketch that orders the n-grams; four bytes each go to every task.
 SKETCH_CELLS = 1 << 20
 _SKETCH_CHUNK = 1 << 12
-# N-grams in at most so many prefixes form pairs of groups; the sketch tells more frequent ones apart.
+# N-grams in at most so many prefixes form pairs of groups; more frequent ones only together with a second one.
 PAIRED_HOLDERS = 128
+# All pairs of a document's frequent n-grams are looked up if it has at most so many.
+PAIRED_GRAMS = 64
 BLOCK_DOCUMENTS = 500
 # Tables of up to so many ids go to the tasks that read the texts or prefixes; larger ones are shuffled.
 BROADCAST_DOCUMENTS = 2_000_000
@@ -96,7 +100,10 @@ def ngram_order(docs: DataFrame, n: int) -> np.ndarray:
 
 
 def _profiles(n: int, percent: int, shared_order):
-    """Per document: size and key of its set, and the prefix, its key and the place in the common order where it ends."""
+    """Per document: size and key of its set, and the prefix, its key and the place in the common order where it ends.
+
+    Similar sets share two n-grams of such prefixes, unless one is all that they need.
+    """
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, order = WordHashes(), shared_order.value
         for batch in batches:
@@ -104,7 +111,7 @@ def _profiles(n: int, percent: int, shared_order):
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 grams = ngram_set(text, n, hashes)
                 level = order[(grams & np.uint64(SKETCH_CELLS - 1)).astype(np.int64)]
-                length = len(grams) - (percent * len(grams) + 99) // 100 + 1 if len(grams) else 0
+                length = min(len(grams), len(grams) - (percent * len(grams) + 99) // 100 + 2)
                 chosen = np.lexsort((grams, level))[:length]
                 prefix = grams[chosen]
                 end = int(level[chosen[-1]]) << 56 | int(prefix[-1]) >> 8 if length else 0
@@ -173,42 +180,76 @@ def _verify(percent: int):
     return verify
 
 
+def _broadcast_if_small(settled: DataFrame) -> DataFrame:
+    """Mark a written table of ids for broadcast if its counted rows allow it."""
+    return F.broadcast(settled) if settled.count() <= BROADCAST_DOCUMENTS else settled
+
+
 def _families(groups: DataFrame, percent: int) -> DataFrame:
     """Edges between groups of (group_id, n_shingles, prefix, prefix_end) that may hold similar documents.
 
     For n-grams in few prefixes, group pairs are counted. Up to the end of the prefix that ends first, all
-    common n-grams are known; with everything after it, they must reach the overlap that the threshold needs. N-grams in more prefixes
-    come from large families; their groups are sorted by size, and all between two gaps that break the
-    size condition are connected without forming pairs.
+    common n-grams are known, but for those in many prefixes; with everything after it, they must reach the
+    overlap that the threshold needs. Groups that share only n-grams in many prefixes are left to
+    ``_frequent_families``.
     """
     lists = groups.select("group_id", "n_shingles", "prefix_end", F.explode("prefix").alias("gram"))
     shared = settle(lists.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("gram"))).where("holders > 1"),
                     "ngram-shared")
-
-    few = shared.where(F.col("holders") <= PAIRED_HOLDERS).drop("holders")
-    other = few.select("gram", *[F.col(c).alias(f"{c}_2") for c in ("group_id", "n_shingles", "prefix_end")])
-    pairs = (few.join(other, "gram")
-             .where("n_shingles < n_shingles_2 or n_shingles = n_shingles_2 and group_id < group_id_2")
-             .where(F.col("n_shingles") * 100 >= F.col("n_shingles_2") * percent)
+    frequent = settle(shared.where(F.col("holders") > PAIRED_HOLDERS).groupBy("group_id", "n_shingles")
+                      .agg(F.array_sort(F.collect_set("gram")).alias("grams")), "ngram-frequent")
+
+    hidden = _broadcast_if_small(frequent.select("group_id", F.size("grams").alias("hidden")))
+    few = (shared.where(F.col("holders") <= PAIRED_HOLDERS).drop("holders").join(hidden, "group_id", "left")
+           .withColumn("hidden", F.coalesce("hidden", F.lit(0))))
+    other = few.select("gram", *[F.col(c).alias(f"{c}_2") for c in ("group_id", "n_shingles", "prefix_end", "hidden")])
+    pairs = (few.join(other, "gram").where(_in_order(percent))
              .withColumn("first_size", F.when(F.col("prefix_end") <= F.col("prefix_end_2"), F.col("n_shingles"))
                          .otherwise(F.col("n_shingles_2")))
-             .groupBy(F.col("group_id").alias("a"), F.col("group_id_2").alias("b"), "n_shingles", "n_shingles_2", "first_size")
+             .groupBy(F.col("group_id").alias("a"), F.col("group_id_2").alias("b"), "n_shingles", "n_shingles_2", "first_size",
+                      F.least("hidden", "hidden_2").alias("hidden"))
              .agg(F.count(F.lit(1)).alias("common")))
-    reachable = F.col("common") + F.ceil(F.col("first_size") * percent / 100) - 1
+    behind = F.greatest(F.ceil(F.col("first_size") * percent / 100) - 2, F.lit(0))
+    reachable = F.col("common") + F.col("hidden") + behind
     likely = pairs.where(reachable * (100 + percent) >= (F.col("n_shingles") + F.col("n_shingles_2")) * percent)
+    return likely.select("a", "b").unionByName(_frequent_families(frequent, percent))
+
 
-    by_size = Window.partitionBy("gram").orderBy("n_shingles", "group_id")
+def _in_order(percent: int) -> Column:
+    """Whether a pair has the smaller group first, and sizes that allow it to be similar."""
+    return (F.expr("n_shingles < n_shingles_2 or n_shingles = n_shingles_2 and group_id < group_id_2")
+            & (F.col("n_shingles") * 100 >= F.col("n_shingles_2") * percent))
+
+
+def _frequent_families(frequent: DataFrame, percent: int) -> DataFrame:
+    """Edges between groups that share frequent n-grams: (group_id, n_shingles, grams), ``grams`` in order.
+
+    One common n-gram says little, and to connect all that share it would chain most of a large corpus. So groups
+    must share two, unless one is all they need. Only n-grams of a group that has very many frequent ones stand
+    alone. What few groups share gives pairs. What many share comes from large families of near copies: these
+    groups are sorted by size, and all between two gaps that break the size condition are connected.
+    """
+    crowded = F.size("grams") > PAIRED_GRAMS
+    entries = frequent.select("group_id", "n_shingles", "grams", F.posexplode("grams").alias("place", "gram"))
+    alone = F.max(crowded | (F.col("n_shingles") * percent <= 100)).over(Window.partitionBy("gram"))
+    seconds = F.slice("grams", F.col("place") + 2, F.size("grams"))
+    lists = (entries.withColumn("alone", alone)
+             .select("group_id", "n_shingles", "gram", F.explode(F.when(F.col("alone"), F.array("gram")).otherwise(seconds)).alias("second")))
+    shared = settle(lists.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("gram", "second"))).where("holders > 1"),
+                    "ngram-frequent-pairs")
+
+    few = shared.where(F.col("holders") <= PAIRED_HOLDERS)
+    other = few.select("gram", "second", F.col("group_id").alias("group_id_2"), F.col("n_shingles").alias("n_shingles_2"))
+    likely = (few.join(other, ["gram", "second"]).where(_in_order(percent))
+              .select(F.col("group_id").alias("a"), F.col("group_id_2").alias("b")))
+
+    by_size = Window.partitionBy("gram", "second").orderBy("n_shingles", "group_id")
     fits = F.lag("n_shingles").over(by_size) * 100 >= F.col("n_shingles") * percent
     starts = (shared.where(F.col("holders") > PAIRED_HOLDERS)
-              .select("gram", "group_id", "n_shingles", F.when(fits, None).otherwise(F.col("group_id")).alias("start")))
+              .select("gram", "second", "group_id", "n_shingles", F.when(fits, None).otherwise(F.col("group_id")).alias("start")))
     run = F.last("start", ignorenulls=True).over(by_size.rowsBetween(Window.unboundedPreceding, 0))
-    chained = starts.select(F.col("group_id").alias("a"), run.alias("b")).where("a != b").distinct()
-    return likely.select("a", "b").unionByName(chained)
-
-
-def _broadcast_if_small(settled: DataFrame) -> DataFrame:
-    """Mark a written table of ids for broadcast if its counted rows allow it."""
-    return F.broadcast(settled) if settled.count() <= BROADCAST_DOCUMENTS else settled
+    chained = starts.select(F.col("group_id").alias("a"), run.alias("b")).where("a != b")
+    return likely.unionByName(chained).distinct()
 
 
 def join_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:

@@ -66,6 +66,33 @@ def test_ngram_join_matches_brute_force(make_docs):
     assert [got[i]["n_shingles"] for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_ngram_join_pairs_frequent_ngrams(make_docs, monkeypatch):
+    """With few words, nearly all n-grams are frequent; documents that share only one of them stay apart."""
+    monkeypatch.setattr(ngram_join, "PAIRED_HOLDERS", 2)
+    rng = random.Random(7)
+    texts = []
+    for i in range(300):
+        words = rng.choice(texts).split() if i % 3 else _prose(rng, [f"w{k}" for k in range(40)], rng.choice([1, 2, 3, 5, 7, 13, 20])).split()
+        texts.append(" ".join([*words, f"w{rng.randrange(40)}"] if i % 3 == 1 else words[1:] or words))
+    sets = [set(t.split()) for t in texts]
+    for percent in (50, 85):
+        roots = list(range(len(texts)))
+        for _ in range(20):
+            for a in range(len(texts)):
+                for b in range(a):
+                    if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+                        roots[a] = roots[b] = min(roots[a], roots[b])
+        got = _rows(ngram_join.join_documents(make_docs(texts), n=1, percent=percent))
+        assert [got[i]["component_id"] for i in range(len(texts))] == roots
+
+
+def test_one_frequent_ngram_makes_no_family(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "PAIRED_HOLDERS", 2)
+    groups = spark.createDataFrame([(i, 10, [1, 100 + i // 2, 200 + i], i) for i in range(50)],
+                                   "group_id long, n_shingles long, prefix array<long>, prefix_end long")
+    assert ngram_join._families(groups.where("group_id % 2 = 0"), 85).count() == 0
+
+
 def test_mixture_meets_targets(make_docs):
     rng = random.Random(3)
     texts = ODD + [_prose(rng, "abc", rng.randint(1, 60)) for _ in range(900)]
