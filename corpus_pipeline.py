@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saaslens.llm.common import documents
+from saaslens.llm.common import documents, settle
 from saaslens.llm.decontamination import is_contaminated, mark_passages
 from saaslens.llm.language_mixture import UNDETERMINED, detect_documents
-from saaslens.llm.ngram_join import join_documents
+from saaslens.llm.ngram_join import broadcast_if_small, join_documents
 from saaslens.llm.sharding import shard_by_bytes
 from saaslens.llm.source_mixture import mix_sources
 from saaslens.session import new_work_path
@@ -34,11 +34,15 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: st
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate component (5-word shingles, 0.8).
 
-    Of rows that repeat an id one stays; rows without an id are not compared and stay.
+    Of rows that repeat an id one stays; rows without an id are not compared and stay. Only ids are shuffled:
+    most documents stay as they are, and the ids of the others are few enough to go to the tasks that read the texts.
     """
-    kept = join_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
-            .unionByName(docs.where("doc_id is null")))
+    ids = join_documents(docs).groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("component_id")).alias("kept"),
+                                                     F.count(F.lit(1)).alias("n"))
+    others = settle(ids.where("not kept or n > 1"), "near-copies")
+    repeated = others.where("kept").select("doc_id")
+    return (docs.join(broadcast_if_small(others.select("doc_id")), "doc_id", "left_anti").select(*docs.columns)
+            .unionByName(docs.join(broadcast_if_small(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

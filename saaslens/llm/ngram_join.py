@@ -180,7 +180,7 @@ def _verify(percent: int):
     return verify
 
 
-def _broadcast_if_small(settled: DataFrame) -> DataFrame:
+def broadcast_if_small(settled: DataFrame) -> DataFrame:
     """Mark a written table of ids for broadcast if its counted rows allow it."""
     return F.broadcast(settled) if settled.count() <= BROADCAST_DOCUMENTS else settled
 
@@ -199,7 +199,7 @@ def _families(groups: DataFrame, percent: int) -> DataFrame:
     frequent = settle(shared.where(F.col("holders") > PAIRED_HOLDERS).groupBy("group_id", "n_shingles")
                       .agg(F.array_sort(F.collect_set("gram")).alias("grams")), "ngram-frequent")
 
-    hidden = _broadcast_if_small(frequent.select("group_id", F.size("grams").alias("hidden")))
+    hidden = broadcast_if_small(frequent.select("group_id", F.size("grams").alias("hidden")))
     few = (shared.where(F.col("holders") <= PAIRED_HOLDERS).drop("holders").join(hidden, "group_id", "left")
            .withColumn("hidden", F.coalesce("hidden", F.lit(0))))
     other = few.select("gram", *[F.col(c).alias(f"{c}_2") for c in ("group_id", "n_shingles", "prefix_end", "hidden")])
@@ -271,7 +271,7 @@ def join_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("prefix_key").alias("prefix_key")),
         "ngram-sets")
     groups = settle(sets.groupBy("n_shingles", "prefix_key").agg(F.min("first_id").alias("group_id")), "ngram-groups")
-    groups = _broadcast_if_small(groups)
+    groups = broadcast_if_small(groups)
     prefixes = profiles.select(F.col("doc_id").alias("group_id"), "prefix", "prefix_end")
     family_edges = settle(_families(groups.join(prefixes, "group_id"), percent), "ngram-candidates")
     in_group = (sets.join(groups, ["n_shingles", "prefix_key"]).where("first_id != group_id")
@@ -291,7 +291,7 @@ def join_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     placed = layered.join(sizes, ["family", "stratum"]).withColumn("block", block)
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                         lambda other: F.struct(F.least("block", other).alias("low"), F.greatest("block", other).alias("high")))
-    placed = _broadcast_if_small(settle(placed, "ngram-families"))
+    placed = broadcast_if_small(settle(placed, "ngram-families"))
     links = (docs.join(placed, "doc_id")
              .select("doc_id", "text", "family", "stratum", pairs.alias("pairs"))
              .mapInPandas(_sets(n), "doc_id long, family long, stratum int, pairs array<struct<low: int, high: int>>, grams array<long>")
