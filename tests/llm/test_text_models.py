@@ -11,6 +11,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,6 +102,23 @@ def test_phrases_match_plain_counts(make_docs, texts):
     assert phrase_mining.mine_phrases(docs.limit(0)).count() == 0
 
 
+def test_tasks_pass_phrase_counts_on_before_they_hold_many():
+    taken, size = [], 1 << 16
+
+    def parts(distinct):
+        for i in range(20):
+            taken.append(i)
+            first = i % distinct * size
+            yield pa.table({"hash": np.arange(first, first + size), "n": np.ones(size, np.int64)})
+
+    next(phrase_mining._summed(parts(20)))
+    assert len(taken) * size <= 600_000
+    for distinct in (2, 20):
+        summed = pa.Table.from_batches(phrase_mining._summed(parts(distinct)))
+        assert pa.compute.sum(summed["n"]).as_py() == 20 * size
+        assert summed.num_rows == distinct * size
+
+
 def test_windows_of_long_texts_cross_blocks(monkeypatch):
     monkeypatch.setattr(phrase_mining, "BLOCK_BYTES", 40)
     text = b"a b c d. e f g h i j k l m n, o p q r s t u v w x y z " * 3
