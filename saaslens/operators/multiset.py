@@ -13,12 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def multiset_counts(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
+def multiset_counts(left: DataFrame, right: DataFrame, columns: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Every distinct row of either side with its number of copies on the left (``__l``) and on
-    the right (``__r``)."""
+    the right (``__r``).
+
+    With ``partitions``, rows are dealt over so many tasks before any are counted. This bounds the memory of a
+    task where nearly all rows differ, so that counting them before the shuffle would only hold them.
+    """
     cols = list(columns)
     tagged = (left.select(*cols).withColumn("__side", F.lit(1))
               .unionByName(right.select(*cols).withColumn("__side", F.lit(-1))))
+    if partitions:
+        tagged = tagged.repartition(partitions, *cols)
     return tagged.groupBy(*cols).agg(
         F.sum(F.when(F.col("__side") == 1, 1).otherwise(0)).cast("bigint").alias("__l"),
         F.sum(F.when(F.col("__side") == -1, 1).otherwise(0)).cast("bigint").alias("__r"))

@@ -5,8 +5,11 @@ range-index pruning study that compares two sort keys.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from urllib.parse import unquote
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,11 +27,17 @@ TIME_ORDER = ["event_timestamp", "event_id"]
 DESIGNS = {"tenant_order": TENANT_ORDER, "time_order": TIME_ORDER}
 GRANULE_ROWS = 8192
 
+# File bytes of the events that one task of a compaction sorts or compares at once.
+PIECE_BYTES = 16 << 20
+# Months whose files are merged at the same time.
+MERGED_AT_ONCE = 16
+
 TABLE_COLUMNS = EVENT_COLUMNS + ["event_month"]
 # The event table as written: known even when no data file is left.
 TABLE_SCHEMA = ("event_id string, tenant_id bigint, user_id bigint, event_type string, service_name string, "
                 "region string, status_code int, duration_ms bigint, deployment_version string, "
                 "event_timestamp timestamp, payload string, event_month int")
+EVENT_SCHEMA = TABLE_SCHEMA.removesuffix(", event_month int")
 
 
 def with_month(events: DataFrame) -> DataFrame:
@@ -92,13 +101,13 @@ def _weighted_signature(copies: str) -> Column:
                        F.coalesce(F.sum(F.when(F.col("status_code") >= 400, n)), F.lit(0)).cast("string"))
 
 
-def compare_copies(before: DataFrame, after: DataFrame, columns=TABLE_COLUMNS) -> DataFrame:
+def compare_copies(before: DataFrame, after: DataFrame, columns=TABLE_COLUMNS, partitions: int | None = None) -> DataFrame:
     """One row: the signature of each copy and the rows of each without a partner in the other.
 
     Both come from a single grouping of the two copies by every column (one scan of each, one
     shuffle): the signatures are sums over distinct rows weighted by their copy counts.
     """
-    counts = multiset_counts(before, after, columns)
+    counts = multiset_counts(before, after, columns, partitions)
     return counts.agg(_weighted_signature("__l").alias("signature_before"),
                       _weighted_signature("__r").alias("signature_after"), *difference_columns())
 
@@ -120,7 +129,29 @@ def _files_to_merge(table: DataFrame, files_per_partition: int) -> DataFrame:
     crowded = (listed.join(months.where(F.col("n") > files_per_partition), F.col("event_month").eqNullSafe(F.col("month")))
                .withColumn("full", full))
     bins = files_per_partition - F.count_if("full").over(Window.partitionBy("month"))
-    return crowded.withColumn("bins", bins).where("not full").select("event_month", "file_path", "bins")
+    return crowded.withColumn("bins", bins).where("not full").select("event_month", "file_path", "file_bytes", "bins")
+
+
+def _write_merged(before: DataFrame, path: str, bins: dict[str, int], sort_key, pieces: int) -> None:
+    """Write ``before`` to ``path`` with at most ``bins[folder]`` sorted files in the folder of each month.
+
+    No task sorts a whole month: the rows are first sorted in pieces, each with its own range of keys. The
+    pieces of a month are then copied one after the other into its files, which needs no memory for their rows.
+    """
+    spark = before.sparkSession
+    sorted_path = f"{path}.sorted"
+    (before.repartitionByRange(pieces, "event_month", *sort_key, "event_id")
+           .sortWithinPartitions("event_month", *sort_key)
+           .write.partitionBy("event_month").parquet(sorted_path))
+
+    def merge(month: str) -> None:
+        parts = [spark.read.schema(EVENT_SCHEMA).parquet(f"{sorted_path}/{month}/{name}")
+                 for name in files.names(spark, f"{sorted_path}/{month}") if name.endswith(".parquet")]
+        reduce(DataFrame.unionAll, parts).coalesce(bins[month]).write.parquet(f"{path}/{month}")
+
+    with ThreadPoolExecutor(MERGED_AT_ONCE) as pool:
+        list(pool.map(inheritable_thread_target(spark)(merge), bins))
+    files.remove_own(spark, sorted_path)
 
 
 def compact_small_files(spark: SparkSession, table_path: str, files_per_partition: int = 1,
@@ -129,8 +160,8 @@ def compact_small_files(spark: SparkSession, table_path: str, files_per_partitio
     ``files_per_partition``; the merged rows are verified before they replace the original files.
 
     Only what needs it is read and rewritten: months with few enough files stay as they are, and so do
-    files that alone hold a full share of their month. The rest of a month is spread by a hash of the row
-    over the files it may still have. The new files are written to a staging folder; they replace the old ones
+    files that alone hold a full share of their month. The rest of a month is sorted and cut by ranges of the
+    key into the files it may still have. The new files are written to a staging folder; they replace the old ones
     only when the signatures and the exact row multisets agree, otherwise the table stays untouched and the
     staging folder is removed. A job that died while it replaced files is completed by the next one.
     """
@@ -144,15 +175,12 @@ def compact_small_files(spark: SparkSession, table_path: str, files_per_partitio
     merged, equal, arriving = whole, True, []
     if small:
         leaving = ["/".join(unquote(row["file_path"]).split("/")[-2:]) for row in small]
-        bins = F.create_map(*[F.lit(v) for month, n in {(row["event_month"], row["bins"]) for row in small}
-                              for v in (-1 if month is None else month, int(n))])
+        bins = {name.split("/")[0]: int(row["bins"]) for name, row in zip(leaving, small)}
+        pieces = max(spark.sparkContext.defaultParallelism, -(-sum(row["file_bytes"] for row in small) // PIECE_BYTES))
         before = (spark.read.schema(TABLE_SCHEMA).option("basePath", table_path)
                   .parquet(*[f"{table_path.rstrip('/')}/{name}" for name in leaving]).select(*TABLE_COLUMNS))
-        spread = F.pmod(F.xxhash64(*TABLE_COLUMNS), bins[F.coalesce("event_month", F.lit(-1))])
-        (before.repartition(F.col("event_month"), spread)
-               .sortWithinPartitions("event_month", *sort_key)
-               .write.partitionBy("event_month").parquet(staged))
-        check = compare_copies(before, spark.read.schema(TABLE_SCHEMA).parquet(staged)).first()
+        _write_merged(before, staged, bins, sort_key, pieces)
+        check = compare_copies(before, spark.read.schema(TABLE_SCHEMA).parquet(staged), partitions=pieces).first()
         old, new = ([int(n) for n in check[c].split(":")] for c in ("signature_before", "signature_after"))
         merged = [total - a + b for total, a, b in zip(whole, old, new)]
         equal = old == new and check["only_left"] == 0 and check["only_right"] == 0

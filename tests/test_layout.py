@@ -1,6 +1,7 @@
 import os
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +64,30 @@ def test_compaction_leaves_compact_months_and_full_files(spark, odd, scratch_dir
     assert again.equal and again.files_before == again.files_after == check.files_after
 
 
+def test_compaction_sorts_a_month_in_pieces(spark, sf001, scratch_dir, monkeypatch):
+    table = os.path.join(scratch_dir, "events")
+    lay.with_month(_events(spark, sf001)).repartition(6).write.partitionBy("event_month").parquet(table)
+    remove, largest = files.remove_own, []
+
+    def removed(spark, path):
+        largest.append(max(pq.read_metadata(name).num_rows for name in _paths(path)) if path.endswith(".sorted") else 0)
+        remove(spark, path)
+
+    monkeypatch.setattr(files, "remove_own", removed)
+    monkeypatch.setattr(lay, "PIECE_BYTES", 1 << 16)
+    check = lay.compact_small_files(spark, table, files_per_partition=2).first()
+    assert check.equal and check.files_after == len(_parts(table))
+    months = {}
+    for path in _paths(table):
+        rows = pq.ParquetFile(path).read(columns=lay.TENANT_ORDER).to_pylist()
+        keys = [tuple((row[c] is not None, row[c]) for c in lay.TENANT_ORDER) for row in rows]
+        assert keys == sorted(keys)
+        months.setdefault(os.path.dirname(path), []).append((keys[0], keys[-1]))
+    # No sorted piece has as many rows as the files made of them.
+    assert 0 < 2 * max(largest) < max(pq.read_metadata(path).num_rows for path in _paths(table))
+    assert all(len(ranges) == 2 and min(ranges)[1] <= max(ranges)[0] for ranges in months.values())
+
+
 def _only_parts(names):
     return {name for name in names if name.endswith(".parquet")}
 
@@ -71,6 +96,10 @@ def _parts(table):
     return [name for _, _, names in os.walk(table) for name in _only_parts(names)]
 
 
+def _paths(folder):
+    return [os.path.join(at, name) for at, _, names in os.walk(folder) for name in _only_parts(names)]
+
+
 def test_a_swap_that_died_is_completed(spark, odd, scratch_dir, monkeypatch):
     table = os.path.join(scratch_dir, "events")
     lay.with_month(_events(spark, odd)).repartition(3).write.partitionBy("event_month").parquet(table)
