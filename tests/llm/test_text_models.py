@@ -119,6 +119,18 @@ def test_tasks_pass_phrase_counts_on_before_they_hold_many():
         assert summed.num_rows == distinct * size
 
 
+def test_phrase_rows_do_not_grow_with_the_parts_of_the_input(spark, make_docs):
+    docs = make_docs(["w1 w2 w3 w4"] * 240, ["en"] * 240).select("lang", "text")
+    tasks = spark.sparkContext.defaultParallelism
+    windows = phrase_mining.count_windows(docs.repartition(5 * tasks), 5, []).collect()
+    assert len(windows) <= 4 * tasks
+    sums = Counter()
+    for *window, n in windows:
+        sums[tuple(window)] += n
+    words = ["w1", "w2", "w3", "w4"]
+    assert sums == {("en", *words[i:], *[""] * (i + 1)): 240 for i in range(4)}
+
+
 def test_windows_of_long_texts_cross_blocks(monkeypatch):
     monkeypatch.setattr(phrase_mining, "BLOCK_BYTES", 40)
     text = b"a b c d. e f g h i j k l m n, o p q r s t u v w x y z " * 3
